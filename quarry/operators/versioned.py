@@ -1,0 +1,36 @@
+"""A Parquet table kept as numbered versions, for upserts without a table format.
+
+Each commit writes the full merged state to ``<table>/version=<n>``; readers take the
+highest committed number. A commit that is replayed writes the same state again, so merges
+that are idempotent (set union, greatest version wins) make replays harmless.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+
+def latest_version(spark: SparkSession, table_path: str) -> int | None:
+    try:
+        versions = spark.read.parquet(table_path).select("version").distinct()
+    except AnalysisException:
+        return None
+    top = versions.agg(F.max("version")).first()[0]
+    return None if top is None else int(top)
+
+
+def read_current(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """The state at the highest committed version, or None for a table not yet written."""
+    version = latest_version(spark, table_path)
+    if version is None:
+        return None
+    return spark.read.parquet(f"{table_path.rstrip('/')}/version={version}")
+
+
+def commit(df: DataFrame, table_path: str, version: int) -> str:
+    """Write ``df`` as version ``version`` (replacing a partial earlier attempt)."""
+    path = f"{table_path.rstrip('/')}/version={version}"
+    df.write.mode("overwrite").parquet(path)
+    return path
