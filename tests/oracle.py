@@ -24,7 +24,7 @@ def _norm_value(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if isinstance(v, (pd.Timestamp, dt.datetime)):
         return pd.Timestamp(v).to_pydatetime().replace(tzinfo=None)
     if isinstance(v, dt.date):
@@ -49,8 +49,26 @@ def rows_of_duck(con, sql: str) -> list[tuple]:
     return [tuple(_norm_value(x) for x in r) for r in con.execute(sql).fetchall()]
 
 
+def _sortable(x):
+    if isinstance(x, float):
+        return round(x, 4)
+    if isinstance(x, tuple):
+        return tuple(_sortable(y) for y in x)
+    return x
+
+
 def _key(r):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in r)
+    return tuple((x is None, str(type(x)), _sortable(x) if x is not None else 0) for x in r)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(float(a), float(b), rel_tol=1e-7, abs_tol=1e-9)
+    return a == b
 
 
 def assert_same_rows(got: list[tuple], want: list[tuple]) -> None:
@@ -58,7 +76,7 @@ def assert_same_rows(got: list[tuple], want: list[tuple]) -> None:
     want_s = sorted(want, key=_key)
     assert len(got_s) == len(want_s), f"{len(got_s)} rows, expected {len(want_s)}"
     for a, b in zip(got_s, want_s):
-        assert a == b, f"{a} != {b}"
+        assert _close(a, b), f"{a} != {b}"
 
 
 def check_against_sql(spark_df, data_dir: str, sql: str) -> int:
