@@ -1,0 +1,52 @@
+"""Stateful "latest version per key" that reports what moved.
+
+Each key's state is its latest version and the values it carries. When a micro-batch
+brings a newer version, the operator emits ``-1`` for the old values and ``+1`` for the
+new ones, so counts keyed by those values can be maintained by summing deltas, however
+late a revision arrives. Older versions change nothing.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+
+
+def value_changes(stream: DataFrame, key: str, version: str, values: list[str]) -> DataFrame:
+    """Stream of (``values``..., ``delta``) rows; ``version`` is a long and ``values`` ints.
+
+    A key whose latest values contain a null counts nowhere.
+    """
+    state_schema = StructType([StructField("version", LongType())] +
+                              [StructField(v, IntegerType()) for v in values])
+    out_schema = StructType([StructField(v, IntegerType()) for v in values] +
+                            [StructField("delta", IntegerType())])
+
+    def on_group(_key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        old = state.get if state.exists else None
+        best = old
+        for pdf in batches:
+            top = pdf.loc[pdf[version].idxmax()]
+            cand = (int(top[version]),) + tuple(None if pd.isna(top[v]) else int(top[v]) for v in values)
+            if best is None or cand[0] > best[0]:
+                best = cand
+        if best is old:
+            return
+        state.update(best)
+        rows = []
+        if old is not None and all(x is not None for x in old[1:]):
+            rows.append(list(old[1:]) + [-1])
+        if all(x is not None for x in best[1:]):
+            rows.append(list(best[1:]) + [1])
+        if old is not None and rows and len(rows) == 2 and rows[0][:-1] == rows[1][:-1]:
+            return
+        if rows:
+            yield pd.DataFrame(rows, columns=values + ["delta"]).astype(
+                {c: "Int32" for c in values + ["delta"]})
+
+    return stream.select(key, version, *values).groupBy(key).applyInPandasWithState(
+        on_group, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
