@@ -97,15 +97,26 @@ def latest_files(files: DataFrame) -> DataFrame:
     return latest_per_key(files, ["path"], [F.col("modified").desc()])
 
 
+def judged_latest(files: DataFrame) -> DataFrame:
+    """The parsed latest write of every path.
+
+    Parsing happens before the per-path window so that the checks are evaluated once per
+    file: a filter on ``reason`` above the window cannot be pushed into the parsing
+    expressions, which would re-run them for every reference.
+    """
+    parsed = parse_messages(files)
+    return latest_per_key(parsed, ["row_key"], [F.col("modified").desc()])
+
+
 def message_table(files: DataFrame) -> DataFrame:
     """Accepted messages of the latest write of each path."""
-    return (parse_messages(latest_files(files)).where(F.col("reason").isNull())
+    return (judged_latest(files).where(F.col("reason").isNull())
             .select("row_key", "recipients", "sender", "month", "body"))
 
 
 def rejects(files: DataFrame) -> DataFrame:
     """Paths whose latest write is rejected, with the first failing check."""
-    return (parse_messages(latest_files(files)).where(F.col("reason").isNotNull())
+    return (judged_latest(files).where(F.col("reason").isNotNull())
             .select("row_key", "modified", "reason"))
 
 

@@ -17,32 +17,35 @@ def parse_ngrams(lines: DataFrame) -> DataFrame:
     """Unigram (4 fields) and bigram (5 fields) records; other lines are skipped.
 
     Fields are split on runs of Unicode white space; the last three must be plain
-    base-10 integers. Words are lower-cased.
+    base-10 integers. Words are lower-cased (the line is lower-cased before splitting,
+    which leaves the digits alone).
     """
-    f = whitespace_tokens("line")
+    tokens = lines.select("line_id", whitespace_tokens(F.lower("line")).alias("_f"))
+    f = F.col("_f")
     n = F.size(f)
-    year_s, occ_s, vol_s = f[n - 3], f[n - 2], f[n - 1]
-    ok = (n.isin(4, 5) & year_s.rlike(PLAIN_INTEGER) & occ_s.rlike(PLAIN_INTEGER)
-          & vol_s.rlike(PLAIN_INTEGER))
-    staged = lines.select("line_id", F.when(ok, f).alias("_f"), n.alias("_n"))
-    staged = staged.where(F.col("_f").isNotNull())
-    g = F.col("_f")
-    k = F.col("_n")
-    out = staged.select(
-        "line_id",
-        F.transform(F.slice(g, 1, k - 3), lambda w: F.lower(w)).alias("words"),
-        g[k - 3].try_cast("int").alias("year"),
-        g[k - 2].try_cast("long").alias("occurrences"),
-        g[k - 1].try_cast("long").alias("volumes"))
-    return out.where(F.col("year").isNotNull() & F.col("occurrences").isNotNull()
-                     & F.col("volumes").isNotNull())
+
+    def field(back: int):
+        return F.get(f, n - back)
+
+    ok = (n.isin(4, 5) & field(3).rlike(PLAIN_INTEGER) & field(2).rlike(PLAIN_INTEGER)
+          & field(1).rlike(PLAIN_INTEGER))
+    typed = tokens.where(ok).select(
+        "line_id", F.slice(f, 1, n - 3).alias("words"),
+        field(3).try_cast("int").alias("year"), field(2).try_cast("long").alias("occurrences"),
+        field(1).try_cast("long").alias("volumes"))
+    return typed.where(F.col("year").isNotNull() & F.col("occurrences").isNotNull()
+                       & F.col("volumes").isNotNull())
 
 
 def substring_hits(records: DataFrame, substrings: tuple[str, ...] = SUBSTRINGS) -> DataFrame:
-    """One row per record and contained substring: hits (matching words) times volumes."""
+    """One row per record and contained substring: hits (matching words) times volumes.
+
+    Records hold one or two words, so the hits are summed over those two positions.
+    """
     exploded = records.select("line_id", "year", "volumes", "words",
                               F.explode(F.array(*[F.lit(s) for s in substrings])).alias("substring"))
-    hits = F.size(F.filter("words", lambda w: F.instr(w, F.col("substring")) > 0))
+    hits = sum(F.coalesce((F.instr(F.get("words", i), F.col("substring")) > 0).cast("int"), F.lit(0))
+               for i in range(2))
     return (exploded.withColumn("hits", hits).where(F.col("hits") > 0)
             .select("line_id", "year", "substring", "hits",
                     (F.col("hits") * F.col("volumes")).alias("value")))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quarry.functions.datetime import iso_week, iso_year, parse_us_timestamp, week_start
 from quarry.plans.incidents import CURRENT_INCIDENTS_SQL, area_of
 from quarry.streaming import common
-from quarry.streaming.latest_state import value_changes
+from quarry.streaming.latest_state import value_deltas, versions_by_key
 
 EPOCH = dt.datetime(1970, 1, 1)
 EPOCH_DAY = dt.date(1970, 1, 1)
@@ -63,13 +63,14 @@ def start_monthly_counts(spark: SparkSession, source: DataFrame, folder: str, **
     rows = _parsed(source).select(
         "id", _version().alias("version"),
         F.year("occurred").cast("int").alias("year"), F.month("occurred").cast("int").alias("month"))
-    changes = value_changes(rows, "id", "version", ["year", "month"])
+    versions = versions_by_key(rows, "id", "version", ["year", "month"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        deltas = batch.groupBy("year", "month").agg(F.sum("delta").cast("long").alias("delta"))
+        deltas = (value_deltas(batch, ["year", "month"]).groupBy("year", "month")
+                  .agg(F.sum("delta").cast("long").alias("delta")))
         common.write_batch(deltas, f"{folder}/table", batch_id)
 
-    return common.start(changes, handle, f"{folder}/checkpoint", output_mode="append", **trigger)
+    return common.start(versions, handle, f"{folder}/checkpoint", **trigger)
 
 
 def read_monthly_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,13 +85,14 @@ def start_weekly_area_counts(spark: SparkSession, source: DataFrame, folder: str
     day = F.datediff(week_start("occurred"), F.lit(EPOCH_DAY))
     rows = _parsed(source).select("id", _version().alias("version"),
                                   area_of("beat").alias("area"), day.cast("int").alias("week_day"))
-    changes = value_changes(rows, "id", "version", ["area", "week_day"])
+    versions = versions_by_key(rows, "id", "version", ["area", "week_day"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        deltas = batch.groupBy("area", "week_day").agg(F.sum("delta").cast("long").alias("delta"))
+        deltas = (value_deltas(batch, ["area", "week_day"]).groupBy("area", "week_day")
+                  .agg(F.sum("delta").cast("long").alias("delta")))
         common.write_batch(deltas, f"{folder}/table", batch_id)
 
-    return common.start(changes, handle, f"{folder}/checkpoint", output_mode="append", **trigger)
+    return common.start(versions, handle, f"{folder}/checkpoint", **trigger)
 
 
 def read_weekly_area_counts(spark: SparkSession, folder: str) -> DataFrame:

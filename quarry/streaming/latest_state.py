@@ -1,52 +1,46 @@
-"""Stateful "latest version per key" that reports what moved.
-
-Each key's state is its latest version and the values it carries. When a micro-batch
-brings a newer version, the operator emits ``-1`` for the old values and ``+1`` for the
-new ones, so counts keyed by those values can be maintained by summing deltas, however
-late a revision arrives. Older versions change nothing.
+"""Stateful "latest version per key" that reports what moved, on built-in operators.
+
+A streaming aggregation keeps, per key, the distinct versions seen so far, each tagged
+with the micro-batch that delivered it (``current_timestamp()`` is the batch time in a
+stream, and a replayed batch keeps its time). In update mode the sink receives only keys
+that got rows in the batch; for each it compares the latest version before the batch with
+the latest after it and emits ``-1`` for the old values and ``+1`` for the new ones. Counts
+keyed by those values are then maintained by summing deltas, however late a revision
+arrives; an older version changes nothing. State per key is its handful of revisions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
-
-
-def value_changes(stream: DataFrame, key: str, version: str, values: list[str]) -> DataFrame:
-    """Stream of (``values``..., ``delta``) rows; ``version`` is a long and ``values`` ints.
-
-    A key whose latest values contain a null counts nowhere.
-    """
-    state_schema = StructType([StructField("version", LongType())] +
-                              [StructField(v, IntegerType()) for v in values])
-    out_schema = StructType([StructField(v, IntegerType()) for v in values] +
-                            [StructField("delta", IntegerType())])
-
-    def on_group(_key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        old = state.get if state.exists else None
-        best = old
-        for pdf in batches:
-            top = pdf.loc[pdf[version].idxmax()]
-            cand = (int(top[version]),) + tuple(None if pd.isna(top[v]) else int(top[v]) for v in values)
-            if best is None or cand[0] > best[0]:
-                best = cand
-        if best is old:
-            return
-        state.update(best)
-        rows = []
-        if old is not None and all(x is not None for x in old[1:]):
-            rows.append(list(old[1:]) + [-1])
-        if all(x is not None for x in best[1:]):
-            rows.append(list(best[1:]) + [1])
-        if old is not None and rows and len(rows) == 2 and rows[0][:-1] == rows[1][:-1]:
-            return
-        if rows:
-            yield pd.DataFrame(rows, columns=values + ["delta"]).astype(
-                {c: "Int32" for c in values + ["delta"]})
-
-    return stream.select(key, version, *values).groupBy(key).applyInPandasWithState(
-        on_group, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def versions_by_key(stream: DataFrame, key: str, version: str, values: list[str]) -> DataFrame:
+    """Streaming aggregate: ``key`` and ``entries`` (distinct version, batch time, values)."""
+    entry = F.struct(F.col(version).alias("v"), F.current_timestamp().alias("a"),
+                     *[F.col(c) for c in values])
+    return stream.select(key, entry.alias("e")).groupBy(key).agg(F.collect_set("e").alias("entries"))
+
+
+def value_deltas(changed: DataFrame, values: list[str]) -> DataFrame:
+    """From one update-mode batch of ``versions_by_key``: signed count changes per values."""
+    arrived = F.array_max(F.transform("entries", lambda e: e["a"]))
+    new = F.array_max("entries")
+    old = F.array_max(F.filter("entries", lambda e: e["a"] < F.col("_now")))
+    staged = changed.withColumn("_now", arrived).select(new.alias("_new"), old.alias("_old"))
+
+    def vals(side: str) -> Column:
+        return F.struct(*[F.col(f"{side}.{c}").alias(c) for c in values])
+
+    def complete(side: str) -> Column:
+        cond = F.col(side).isNotNull()
+        for c in values:
+            cond = cond & F.col(f"{side}.{c}").isNotNull()
+        return cond
+
+    moved = ~vals("_new").eqNullSafe(vals("_old"))
+    minus = staged.where(moved & complete("_old")).select(
+        *[F.col(f"_old.{c}").alias(c) for c in values], F.lit(-1).alias("delta"))
+    plus = staged.where(moved & complete("_new")).select(
+        *[F.col(f"_new.{c}").alias(c) for c in values], F.lit(1).alias("delta"))
+    return minus.unionByName(plus)
