@@ -123,48 +123,75 @@ def fold_months(folds: DataFrame) -> DataFrame:
 # Least squares per fold, all folds at once
 
 
+def _merge_moments(n_a, mean_a, m2_a, n_b, mean_b, m2_b):
+    """Combine (count, mean, centred co-moment matrix) of two row sets (Chan et al.)."""
+    n = n_a + n_b
+    delta = mean_b - mean_a
+    mean = mean_a + delta * (n_b / n)
+    m2 = m2_a + m2_b + np.outer(delta, delta) * (n_a * n_b / n)
+    return n, mean, m2
+
+
+def _partition_moments(columns: list[str]):
+    """Per partition and fold: count, mean and centred co-moments of ``columns``."""
+    def run(batches):
+        acc: dict[int, tuple] = {}
+        for pdf in batches:
+            for fold, part in pdf.groupby("fold"):
+                x = part[columns].to_numpy(dtype=float)
+                mean = x.mean(axis=0)
+                centred = x - mean
+                cur = (len(x), mean, centred.T @ centred)
+                acc[fold] = cur if fold not in acc else _merge_moments(*acc[fold], *cur)
+        if acc:
+            yield pd.DataFrame({
+                "fold": [int(f) for f in acc],
+                "n": [int(v[0]) for v in acc.values()],
+                "mean": [v[1].tolist() for v in acc.values()],
+                "m2": [v[2].ravel().tolist() for v in acc.values()],
+            })
+    return run
+
+
 def _solve_fold(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Solve one fold's centred, scaled normal equations (a 31 x 31 system)."""
-    row = pdf.iloc[0]
-    k = len(row["mean"])
-    mean = np.asarray(row["mean"], dtype=float)
-    scale = np.asarray(row["scale"], dtype=float)
-    gram = np.zeros((k, k))
-    iu = np.triu_indices(k)
-    gram[iu] = np.asarray(row["gram"], dtype=float)
-    gram = gram + np.triu(gram, 1).T
-    zy = np.asarray(row["zy"], dtype=float)
-    rank = int(np.linalg.matrix_rank(gram)) + 1 if row["n"] > 0 else 0
-    coef_z, *_ = np.linalg.lstsq(gram, zy, rcond=None)
-    beta = np.where(scale > 0, coef_z / np.where(scale > 0, scale, 1.0), 0.0)
-    intercept = float(row["mean_y"] - np.dot(beta, mean))
-    return pd.DataFrame({"fold": [int(row["fold"])], "intercept": [intercept],
+    """Merge one fold's partition moments and solve least squares with an intercept.
+
+    The features' co-moment matrix is scaled to unit diagonal before solving; features
+    without variance get a zero coefficient.
+    """
+    k = len(pdf["mean"].iloc[0])
+    n, mean, m2 = 0, np.zeros(k), np.zeros((k, k))
+    for row in pdf.itertuples(index=False):
+        cur = (row.n, np.asarray(row.mean, dtype=float),
+               np.asarray(row.m2, dtype=float).reshape(k, k))
+        n, mean, m2 = cur if n == 0 else _merge_moments(n, mean, m2, *cur)
+    sxx, sxy = m2[:-1, :-1], m2[:-1, -1]
+    scale = np.sqrt(np.clip(np.diag(sxx), 0.0, None))
+    live = scale > 0
+    beta = np.zeros(k - 1)
+    rank = 1
+    if live.any():
+        d = scale[live]
+        a = sxx[np.ix_(live, live)] / np.outer(d, d)
+        coef, *_ = np.linalg.lstsq(a, sxy[live] / d, rcond=None)
+        beta[live] = coef / d
+        rank += int(np.linalg.matrix_rank(a))
+    intercept = float(mean[-1] - beta @ mean[:-1])
+    return pd.DataFrame({"fold": [int(pdf["fold"].iloc[0])], "intercept": [intercept],
                          "beta": [beta.tolist()], "rank": [rank]})
 
 
 def fit_least_squares_by_fold(train: DataFrame, features: list[str], label: str) -> DataFrame:
-    """Ordinary least squares with intercept for every fold, in two passes over ``train``.
+    """Ordinary least squares with intercept for every fold in one pass over ``train``.
 
-    Pass one gives per-fold means and scales; pass two sums the centred, scaled cross
-    products. Each fold's system is then solved from its one aggregated row, so only
-    (features x features) numbers per fold leave the aggregation.
+    Each task reduces its rows to per-fold centred moments with NumPy; only one
+    (features + 1)^2 matrix per task and fold is shuffled, then merged and solved per fold.
     """
-    k = len(features)
-    moments = train.groupBy("fold").agg(
-        F.count(F.lit(1)).alias("n"), F.avg(label).alias("mean_y"),
-        F.array(*[F.avg(c) for c in features]).alias("mean"),
-        F.array(*[F.coalesce(F.stddev_pop(c), F.lit(0.0)) for c in features]).alias("scale"))
-    joined = train.join(F.broadcast(moments), "fold")
-    z = [F.when(F.col("scale")[i] > 0, (F.col(c) - F.col("mean")[i]) / F.col("scale")[i])
-         .otherwise(F.lit(0.0)) for i, c in enumerate(features)]
-    zc = joined.select("fold", (F.col(label) - F.col("mean_y")).alias("_y"),
-                       *[z[i].alias(f"_z{i}") for i in range(k)])
-    pairs = [(i, j) for i in range(k) for j in range(i, k)]
-    sums = zc.groupBy("fold").agg(
-        F.array(*[F.sum(F.col(f"_z{i}") * F.col(f"_z{j}")) for i, j in pairs]).alias("gram"),
-        F.array(*[F.sum(F.col(f"_z{i}") * F.col("_y")) for i in range(k)]).alias("zy"))
-    systems = sums.join(moments, "fold")
-    return systems.groupBy("fold").applyInPandas(
+    cols = [*features, label]
+    staged = train.select("fold", *[F.col(c).cast("double").alias(c) for c in cols])
+    partials = staged.mapInPandas(_partition_moments(cols),
+                                  "fold int, n long, mean array<double>, m2 array<double>")
+    return partials.groupBy("fold").applyInPandas(
         _solve_fold, "fold int, intercept double, beta array<double>, rank int")
 
 
