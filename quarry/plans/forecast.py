@@ -85,7 +85,8 @@ def forest(features: list[str], label: str, trees: int, depth: int = 5, seed: in
     return Pipeline(stages=[
         VectorAssembler(inputCols=features, outputCol="_features"),
         RandomForestRegressor(featuresCol="_features", labelCol=label, predictionCol="prediction",
-                              numTrees=trees, maxDepth=depth, seed=seed)])
+                              numTrees=trees, maxDepth=depth, seed=seed, maxMemoryInMB=1024,
+                              cacheNodeIds=True)])
 
 
 def regression_metrics(scored: DataFrame, label: str = "violent",
@@ -175,6 +176,11 @@ def weekly_violent_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_predictions(model_input(spark, data_dir))
 
 
+def weekly_violent_forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test rows, MAE, MSE, RMSE and R-squared of the weekly forest forecast."""
+    return regression_metrics(weekly_violent_forecast(spark, data_dir))
+
+
 def forecast_report_lines(predictions: DataFrame) -> DataFrame:
     m = regression_metrics(predictions)
     return m.select(F.explode(F.array(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import whitespace_tokens
+from quarry.operators.columns import with_columns_once
 from quarry.sources.tables import read_table
 
 # Substrings whose yearly book volumes are summarised.
@@ -20,7 +21,8 @@ def parse_ngrams(lines: DataFrame) -> DataFrame:
     base-10 integers. Words are lower-cased (the line is lower-cased before splitting,
     which leaves the digits alone).
     """
-    tokens = lines.select("line_id", whitespace_tokens(F.lower("line")).alias("_f"))
+    tokens = with_columns_once(lines.select("line_id", "line"),
+                               {"_f": whitespace_tokens(F.lower("line"))}).drop("line")
     f = F.col("_f")
     n = F.size(f)
 

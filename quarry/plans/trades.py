@@ -300,6 +300,16 @@ def prior_profit_mape_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return naive_mape_by_month(feature_table(_bars(spark, data_dir)))
 
 
+def trade_bar_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, distinct bars and repeated rows of the raw bar table (the intake's repeat count)."""
+    return repeat_summary(_bars(spark, data_dir))
+
+
+def walk_forward_mape_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maximum, minimum and mean test MAPE over the walk-forward folds."""
+    return mape_summary(walk_forward_mape(spark, data_dir))
+
+
 def approx_trade_profit_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return profit_quantiles_by_month(unique_bars(_bars(spark, data_dir)))
 
@@ -307,6 +317,12 @@ def approx_trade_profit_quantiles(spark: SparkSession, data_dir: str) -> DataFra
 # --------------------------------------------------------------------------------------
 # Reference SQL (DuckDB)
 
+TRADE_BAR_REPEATS_SQL = """
+SELECT count(*) AS rows, count(DISTINCT (trade_id, bar_num)) AS bars,
+       count(*) - count(DISTINCT (trade_id, bar_num)) AS repeats
+FROM trade_bars
+"""
+
 UNIQUE_BARS_SQL = """
 SELECT * FROM trade_bars QUALIFY row_number() OVER (PARTITION BY trade_id, bar_num) = 1
 """

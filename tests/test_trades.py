@@ -84,3 +84,17 @@ def test_quantiles_within_rank_bounds(spark, sf001):
             hi = np.searchsorted(vals, v, "right")
             assert v in vals
             assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
+
+
+def test_repeats_match_sql(spark, odd):
+    check_against_sql(tr.trade_bar_repeats(spark, odd), odd, tr.TRADE_BAR_REPEATS_SQL)
+
+
+def test_mape_summary_is_over_folds(spark):
+    import os
+    sf01 = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    per_fold = [r.mape for r in tr.walk_forward_mape(spark, sf01).collect() if r.mape is not None]
+    s = tr.walk_forward_mape_summary(spark, sf01).first()
+    assert s.max_mape == pytest.approx(max(per_fold))
+    assert s.min_mape == pytest.approx(min(per_fold))
+    assert s.mean_mape == pytest.approx(sum(per_fold) / len(per_fold))
