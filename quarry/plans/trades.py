@@ -66,13 +66,26 @@ def running_profit(buckets: DataFrame) -> DataFrame:
 
 
 def prior_running_profit(unique: DataFrame, width: int = BUCKET_WIDTH) -> DataFrame:
-    """Each bar with the running mean of bucket means up to the previous bucket (0 if none)."""
+    """Each bar with the running mean of bucket means up to the previous bucket (0 if none).
+
+    Computed with windows over the trade partitioning instead of joining bucket rows back
+    to bars: each bucket's mean is counted once (on its first bar), and the mean of earlier
+    buckets' means is a range frame ending one bucket before the bar's own.
+    """
     with_bucket = unique.withColumn("bucket", bucket_index("bar_num", width))
-    running = running_profit(bucket_profit(unique, width))
-    w = Window.partitionBy("trade_id").orderBy("bucket")
-    prior = running.select("trade_id", "bucket",
-                           F.coalesce(F.lag("running_avg").over(w), F.lit(0.0)).alias("profit_lag"))
-    return with_bucket.join(prior, ["trade_id", "bucket"], "left")
+    in_bucket = Window.partitionBy("trade_id", "bucket")
+    first = F.row_number().over(in_bucket.orderBy("bar_num")) == 1
+    staged = with_bucket.withColumns({
+        "_mean": F.avg("profit").over(in_bucket),
+        "_first": first,
+    })
+    earlier = (Window.partitionBy("trade_id").orderBy("bucket")
+               .rangeBetween(Window.unboundedPreceding, -1))
+    known = F.col("_first") & F.col("_mean").isNotNull()
+    total = F.sum(F.when(known, F.col("_mean"))).over(earlier)
+    count = F.count(F.when(known, 1)).over(earlier)
+    lag = F.when(count > 0, total / count).otherwise(F.lit(0.0))
+    return staged.withColumn("profit_lag", lag).drop("_mean", "_first")
 
 
 def feature_table(bars: DataFrame) -> DataFrame:
@@ -85,28 +98,35 @@ def feature_table(bars: DataFrame) -> DataFrame:
         F.coalesce("profit", F.lit(0.0)).alias("profit"))
 
 
-def assign_folds(unique: DataFrame, cutoff: Column | None = None) -> DataFrame:
+def assign_folds(unique: DataFrame, cutoff: Column | None = None,
+                 raw: DataFrame | None = None) -> DataFrame:
     """Walk-forward folds from the first timestamp: train then test, back to back.
 
     A fold exists while its training end is at or before ``cutoff`` (default: the last
     timestamp); folds lacking a train or a test bar are dropped, keeping their numbers.
+    Bounds and the folds' sides are found from ``raw`` (the bar table before repeats are
+    collapsed, which changes neither) with a one-column scan.
     """
-    t0 = unique.select(F.min("time_stamp")).scalar()
-    last = cutoff if cutoff is not None else unique.select(F.max("time_stamp")).scalar()
+    times = (raw if raw is not None else unique).select("time_stamp")
+    t0 = times.select(F.min("time_stamp")).scalar()
+    last = cutoff if cutoff is not None else times.select(F.max("time_stamp")).scalar()
     micros = F.timestamp_diff("MICROSECOND", t0, F.col("time_stamp"))
     cycle = F.lit(CYCLE_SECONDS * 1_000_000)
     fold = F.floor(micros / cycle).cast("int")
     offset = micros - fold.cast("long") * cycle
     side = F.when(offset < TRAIN_SECONDS * 1_000_000, "train").otherwise("test")
     train_end = F.timestamp_add("SECOND", F.col("fold").cast("long") * CYCLE_SECONDS + TRAIN_SECONDS, t0)
-    placed = (unique.select("trade_id", "bar_num", "time_stamp", fold.alias("fold"), side.alias("side"))
-              .where(train_end <= last))
-    # One row per fold: which folds have both sides. Bounded by the span / cycle length.
-    sides = (placed.groupBy("fold")
+
+    def place(df: DataFrame, *cols: str) -> DataFrame:
+        return (df.select(*cols, "time_stamp", fold.alias("fold"), side.alias("side"))
+                .where(train_end <= last))
+
+    # One row per fold with both sides: bounded by the span / cycle length.
+    sides = (place(times).groupBy("fold")
              .agg(F.count(F.when(F.col("side") == "train", 1)).alias("_train"),
                   F.count(F.when(F.col("side") == "test", 1)).alias("_test"))
              .where((F.col("_train") > 0) & (F.col("_test") > 0)).select("fold"))
-    return (placed.join(F.broadcast(sides), "fold", "left_semi")
+    return (place(unique, "trade_id", "bar_num").join(F.broadcast(sides), "fold", "left_semi")
             .select("trade_id", "bar_num", "time_stamp", "fold", "side"))
 
 
@@ -284,7 +304,8 @@ def trade_prior_running_profit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def walk_forward_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return assign_folds(unique_bars(_bars(spark, data_dir)))
+    bars = _bars(spark, data_dir)
+    return assign_folds(unique_bars(bars), raw=bars)
 
 
 def backtest_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -293,7 +314,7 @@ def backtest_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def walk_forward_mape(spark: SparkSession, data_dir: str) -> DataFrame:
     bars = _bars(spark, data_dir)
-    return backtest_mape(feature_table(bars), assign_folds(unique_bars(bars)))
+    return backtest_mape(feature_table(bars), assign_folds(unique_bars(bars), raw=bars))
 
 
 def prior_profit_mape_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
