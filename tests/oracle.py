@@ -6,6 +6,7 @@ import datetime as dt
 import math
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 from tests.conftest import TABLES
@@ -79,8 +80,53 @@ def assert_same_rows(got: list[tuple], want: list[tuple]) -> None:
         assert _close(a, b), f"{a} != {b}"
 
 
+def _flat(df) -> bool:
+    from pyspark.sql.types import ArrayType, MapType, StructType
+    return not any(isinstance(f.dataType, (ArrayType, MapType, StructType)) for f in df.schema.fields)
+
+
+def _frame_norm(pdf: pd.DataFrame) -> pd.DataFrame:
+    out = pdf.copy()
+    out.columns = [f"c{i}" for i in range(out.shape[1])]
+    for c in out.columns:
+        col = out[c]
+        if col.dtype == object and col.map(lambda v: isinstance(v, (dt.date, dt.datetime))).any():
+            out[c] = pd.to_datetime(col)
+        elif str(col.dtype).startswith(("datetime64", "timestamp")):
+            out[c] = pd.to_datetime(col).dt.tz_localize(None) if getattr(col.dt, "tz", None) else pd.to_datetime(col)
+        elif col.dtype == bool or str(col.dtype) == "boolean":
+            out[c] = col.astype(object)
+        elif pd.api.types.is_numeric_dtype(col):
+            out[c] = col.astype("float64")
+    keys = [c for c in out.columns if not pd.api.types.is_float_dtype(out[c])] + \
+           [c for c in out.columns if pd.api.types.is_float_dtype(out[c])]
+    rounded = out.copy()
+    for c in rounded.columns:
+        if pd.api.types.is_float_dtype(rounded[c]):
+            rounded[c] = rounded[c].round(4)
+        else:
+            rounded[c] = rounded[c].astype(str)
+    order = rounded.sort_values(keys, kind="mergesort").index
+    return out.loc[order].reset_index(drop=True)
+
+
 def check_against_sql(spark_df, data_dir: str, sql: str) -> int:
     con = duck(data_dir)
+    if _flat(spark_df):
+        got = _frame_norm(spark_df.toPandas())
+        want = _frame_norm(con.execute(sql).df())
+        assert got.shape == want.shape, f"{got.shape} rows, expected {want.shape}"
+        for c in got.columns:
+            if pd.api.types.is_float_dtype(got[c]) and pd.api.types.is_float_dtype(want[c]):
+                a, b = got[c].to_numpy(), want[c].to_numpy()
+                same = (np.isclose(a, b, rtol=1e-7, atol=1e-9) | (np.isnan(a) & np.isnan(b)))
+                assert same.all(), f"column {c}: {a[~same][:5]} != {b[~same][:5]}"
+            else:
+                a = got[c].astype(object).where(got[c].notna(), None)
+                b = want[c].astype(object).where(want[c].notna(), None)
+                bad = [(x, y) for x, y in zip(a, b) if x != y]
+                assert not bad, f"column {c}: {bad[:5]}"
+        return len(got)
     want = rows_of_duck(con, sql)
     got = rows_of_spark(spark_df)
     assert_same_rows(got, want)
