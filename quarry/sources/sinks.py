@@ -11,9 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _csv(writer, sep: str, header: bool):
+    # Values are written exactly: the CSV writer would otherwise trim their white space.
+    return (writer.option("sep", sep).option("header", header)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+
+
 def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = False) -> None:
     """Write rows as delimited text, replacing ``path``."""
-    df.write.mode("overwrite").option("sep", sep).option("header", header).csv(path)
+    _csv(df.write.mode("overwrite"), sep, header).csv(path)
 
 
 def write_ordered_report(df: DataFrame, path: str, order: list[str], sep: str = ",",
@@ -23,8 +29,7 @@ def write_ordered_report(df: DataFrame, path: str, order: list[str], sep: str =
     The rows are range-sorted and coalesced into one partition only at the end, so the
     upstream plan stays parallel.
     """
-    (df.orderBy(*order).coalesce(1).write.mode("overwrite")
-       .option("sep", sep).option("header", header).csv(path))
+    _csv(df.orderBy(*order).coalesce(1).write.mode("overwrite"), sep, header).csv(path)
 
 
 def write_text_lines(lines: DataFrame, path: str, order: list[str] | None = None,
