@@ -29,7 +29,7 @@ MODULES = ["incidents", "incident_intake", "incident_stats", "forecast", "arrest
 def find_job(name: str):
     for module in MODULES:
         mod = importlib.import_module(f"quarry.plans.{module}")
-        for candidate in (name, f"{name}_job"):
+        for candidate in (f"{name}_job", name):
             fn = getattr(mod, candidate, None)
             if callable(fn):
                 return fn

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -20,13 +21,30 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file: ``path`` (last two path segments, ``folder/file``) and ``content``.
+    """One row per file: ``path`` (last two path segments, ``folder/file``), ``modified``
+    (file modification time) and ``content``, the shape of a raw mail table.
 
     ``wholetext`` must be passed to ``text()`` itself; set as an option it is ignored.
+    Files whose names start with ``_`` or ``.`` are skipped by Spark's file listing.
     """
-    from pyspark.sql import functions as F
-
     return spark.read.text(path, wholetext=True).select(
         F.substring_index(F.col("_metadata.file_path"), "/", -2).alias("path"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified"),
         F.col("value").alias("content"),
     )
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: str | None = None,
+                   header: bool = True) -> DataFrame:
+    """Header CSV with an explicit schema; types are inferred (one extra pass) only when
+    no schema is given. Codes such as offence numbers must be declared as strings."""
+    reader = spark.read.option("header", header).option("escape", '"')
+    reader = reader.schema(schema) if schema else reader.option("inferSchema", True)
+    return reader.csv(path)
+
+
+def split_lines(lines: DataFrame, sep: str = ",", header: str | None = None) -> DataFrame:
+    """Lines split on ``sep`` without regard to quotes, dropping every line equal to
+    ``header``: for unquoted text only (a quoted separator shifts the fields)."""
+    kept = lines if header is None else lines.where(F.col("value") != header)
+    return kept.select(F.split("value", F.lit(sep), -1).alias("fields"))

@@ -111,3 +111,10 @@ def test_text_append_adds_a_part(spark, scratch):
     write_text_lines(df, f"{scratch}/t")
     write_text_lines(df, f"{scratch}/t", mode="append")
     assert _lines(f"{scratch}/t") == ["x", "x"]
+
+
+def test_command_line_writes_parquet(spark, sf0001, scratch):
+    from quarry import cli
+    cli.main(["yearly_counts_by_area", sf0001, f"{scratch}/cli"])
+    back = spark.read.parquet(f"{scratch}/cli")
+    assert back.count() == incidents.yearly_counts_by_area(spark, sf0001).count()
