@@ -10,7 +10,7 @@ rows costs no more than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.datetime import (iso_week, iso_year, parse_us_timestamp, week_start)
@@ -62,15 +62,10 @@ def count_by_month(current: DataFrame) -> DataFrame:
               .groupBy(F.month("occurred").cast("int").alias("month"))
               .agg(F.count(F.lit(1)).alias("incidents")))
     # At most twelve rows reach the window.
-    total = F.sum("incidents").over(_whole())
+    total = F.sum("incidents").over(Window.partitionBy())
     return counts.withColumn("share", F.col("incidents") / total)
 
 
-def _whole():
-    from pyspark.sql import Window
-    return Window.partitionBy()
-
-
 def top_block_prefixes(current: DataFrame, years: tuple[int, ...] = (2020, 2021, 2022),
                        length: int = 5, k: int = 10) -> DataFrame:
     """Most frequent ``length``-character block prefixes (the masked house number)."""
@@ -187,6 +182,17 @@ def incidents_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_by_month(load_current(spark, data_dir))
 
 
+def incidents_by_month_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seasonality job written in Spark SQL over a view of the current incidents."""
+    from quarry.operators.sql import sql_over_views
+
+    return sql_over_views(spark, {"current_incidents": load_current(spark, data_dir)}, """
+        SELECT month, incidents, incidents / sum(incidents) OVER () AS share
+        FROM (SELECT CAST(month(occurred) AS INT) AS month, count(*) AS incidents
+              FROM current_incidents WHERE occurred IS NOT NULL GROUP BY 1)
+    """)
+
+
 def top_block_prefixes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten busiest five-character block prefixes in 2020-2022."""
     return top_block_prefixes(load_current(spark, data_dir))

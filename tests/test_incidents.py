@@ -59,3 +59,9 @@ def test_week_keys_at_year_boundary(spark):
 def test_month_shares_sum_to_one(spark, sf001):
     got = inc.incidents_by_month(spark, sf001).agg(F.sum("share")).first()[0]
     assert abs(got - 1.0) < 1e-12
+
+
+def test_sql_version_equals_dataframe_version(spark, sf001):
+    from tests.oracle import assert_same_rows, rows_of_spark
+    assert_same_rows(rows_of_spark(inc.incidents_by_month_sql(spark, sf001)),
+                     rows_of_spark(inc.incidents_by_month(spark, sf001)))
