@@ -13,7 +13,7 @@ from functools import reduce
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.ranking import first_n_per_group, rank_within
@@ -88,7 +88,7 @@ def report_lines(assigned: DataFrame) -> DataFrame:
                         "cluster", "hour", "weekday", "month", "size").alias("line"))
     examples = cluster_examples(assigned).select(
         (F.lit(10_000_000_000) + F.col("cluster").cast("long") * 1_000_000
-         + F.row_number().over(_by_cluster("id"))).alias("pos"),
+         + F.row_number().over(Window.partitionBy("cluster").orderBy("id"))).alias("pos"),
         F.format_string("example cluster %d id %d hour %d weekday %d month %d %s", "cluster", "id",
                         "hour", "weekday", "month", "primary_type").alias("line"))
     cats = cluster_categories(assigned).select(
@@ -98,11 +98,6 @@ def report_lines(assigned: DataFrame) -> DataFrame:
     return centres.unionByName(examples).unionByName(cats)
 
 
-def _by_cluster(order: str):
-    from pyspark.sql import Window
-    return Window.partitionBy("cluster").orderBy(order)
-
-
 # --------------------------------------------------------------------------------------
 # Jobs
 

@@ -282,48 +282,48 @@ def profit_quantiles_by_month(unique: DataFrame) -> DataFrame:
 # Jobs
 
 
-def _bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "trade_bars")
 
 
 def trade_bar_intake(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bar_intake(_bars(spark, data_dir))
+    return bar_intake(read_bars(spark, data_dir))
 
 
 def trade_bucket_profit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bucket_profit(unique_bars(_bars(spark, data_dir)))
+    return bucket_profit(unique_bars(read_bars(spark, data_dir)))
 
 
 def trade_running_profit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return running_profit(bucket_profit(unique_bars(_bars(spark, data_dir))))
+    return running_profit(bucket_profit(unique_bars(read_bars(spark, data_dir))))
 
 
 def trade_prior_running_profit(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = prior_running_profit(unique_bars(_bars(spark, data_dir)))
+    out = prior_running_profit(unique_bars(read_bars(spark, data_dir)))
     return out.select("trade_id", "bar_num", "bucket", "profit", "profit_lag")
 
 
 def walk_forward_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    bars = _bars(spark, data_dir)
+    bars = read_bars(spark, data_dir)
     return assign_folds(unique_bars(bars), raw=bars)
 
 
 def backtest_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feature_table(_bars(spark, data_dir))
+    return feature_table(read_bars(spark, data_dir))
 
 
 def walk_forward_mape(spark: SparkSession, data_dir: str) -> DataFrame:
-    bars = _bars(spark, data_dir)
+    bars = read_bars(spark, data_dir)
     return backtest_mape(feature_table(bars), assign_folds(unique_bars(bars), raw=bars))
 
 
 def prior_profit_mape_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return naive_mape_by_month(feature_table(_bars(spark, data_dir)))
+    return naive_mape_by_month(feature_table(read_bars(spark, data_dir)))
 
 
 def trade_bar_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, distinct bars and repeated rows of the raw bar table (the intake's repeat count)."""
-    return repeat_summary(_bars(spark, data_dir))
+    return repeat_summary(read_bars(spark, data_dir))
 
 
 def walk_forward_mape_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -332,7 +332,7 @@ def walk_forward_mape_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_trade_profit_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profit_quantiles_by_month(unique_bars(_bars(spark, data_dir)))
+    return profit_quantiles_by_month(unique_bars(read_bars(spark, data_dir)))
 
 
 # --------------------------------------------------------------------------------------
