@@ -127,7 +127,8 @@ def arrest_time_profile(current: DataFrame) -> DataFrame:
                        F.month("occurred").cast("int").alias("month"))
               .agg(F.count(F.lit(1)).alias("arrests")))
     # Bounded: at most 24 x 7 x 12 rows.
-    return rank_bounded(counts, [F.col("arrests").desc(), "hour", "weekday", "month"])
+    ranked = rank_bounded(counts, [F.col("arrests").desc(), "hour", "weekday", "month"])
+    return ranked.withColumn("rank", F.col("rank").cast("long"))
 
 
 def count_by_area(current: DataFrame) -> DataFrame:
