@@ -218,7 +218,7 @@ def naive_error_by_education_group(spark: SparkSession, data_dir: str) -> DataFr
 
 
 # --------------------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# The same results as DuckDB SQL, over tables registered under their names (used by the tests).
 
 _CODES_SQL = ", ".join(f"'{c}'" for c in VIOLENT_CODES)
 

@@ -244,7 +244,7 @@ def incident_areas_without_profile(spark: SparkSession, data_dir: str) -> DataFr
 
 
 # --------------------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the jobs above, over tables registered under their names.
+# The same results as DuckDB SQL, over tables registered under their names (used by the tests).
 
 US_TIMESTAMP_SQL = (
     "CASE WHEN regexp_full_match({c}, '\\d{{2}}/\\d{{2}}/\\d{{4}} (0[1-9]|1[0-2]):[0-5]\\d:[0-5]\\d [AP]M') "

@@ -223,7 +223,7 @@ def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# The same results as DuckDB SQL, over tables registered under their names (used by the tests).
 
 # Python's str.split() white space as an RE2 class: ASCII controls, the information
 # separators U+001C-U+001F, U+0085 and every Unicode space separator.

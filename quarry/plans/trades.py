@@ -336,7 +336,7 @@ def approx_trade_profit_quantiles(spark: SparkSession, data_dir: str) -> DataFra
 
 
 # --------------------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# The same results as DuckDB SQL, over tables registered under their names (used by the tests).
 
 TRADE_BAR_REPEATS_SQL = """
 SELECT count(*) AS rows, count(DISTINCT (trade_id, bar_num)) AS bars,
