@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.datetime import parse_us_timestamp
 from quarry.functions.text import normalize_spaces
-from quarry.operators import versioned
+from quarry.operators import keyed_table
 from quarry.operators.dedup import latest_per_key
 from quarry.plans.incidents import US_TIMESTAMP_SQL
 from quarry.sources.sinks import write_table
@@ -81,7 +81,11 @@ def revision_state(raw: DataFrame) -> DataFrame:
 def merge_revision_states(current: DataFrame, incoming: DataFrame) -> DataFrame:
     """Union two states. Commutative and idempotent: the result does not depend on how the
     revisions were split into batches, their order, or replays."""
-    both = current.unionByName(incoming)
+    return collapse_revision_states(current.unionByName(incoming))
+
+
+def collapse_revision_states(both: DataFrame) -> DataFrame:
+    """One state row per id from several: latest revision, union of revision times."""
     return both.groupBy("id").agg(
         F.max("updated").alias("updated"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("revision_times"))))
@@ -109,19 +113,29 @@ def latest_revisions(raw: DataFrame) -> DataFrame:
             .select("id", "updated", "revisions", "arrest", "primary_type"))
 
 
-def apply_revision_batch(spark: SparkSession, batch: DataFrame, table_path: str) -> int:
-    """Upsert one batch of raw rows into the stored revision table; returns the new version."""
-    incoming = revision_state(batch)
-    current = versioned.read_current(spark, table_path)
-    top = versioned.latest_version(spark, table_path)
-    merged = incoming if current is None else merge_revision_states(current, incoming)
-    version = 0 if top is None else top + 1
-    versioned.commit(merged, table_path, version)
-    return version
+REVISION_STATE_SCHEMA = ("id long, updated timestamp_ntz, revision_times array<timestamp_ntz>, "
+                         "arrest boolean, primary_type string")
+
+
+# Hash buckets of the stored revision table; a batch rewrites only the buckets it touches.
+REVISION_BUCKETS = 256
+
+
+def _collapse_in_buckets(rows: DataFrame) -> DataFrame:
+    return collapse_revision_states(rows).withColumn(
+        keyed_table.BUCKET, keyed_table.bucket_of("id", REVISION_BUCKETS))
+
+
+def apply_revision_batch(spark: SparkSession, batch: DataFrame, table_path: str,
+                         batch_id: int | None = None) -> bool:
+    """Upsert one batch of raw rows into the stored revision table, touching only the
+    id buckets the batch falls in. A batch id already committed is skipped."""
+    return keyed_table.upsert(spark, revision_state(batch), table_path, "id",
+                              _collapse_in_buckets, REVISION_BUCKETS, batch_id)
 
 
 def read_revision_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return revision_view(versioned.read_current(spark, table_path))
+    return revision_view(keyed_table.read_rows(spark, table_path, REVISION_STATE_SCHEMA))
 
 
 # --------------------------------------------------------------------------------------

@@ -57,11 +57,24 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return fallback
 
 
+def require_checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder, set on the context for ``DataFrame.checkpoint()``.
+
+    A cluster must name one in ``spark.checkpoint.dir``; only a local session without one
+    gets a temporary folder on this machine.
+    """
+    current = checkpoint_dir(spark)
+    if current:
+        return ensure_checkpoint_dir(spark, current)
+    if spark.sparkContext.master.startswith("local"):
+        import tempfile
+
+        return ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="quarry-checkpoint-"))
+    raise RuntimeError(
+        "spark.checkpoint.dir is not set; configure a shared folder for intermediate tables")
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder name under the shared checkpoint folder, for this run only."""
-    root = checkpoint_dir(spark)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure a shared folder for intermediate tables"
-        )
+    root = require_checkpoint_dir(spark)
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"

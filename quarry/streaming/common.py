@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from quarry.session import checkpoint_dir, scratch_path
+from quarry.session import scratch_path
 
 BATCH = "_batch"
 
@@ -51,14 +50,7 @@ def sum_deltas(log: DataFrame, keys: list[str], delta: str = "delta", out: str =
 
 
 def stream_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one stream's sink and checkpoint, under the shared checkpoint folder.
-
-    In a local session without a configured folder, a local temporary folder is used.
-    """
-    if checkpoint_dir(spark):
-        return scratch_path(spark, name)
-    if spark.sparkContext.master.startswith("local"):
-        return tempfile.mkdtemp(prefix=f"{name}-")
+    """A fresh folder for one stream's sink and checkpoint, under the shared checkpoint folder."""
     return scratch_path(spark, name)
 
 

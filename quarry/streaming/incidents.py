@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.datetime import iso_week, iso_year, parse_us_timestamp, week_start
 from quarry.plans.incidents import CURRENT_INCIDENTS_SQL, area_of
+from quarry.operators import keyed_table
 from quarry.streaming import common
 from quarry.streaming.latest_state import value_deltas, versions_by_key
 
@@ -45,15 +46,25 @@ def start_latest_revision(spark: SparkSession, source: DataFrame, folder: str, *
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("id", "updated", F.size("_times").cast("long").alias("revisions"),
                             "_win.arrest", "_win.primary_type")
-        common.write_batch(rows, f"{folder}/table", batch_id)
+        keyed_table.upsert(spark, rows, f"{folder}/table", "id", _newest_state, REVISION_BUCKETS)
 
     return common.start(state, handle, f"{folder}/checkpoint", **trigger)
 
 
+REVISION_BUCKETS = 256
+
+
+def _newest_state(rows: DataFrame) -> DataFrame:
+    # A key's state only grows (later update time, more revisions), so the greatest wins.
+    best = F.max_by(F.struct("updated", "revisions", "arrest", "primary_type"),
+                    F.struct("updated", "revisions"))
+    return (rows.groupBy("id", keyed_table.BUCKET).agg(best.alias("s"))
+            .select("id", "s.*", keyed_table.BUCKET))
+
+
 def read_latest_revision(spark: SparkSession, folder: str) -> DataFrame:
-    log = common.read_log(spark, f"{folder}/table", REVISION_SCHEMA)
-    return common.latest_in_log(log, ["id"]).select("id", "updated", "revisions", "arrest",
-                                                    "primary_type")
+    return keyed_table.read_rows(spark, f"{folder}/table", REVISION_SCHEMA) \
+        .select("id", "updated", "revisions", "arrest", "primary_type")
 
 
 # ----- monthly counts -------------------------------------------------------------------

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quarry.functions.datetime import bucket_index
 from quarry.operators.dedup import latest_per_key
 from quarry.plans.mail import parse_messages
+from quarry.operators import keyed_table
 from quarry.streaming import common
 
 # ----- mail: upsert by path ---------------------------------------------------------------
@@ -16,20 +17,27 @@ MAIL_LOG_SCHEMA = ("row_key string, modified timestamp_ntz, recipients string, s
                    "month string, body string, reason string")
 
 
+MAIL_BUCKETS = 64
+
+
+def _newest_write(rows: DataFrame) -> DataFrame:
+    return latest_per_key(rows, ["row_key"], [F.col("modified").desc()])
+
+
 def start_mail_ingest(spark: SparkSession, source: DataFrame, folder: str, **trigger):
-    """Parse each landed file once; the log keeps every parsed write, readers take the newest
-    ``modified`` per path, so an older write arriving later changes nothing."""
+    """Parse each landed file once and upsert the message table by path: the write with the
+    greatest ``modified`` stays, so an older write arriving later changes nothing. Rejected
+    writes are kept with their reason, so a newer rejected write hides an older message."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        newest = latest_per_key(batch, ["path"], [F.col("modified").desc()])
-        common.write_batch(parse_messages(newest), f"{folder}/table", batch_id)
+        parsed = parse_messages(latest_per_key(batch, ["path"], [F.col("modified").desc()]))
+        keyed_table.upsert(spark, parsed, f"{folder}/table", "row_key", _newest_write, MAIL_BUCKETS)
 
     return common.start(source, handle, f"{folder}/checkpoint", output_mode="append", **trigger)
 
 
 def _current_mail(spark: SparkSession, folder: str) -> DataFrame:
-    log = common.read_log(spark, f"{folder}/table", MAIL_LOG_SCHEMA)
-    return common.latest_in_log(log, ["row_key"], [F.col("modified").desc()])
+    return keyed_table.read_rows(spark, f"{folder}/table", MAIL_LOG_SCHEMA)
 
 
 def read_mail_messages(spark: SparkSession, folder: str) -> DataFrame:
