@@ -2,10 +2,9 @@
 
 An upsert reads only the buckets its rows fall in, merges, and rewrites just those bucket
 folders (dynamic partition overwrite); the rest of the table is untouched, so the cost of
-a batch follows the batch, not the table. The merged rows are checkpointed to the shared
-checkpoint folder first, so the write never reads the files it replaces. Merges must be
-idempotent (for example "greatest version wins"): a batch replayed after a failure, even
-one that stopped half-way through its buckets, then leaves the same table.
+a batch follows the batch, not the table. Merges must be idempotent (for example
+"greatest version wins"): a batch replayed after a failure, even one that stopped
+half-way through its buckets, then leaves the same table.
 
 Batches can be applied under an id; ids already committed are skipped, so a job that
 restarts can replay its batches from the first one it is unsure about.
@@ -19,8 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from quarry.session import require_checkpoint_dir
-
 BUCKET = "_bucket"
 COMMITS = "_commits"
 
@@ -48,22 +45,27 @@ def upsert(spark: SparkSession, updates: DataFrame, path: str, key: str,
            batch_id: int | None = None) -> bool:
     """Merge ``updates`` into the table at ``path``; returns False for an already committed batch.
 
-    ``merge`` receives the union of stored and incoming rows (with the bucket column) and
-    returns one row per key, keeping the bucket column.
+    ``merge`` receives the union of stored and incoming rows (with the bucket column),
+    hash-partitioned by bucket, and returns one row per key, keeping the bucket column;
+    grouping by (key, bucket) reuses that partitioning. ``buckets`` is fixed for a table:
+    size it so that a bucket holds a few hundred megabytes.
     """
-    require_checkpoint_dir(spark)
     if batch_id is not None and batch_id in committed(spark, path):
         return False
-    incoming = updates.withColumn(BUCKET, bucket_of(key, buckets))
+    # Two actions read the updates (touched buckets, then the write); keep them once.
+    incoming = updates.withColumn(BUCKET, bucket_of(key, buckets)).persist()
     # At most ``buckets`` small integers reach the driver.
     touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
     current = read_table(spark, path)
     rows = incoming
     if current is not None and touched:
         rows = current.where(F.col(BUCKET).isin(touched)).unionByName(incoming)
-    merged = merge(rows).checkpoint()
+    merged = merge(rows.repartition(buckets, BUCKET))
+    # Dynamic overwrite writes to a staging folder and swaps only the touched bucket
+    # folders at commit, so reading those buckets in the same job is safe.
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(path))
+    incoming.unpersist()
     if batch_id is not None:
         spark.createDataFrame([(batch_id,)], "batch long").write.mode("overwrite") \
             .parquet(f"{path}/{COMMITS}/batch={batch_id}")

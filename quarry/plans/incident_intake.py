@@ -84,14 +84,14 @@ def merge_revision_states(current: DataFrame, incoming: DataFrame) -> DataFrame:
     return collapse_revision_states(current.unionByName(incoming))
 
 
-def collapse_revision_states(both: DataFrame) -> DataFrame:
+def collapse_revision_states(both: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """One state row per id from several: latest revision, union of revision times."""
-    return both.groupBy("id").agg(
+    return both.groupBy("id", *extra_keys).agg(
         F.max("updated").alias("updated"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("revision_times"))))
         .alias("revision_times"),
         F.max_by(F.struct("arrest", "primary_type"), "updated").alias("_win"),
-    ).select("id", "updated", "revision_times", "_win.arrest", "_win.primary_type")
+    ).select("id", "updated", "revision_times", "_win.arrest", "_win.primary_type", *extra_keys)
 
 
 def revision_view(state: DataFrame) -> DataFrame:
@@ -118,12 +118,11 @@ REVISION_STATE_SCHEMA = ("id long, updated timestamp_ntz, revision_times array<t
 
 
 # Hash buckets of the stored revision table; a batch rewrites only the buckets it touches.
-REVISION_BUCKETS = 256
+REVISION_BUCKETS = 64
 
 
 def _collapse_in_buckets(rows: DataFrame) -> DataFrame:
-    return collapse_revision_states(rows).withColumn(
-        keyed_table.BUCKET, keyed_table.bucket_of("id", REVISION_BUCKETS))
+    return collapse_revision_states(rows, (keyed_table.BUCKET,))
 
 
 def apply_revision_batch(spark: SparkSession, batch: DataFrame, table_path: str,

@@ -51,7 +51,7 @@ def start_latest_revision(spark: SparkSession, source: DataFrame, folder: str, *
     return common.start(state, handle, f"{folder}/checkpoint", **trigger)
 
 
-REVISION_BUCKETS = 256
+REVISION_BUCKETS = 64
 
 
 def _newest_state(rows: DataFrame) -> DataFrame:

@@ -17,11 +17,11 @@ MAIL_LOG_SCHEMA = ("row_key string, modified timestamp_ntz, recipients string, s
                    "month string, body string, reason string")
 
 
-MAIL_BUCKETS = 64
+MAIL_BUCKETS = 32
 
 
 def _newest_write(rows: DataFrame) -> DataFrame:
-    return latest_per_key(rows, ["row_key"], [F.col("modified").desc()])
+    return latest_per_key(rows, ["row_key", keyed_table.BUCKET], [F.col("modified").desc()])
 
 
 def start_mail_ingest(spark: SparkSession, source: DataFrame, folder: str, **trigger):
