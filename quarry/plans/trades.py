@@ -152,9 +152,17 @@ def _merge_moments(n_a, mean_a, m2_a, n_b, mean_b, m2_b):
     return n, mean, m2
 
 
+# Partial moments are merged in two levels: by (fold, slot) and then by fold, so no group
+# holds more than about this many partial rows whatever the number of input partitions.
+MERGE_SLOTS = 1024
+
+
 def _partition_moments(columns: list[str]):
     """Per partition and fold: count, mean and centred co-moments of ``columns``."""
     def run(batches):
+        from pyspark import TaskContext
+
+        slot = TaskContext.get().partitionId() % MERGE_SLOTS
         acc: dict[int, tuple] = {}
         for pdf in batches:
             for fold, part in pdf.groupby("fold"):
@@ -166,6 +174,7 @@ def _partition_moments(columns: list[str]):
         if acc:
             yield pd.DataFrame({
                 "fold": [int(f) for f in acc],
+                "slot": [slot] * len(acc),
                 "n": [int(v[0]) for v in acc.values()],
                 "mean": [v[1].tolist() for v in acc.values()],
                 "m2": [v[2].ravel().tolist() for v in acc.values()],
@@ -173,18 +182,30 @@ def _partition_moments(columns: list[str]):
     return run
 
 
-def _solve_fold(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Merge one fold's partition moments and solve least squares with an intercept.
-
-    The features' co-moment matrix is scaled to unit diagonal before solving; features
-    without variance get a zero coefficient.
-    """
+def _merged(pdf: pd.DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
     k = len(pdf["mean"].iloc[0])
     n, mean, m2 = 0, np.zeros(k), np.zeros((k, k))
     for row in pdf.itertuples(index=False):
         cur = (row.n, np.asarray(row.mean, dtype=float),
                np.asarray(row.m2, dtype=float).reshape(k, k))
         n, mean, m2 = cur if n == 0 else _merge_moments(n, mean, m2, *cur)
+    return n, mean, m2
+
+
+def _merge_slot(pdf: pd.DataFrame) -> pd.DataFrame:
+    n, mean, m2 = _merged(pdf)
+    return pd.DataFrame({"fold": [int(pdf["fold"].iloc[0])], "n": [int(n)],
+                         "mean": [mean.tolist()], "m2": [m2.ravel().tolist()]})
+
+
+def _solve_fold(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Merge one fold's moments and solve least squares with an intercept.
+
+    The features' co-moment matrix is scaled to unit diagonal before solving; features
+    without variance get a zero coefficient.
+    """
+    k = len(pdf["mean"].iloc[0])
+    n, mean, m2 = _merged(pdf)
     sxx, sxy = m2[:-1, :-1], m2[:-1, -1]
     scale = np.sqrt(np.clip(np.diag(sxx), 0.0, None))
     live = scale > 0
@@ -205,13 +226,15 @@ def fit_least_squares_by_fold(train: DataFrame, features: list[str], label: str)
     """Ordinary least squares with intercept for every fold in one pass over ``train``.
 
     Each task reduces its rows to per-fold centred moments with NumPy; only one
-    (features + 1)^2 matrix per task and fold is shuffled, then merged and solved per fold.
+    (features + 1)^2 matrix per task and fold is shuffled, merged in two levels and solved
+    per fold.
     """
     cols = [*features, label]
     staged = train.select("fold", *[F.col(c).cast("double").alias(c) for c in cols])
-    partials = staged.mapInPandas(_partition_moments(cols),
-                                  "fold int, n long, mean array<double>, m2 array<double>")
-    return partials.groupBy("fold").applyInPandas(
+    moments = "fold int, n long, mean array<double>, m2 array<double>"
+    partials = staged.mapInPandas(_partition_moments(cols), f"{moments}, slot int")
+    slots = partials.groupBy("fold", "slot").applyInPandas(_merge_slot, moments)
+    return slots.groupBy("fold").applyInPandas(
         _solve_fold, "fold int, intercept double, beta array<double>, rank int")
 
 
