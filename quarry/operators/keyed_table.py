@@ -67,11 +67,16 @@ def upsert(spark: SparkSession, updates: DataFrame, path: str, key: str,
      .partitionBy(BUCKET).parquet(path))
     incoming.unpersist()
     if batch_id is not None:
-        spark.createDataFrame([(batch_id,)], "batch long").write.mode("overwrite") \
-            .parquet(f"{path}/{COMMITS}/batch={batch_id}")
+        mark_committed(spark, path, batch_id)
     return True
 
 
+def mark_committed(spark: SparkSession, path: str, batch_id: int) -> None:
+    """Record ``batch_id`` as applied to the table at ``path``."""
+    spark.createDataFrame([(batch_id,)], "batch long").write.mode("overwrite") \
+        .parquet(f"{path}/{COMMITS}/batch={batch_id}")
+
+
 def read_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The table without its bucket column (empty with ``schema`` before the first upsert)."""
     table = read_table(spark, path)

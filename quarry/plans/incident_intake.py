@@ -65,45 +65,15 @@ def run_intake(spark: SparkSession, data_dir: str, out_dir: str) -> None:
 # Revision merging
 
 
-def revision_state(raw: DataFrame) -> DataFrame:
-    """Per id: greatest parseable update time, the set of distinct update times, and the
-    arrest flag and type of the winning revision. Unparseable update times are ignored."""
-    parsed = (raw.select("id", parse_us_timestamp("updated_on").alias("updated"), "arrest",
-                         "primary_type")
-              .where(F.col("updated").isNotNull()))
-    return parsed.groupBy("id").agg(
-        F.max("updated").alias("updated"),
-        F.array_sort(F.collect_set("updated")).alias("revision_times"),
-        F.max_by(F.struct("arrest", "primary_type"), "updated").alias("_win"),
-    ).select("id", "updated", "revision_times", "_win.arrest", "_win.primary_type")
-
-
-def merge_revision_states(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Union two states. Commutative and idempotent: the result does not depend on how the
-    revisions were split into batches, their order, or replays."""
-    return collapse_revision_states(current.unionByName(incoming))
-
-
-def collapse_revision_states(both: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
-    """One state row per id from several: latest revision, union of revision times."""
-    return both.groupBy("id", *extra_keys).agg(
-        F.max("updated").alias("updated"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("revision_times"))))
-        .alias("revision_times"),
-        F.max_by(F.struct("arrest", "primary_type"), "updated").alias("_win"),
-    ).select("id", "updated", "revision_times", "_win.arrest", "_win.primary_type", *extra_keys)
-
-
-def revision_view(state: DataFrame) -> DataFrame:
-    return state.select("id", "updated", F.size("revision_times").cast("long").alias("revisions"),
-                        "arrest", "primary_type")
+def _parsed_revisions(raw: DataFrame) -> DataFrame:
+    return (raw.select("id", parse_us_timestamp("updated_on").alias("updated"), "arrest",
+                       "primary_type")
+            .where(F.col("updated").isNotNull()))
 
 
 def latest_revisions(raw: DataFrame) -> DataFrame:
     """id, latest update time, number of distinct revisions, and the latest arrest and type."""
-    parsed = (raw.select("id", parse_us_timestamp("updated_on").alias("updated"), "arrest",
-                         "primary_type")
-              .where(F.col("updated").isNotNull()))
+    parsed = _parsed_revisions(raw)
     w = Window.partitionBy("id").orderBy(F.col("updated").desc())
     whole = Window.partitionBy("id")
     ranked = (parsed.withColumn("_pick", F.row_number().over(w))
@@ -113,28 +83,43 @@ def latest_revisions(raw: DataFrame) -> DataFrame:
             .select("id", "updated", "revisions", "arrest", "primary_type"))
 
 
-REVISION_STATE_SCHEMA = ("id long, updated timestamp_ntz, revision_times array<timestamp_ntz>, "
-                         "arrest boolean, primary_type string")
+# The stored form is two tables keyed by id hash buckets: the latest revision of each id,
+# and its distinct revision times (one row per time, so no id's history is ever gathered
+# into one value). A batch rewrites only the buckets it touches in both.
+REVISION_BUCKETS = 64
+LATEST_SCHEMA = "id long, updated timestamp_ntz, arrest boolean, primary_type string"
+TIMES_SCHEMA = "id long, updated timestamp_ntz"
 
 
-# Hash buckets of the stored revision table; a batch rewrites only the buckets it touches.
-REVISION_BUCKETS = 64
+def _keep_latest(rows: DataFrame) -> DataFrame:
+    return latest_per_key(rows, ["id", keyed_table.BUCKET], [F.col("updated").desc()])
 
 
-def _collapse_in_buckets(rows: DataFrame) -> DataFrame:
-    return collapse_revision_states(rows, (keyed_table.BUCKET,))
+def _keep_distinct(rows: DataFrame) -> DataFrame:
+    return rows.dropDuplicates(["id", "updated", keyed_table.BUCKET])
 
 
 def apply_revision_batch(spark: SparkSession, batch: DataFrame, table_path: str,
                          batch_id: int | None = None) -> bool:
-    """Upsert one batch of raw rows into the stored revision table, touching only the
-    id buckets the batch falls in. A batch id already committed is skipped."""
-    return keyed_table.upsert(spark, revision_state(batch), table_path, "id",
-                              _collapse_in_buckets, REVISION_BUCKETS, batch_id)
+    """Upsert one batch of raw rows into the stored revision tables, touching only the id
+    buckets the batch falls in. Both merges are idempotent, so a replay changes nothing; a
+    batch id already committed is skipped."""
+    if batch_id is not None and batch_id in keyed_table.committed(spark, f"{table_path}/latest"):
+        return False
+    parsed = _parsed_revisions(batch).persist()
+    keyed_table.upsert(spark, parsed.select("id", "updated"), f"{table_path}/times", "id",
+                       _keep_distinct, REVISION_BUCKETS)
+    keyed_table.upsert(spark, parsed, f"{table_path}/latest", "id", _keep_latest,
+                       REVISION_BUCKETS, batch_id)
+    parsed.unpersist()
+    return True
 
 
 def read_revision_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return revision_view(keyed_table.read_rows(spark, table_path, REVISION_STATE_SCHEMA))
+    latest = keyed_table.read_rows(spark, f"{table_path}/latest", LATEST_SCHEMA)
+    times = keyed_table.read_rows(spark, f"{table_path}/times", TIMES_SCHEMA)
+    counts = times.groupBy("id").agg(F.count(F.lit(1)).alias("revisions"))
+    return latest.join(counts, "id").select("id", "updated", "revisions", "arrest", "primary_type")
 
 
 # --------------------------------------------------------------------------------------

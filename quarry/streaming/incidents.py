@@ -16,7 +16,7 @@ from quarry.functions.datetime import iso_week, iso_year, parse_us_timestamp, we
 from quarry.plans.incidents import CURRENT_INCIDENTS_SQL, area_of
 from quarry.operators import keyed_table
 from quarry.streaming import common
-from quarry.streaming.latest_state import value_deltas, versions_by_key
+from quarry.operators.dedup import latest_per_key
 
 EPOCH = dt.datetime(1970, 1, 1)
 EPOCH_DAY = dt.date(1970, 1, 1)
@@ -35,53 +35,109 @@ def _version(col: str = "updated"):
 # ----- latest revision ------------------------------------------------------------------
 
 REVISION_SCHEMA = "id long, updated timestamp_ntz, revisions long, arrest boolean, primary_type string"
+REVISION_BUCKETS = 64
+
+
+def _newest(rows: DataFrame) -> DataFrame:
+    return latest_per_key(rows, ["id", keyed_table.BUCKET], [F.col("updated").desc()])
+
+
+def _most(rows: DataFrame) -> DataFrame:
+    # Revision counts only grow, so the largest seen for an id is its current count.
+    return rows.groupBy("id", keyed_table.BUCKET).agg(F.max("revisions").alias("revisions"))
 
 
 def start_latest_revision(spark: SparkSession, source: DataFrame, folder: str, **trigger):
-    state = _parsed(source).groupBy("id").agg(
-        F.max("updated").alias("updated"),
-        F.max_by(F.struct("arrest", "primary_type"), "updated").alias("_win"),
-        F.collect_set("updated").alias("_times"))
+    """Two bounded stateful streams: the latest revision per id, and the number of distinct
+    update times per id (deduplicated (id, time) pairs counted). Each upserts a table keyed
+    by id buckets per micro-batch."""
+    parsed = _parsed(source)
+    latest = parsed.groupBy("id").agg(
+        F.max_by(F.struct("updated", "arrest", "primary_type"), "updated").alias("s")) \
+        .select("id", "s.*")
+    counts = (parsed.select("id", "updated").dropDuplicates(["id", "updated"])
+              .groupBy("id").agg(F.count(F.lit(1)).alias("revisions")))
+    q1 = common.start(latest, lambda b, i: keyed_table.upsert(
+        spark, b, f"{folder}/latest", "id", _newest, REVISION_BUCKETS), f"{folder}/checkpoint-latest", **trigger)
+    q2 = common.start(counts, lambda b, i: keyed_table.upsert(
+        spark, b, f"{folder}/revisions", "id", _most, REVISION_BUCKETS), f"{folder}/checkpoint-revisions", **trigger)
+    return q1, q2
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("id", "updated", F.size("_times").cast("long").alias("revisions"),
-                            "_win.arrest", "_win.primary_type")
-        keyed_table.upsert(spark, rows, f"{folder}/table", "id", _newest_state, REVISION_BUCKETS)
 
-    return common.start(state, handle, f"{folder}/checkpoint", **trigger)
+def read_latest_revision(spark: SparkSession, folder: str) -> DataFrame:
+    latest = keyed_table.read_rows(spark, f"{folder}/latest",
+                                   "id long, updated timestamp_ntz, arrest boolean, primary_type string")
+    counts = keyed_table.read_rows(spark, f"{folder}/revisions", "id long, revisions long")
+    return latest.join(counts, "id").select("id", "updated", "revisions", "arrest", "primary_type")
 
 
-REVISION_BUCKETS = 64
+# ----- counts keyed by the latest revision ------------------------------------------------
 
+COUNT_BUCKETS = 64
 
-def _newest_state(rows: DataFrame) -> DataFrame:
-    # A key's state only grows (later update time, more revisions), so the greatest wins.
-    best = F.max_by(F.struct("updated", "revisions", "arrest", "primary_type"),
-                    F.struct("updated", "revisions"))
-    return (rows.groupBy("id", keyed_table.BUCKET).agg(best.alias("s"))
-            .select("id", "s.*", keyed_table.BUCKET))
 
+def _start_latest_counts(spark: SparkSession, rows: DataFrame, values: list[str], folder: str,
+                         **trigger):
+    """Counts of ids by the ``values`` of their latest version, kept up to date by deltas.
+
+    State per id is only its latest (version, values). For the ids a micro-batch touched,
+    the sink reads their previous latest values from a table keyed by id buckets (only the
+    touched buckets), writes -1/+1 deltas under the batch id, then upserts the new latest
+    values. A replayed batch whose deltas were already written skips straight to the
+    (idempotent) upsert.
+    """
+    state = rows.groupBy("id").agg(F.max_by(F.struct("version", *values), "version").alias("s")) \
+        .select("id", "s.*")
+    latest_path = f"{folder}/latest"
+    deltas_path = f"{folder}/table"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch_id not in keyed_table.committed(spark, deltas_path):
+            common.write_batch(previous_value_deltas(spark, batch, latest_path, values),
+                               deltas_path, batch_id)
+            keyed_table.mark_committed(spark, deltas_path, batch_id)
+        keyed_table.upsert(spark, batch, latest_path, "id", _highest_version, COUNT_BUCKETS)
+
+    return common.start(state, handle, f"{folder}/checkpoint", **trigger)
+
+
+def _highest_version(rows: DataFrame) -> DataFrame:
+    return latest_per_key(rows, ["id", keyed_table.BUCKET], [F.col("version").desc()])
 
-def read_latest_revision(spark: SparkSession, folder: str) -> DataFrame:
-    return keyed_table.read_rows(spark, f"{folder}/table", REVISION_SCHEMA) \
-        .select("id", "updated", "revisions", "arrest", "primary_type")
 
+def previous_value_deltas(spark: SparkSession, batch: DataFrame, latest_path: str,
+                          values: list[str]) -> DataFrame:
+    """Signed count changes of one batch of new latest values against the stored ones."""
+    touched = [r[0] for r in batch.select(keyed_table.bucket_of("id", COUNT_BUCKETS)).distinct().collect()]
+    stored = keyed_table.read_table(spark, latest_path)
+    if stored is None or not touched:
+        old = spark.createDataFrame([], "id long").select("id", *[F.lit(None).cast("int").alias(v) for v in values])
+    else:
+        old = stored.where(F.col(keyed_table.BUCKET).isin(touched)).select("id", *values)
+    old = old.select("id", *[F.col(v).alias(f"_old_{v}") for v in values])
+    joined = batch.join(old, "id", "left")
+    new_vals = F.struct(*[F.col(v) for v in values])
+    old_vals = F.struct(*[F.col(f"_old_{v}").alias(v) for v in values])
+    moved = joined.where(~new_vals.eqNullSafe(old_vals))
 
-# ----- monthly counts -------------------------------------------------------------------
+    def complete(cols: list[str]):
+        cond = F.lit(True)
+        for c in cols:
+            cond = cond & F.col(c).isNotNull()
+        return cond
+
+    minus = moved.where(complete([f"_old_{v}" for v in values])).select(
+        *[F.col(f"_old_{v}").alias(v) for v in values], F.lit(-1).alias("delta"))
+    plus = moved.where(complete(values)).select(*values, F.lit(1).alias("delta"))
+    return (minus.unionByName(plus).groupBy(*values)
+            .agg(F.sum("delta").cast("long").alias("delta")))
 
 
 def start_monthly_counts(spark: SparkSession, source: DataFrame, folder: str, **trigger):
     rows = _parsed(source).select(
         "id", _version().alias("version"),
         F.year("occurred").cast("int").alias("year"), F.month("occurred").cast("int").alias("month"))
-    versions = versions_by_key(rows, "id", "version", ["year", "month"])
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        deltas = (value_deltas(batch, ["year", "month"]).groupBy("year", "month")
-                  .agg(F.sum("delta").cast("long").alias("delta")))
-        common.write_batch(deltas, f"{folder}/table", batch_id)
-
-    return common.start(versions, handle, f"{folder}/checkpoint", **trigger)
+    return _start_latest_counts(spark, rows, ["year", "month"], folder, **trigger)
 
 
 def read_monthly_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,21 +145,11 @@ def read_monthly_counts(spark: SparkSession, folder: str) -> DataFrame:
     return common.sum_deltas(log, ["year", "month"], out="incidents")
 
 
-# ----- weekly area counts ---------------------------------------------------------------
-
-
 def start_weekly_area_counts(spark: SparkSession, source: DataFrame, folder: str, **trigger):
     day = F.datediff(week_start("occurred"), F.lit(EPOCH_DAY))
     rows = _parsed(source).select("id", _version().alias("version"),
                                   area_of("beat").alias("area"), day.cast("int").alias("week_day"))
-    versions = versions_by_key(rows, "id", "version", ["area", "week_day"])
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        deltas = (value_deltas(batch, ["area", "week_day"]).groupBy("area", "week_day")
-                  .agg(F.sum("delta").cast("long").alias("delta")))
-        common.write_batch(deltas, f"{folder}/table", batch_id)
-
-    return common.start(versions, handle, f"{folder}/checkpoint", **trigger)
+    return _start_latest_counts(spark, rows, ["area", "week_day"], folder, **trigger)
 
 
 def read_weekly_area_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,7 +166,9 @@ def read_weekly_area_counts(spark: SparkSession, folder: str) -> DataFrame:
 def _run(spark, data_dir, name, starter, reader):
     folder = common.stream_folder(spark, name)
     source = common.table_stream(spark, data_dir, "incidents")
-    common.run_until_caught_up(starter(spark, source, folder))
+    started = starter(spark, source, folder)
+    for query in started if isinstance(started, tuple) else (started,):
+        common.run_until_caught_up(query)
     return reader(spark, folder)
 
 

@@ -71,13 +71,13 @@ def test_upsert_rewrites_only_touched_buckets(spark, scratch):
                                  "id long, updated_on string, arrest boolean, primary_type string")
     path = f"{scratch}/revisions"
     intake.apply_revision_batch(spark, rows, path, batch_id=0)
-    before = {d: os.path.getmtime(d) for d in glob.glob(f"{path}/_bucket=*")}
+    before = {d: os.path.getmtime(d) for d in glob.glob(f"{path}/*/_bucket=*")}
     time.sleep(1.1)
     later = spark.createDataFrame([(7, "01/02/2010 01:00:00 AM", True, "B")],
                                   "id long, updated_on string, arrest boolean, primary_type string")
     intake.apply_revision_batch(spark, later, path, batch_id=1)
-    after = {d: os.path.getmtime(d) for d in glob.glob(f"{path}/_bucket=*")}
+    after = {d: os.path.getmtime(d) for d in glob.glob(f"{path}/*/_bucket=*")}
     changed = [d for d in after if after[d] != before.get(d)]
-    assert len(changed) == 1
+    assert len(changed) == 2  # the id's bucket in the latest and in the times table
     got = {r.id: r for r in intake.read_revision_table(spark, path).collect()}
     assert len(got) == 200 and got[7].revisions == 2 and got[7].primary_type == "B"
