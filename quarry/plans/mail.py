@@ -125,9 +125,14 @@ def run_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> None:
 
     Rewriting from the latest write of every path makes ingesting again idempotent.
     """
-    files = read_table(spark, data_dir, "mail_files")
-    write_table(message_table(files), f"{out_dir}/messages", partition_by=["month"])
-    write_table(rejects(files), f"{out_dir}/rejects")
+    judged = judged_latest(read_table(spark, data_dir, "mail_files")).persist()
+    accepted = (judged.where(F.col("reason").isNull())
+                .select("row_key", "recipients", "sender", "month", "body"))
+    # One file per month folder rather than one per task and month.
+    write_table(accepted.repartition("month"), f"{out_dir}/messages", partition_by=["month"])
+    write_table(judged.where(F.col("reason").isNotNull()).select("row_key", "modified", "reason"),
+                f"{out_dir}/rejects")
+    judged.unpersist()
 
 
 def by_sender(messages: DataFrame, sender: str) -> DataFrame:
