@@ -88,6 +88,12 @@ def _start_latest_counts(spark: SparkSession, rows: DataFrame, values: list[str]
     """
     state = rows.groupBy("id").agg(F.max_by(F.struct("version", *values), "version").alias("s")) \
         .select("id", "s.*")
+    return common.start(state, latest_counts_sink(spark, values, folder), f"{folder}/checkpoint",
+                        **trigger)
+
+
+def latest_counts_sink(spark: SparkSession, values: list[str], folder: str):
+    """The micro-batch handler: deltas first (once per batch id), then the idempotent upsert."""
     latest_path = f"{folder}/latest"
     deltas_path = f"{folder}/table"
 
@@ -98,7 +104,7 @@ def _start_latest_counts(spark: SparkSession, rows: DataFrame, values: list[str]
             keyed_table.mark_committed(spark, deltas_path, batch_id)
         keyed_table.upsert(spark, batch, latest_path, "id", _highest_version, COUNT_BUCKETS)
 
-    return common.start(state, handle, f"{folder}/checkpoint", **trigger)
+    return handle
 
 
 def _highest_version(rows: DataFrame) -> DataFrame:

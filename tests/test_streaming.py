@@ -98,3 +98,20 @@ def test_replayed_batch_changes_nothing(spark, scratch):
 @pytest.mark.parametrize("job", [si.incident_stream_monthly_counts, so.ratings_stream_item_likes])
 def test_jobs_run_over_whole_table(spark, sf0001, job):
     assert job(spark, sf0001).count() > 0
+
+
+def test_count_sink_replays_are_harmless(spark, scratch):
+    sink = si.latest_counts_sink(spark, ["year", "month"], scratch)
+    schema = "id long, version long, year int, month int"
+    first = spark.createDataFrame([(1, 10, 2020, 1), (2, 10, 2020, 1), (3, 10, None, None)], schema)
+    # Batch 1 moves id 1 to February, re-sends id 2 unchanged and dates id 3.
+    second = spark.createDataFrame([(1, 20, 2020, 2), (2, 10, 2020, 1), (3, 20, 2021, 5)], schema)
+    sink(first, 0)
+    sink(second, 1)
+    want = [(2020, 1, 1), (2020, 2, 1), (2021, 5, 1)]
+    assert sorted(tuple(r) for r in si.read_monthly_counts(spark, scratch).collect()) == want
+    # Replays of both batches, as after a failure before the offsets were committed.
+    sink(second, 1)
+    sink(first, 0)
+    sink(second, 1)
+    assert sorted(tuple(r) for r in si.read_monthly_counts(spark, scratch).collect()) == want
