@@ -3,15 +3,11 @@
 from __future__ import annotations
 
 import os
-import sys
 import tempfile
-from pathlib import Path
 
 import pytest
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
-from quarry.session import build_session, ensure_checkpoint_dir  # noqa: E402
+from quarry.session import build_session, ensure_checkpoint_dir
 
 TABLES = ["incidents", "area_profiles", "trade_bars", "ratings", "mail_files", "ngram_lines",
           "song_lines"]
