@@ -75,3 +75,65 @@ def test_panel_keeps_violent_total_and_grid(spark, events):
     n_weeks = (max(weeks) - min(weeks)).days // 7 + 1
     assert len(panel) == len({a for a, _, _ in events}) * n_weeks
     assert sum(r.violent for r in panel) == sum(int(v) for _, _, v in events)
+
+
+# Date headers with the month they should give, or None when they must be rejected.
+DATES = [("Thu, 31 Jan 2002 23:30:00 -0800 (PST)", "2002-01"), ("Fri, 1 Feb 2002 00:10:00 +0100", "2002-02"),
+         ("29 Feb 2000 10:00:00 GMT", "2000-02"), ("Mon, 10 Sep 2001 20:49 -0400", "2001-09"),
+         ("Thu, 45 Foo 2002", None), ("31/01/2002 10:00", None), ("yesterday", None), ("", None),
+         ("Thu, 29 Feb 2001 10:00:00 -0800", None)]
+
+
+@st.composite
+def messages(draw):
+    """An invented message (made up for the test) and the facts it was built from."""
+    headers = []
+    to = draw(st.sampled_from([None, "a@example.com", "a@example.com,\n\tb@example.com"]))
+    sender = draw(st.sampled_from([None, "s@example.com", "  t@example.com "]))
+    date = draw(st.sampled_from([None] + list(range(len(DATES)))))
+    multipart = draw(st.booleans())
+    case = draw(st.sampled_from([str.lower, str.upper, str.title]))
+    if to is not None:
+        headers.append(f"{case('to')}: {to}")
+    if sender is not None:
+        headers.append(f"{case('from')}: {sender}")
+    if date is not None:
+        headers.append(f"{case('date')}: {DATES[date][0]}")
+    headers.append("Content-Type: " + ("multipart/mixed; boundary=b" if multipart else "text/plain"))
+    headers = draw(st.permutations(headers))
+    body = draw(st.sampled_from(["hello\n", "line\n\nafter blank\n", ""]))
+    text = "\n".join(headers) + "\n\n" + body
+    if draw(st.booleans()):
+        text = text.replace("\n", "\r\n")
+    return text, to, sender, date, multipart, body
+
+
+@FAST
+@given(st.lists(messages(), min_size=1, max_size=6))
+def test_mail_parse_matches_email_package(spark, msgs):
+    import email
+
+    rows = [(f"box/{i}.", dt.datetime(2002, 3, 1), m[0]) for i, m in enumerate(msgs)]
+    files = spark.createDataFrame(rows, "path string, modified timestamp_ntz, content string")
+    got = {r.row_key: r for r in mail.parse_messages(files).collect()}
+    for i, (text, to, sender, date, multipart, body) in enumerate(msgs):
+        r = got[f"box/{i}."]
+        parsed = email.message_from_string(text.replace("\r\n", "\n"))
+        if to is None:
+            want = "no_to"
+        elif sender is None:
+            want = "no_from"
+        elif date is None:
+            want = "no_date"
+        elif DATES[date][1] is None:
+            want = "bad_date"
+        elif multipart:
+            want = "multipart"
+        else:
+            want = None
+        assert r.reason == want
+        if want is None:
+            assert r.recipients == parsed["To"].replace("\n", "").replace("\t", "").strip(" ")
+            assert r.sender == parsed["From"].strip()
+            assert r.month == DATES[date][1]
+            assert r.body == body
