@@ -201,12 +201,16 @@ def fairness_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return fairness_table(spark, data_dir)
 
 
-def fairness_scores(table: DataFrame, trees: int = 100) -> DataFrame:
-    """Fit on an 80% hash split, score every row. Only unprotected columns are features."""
+def fairness_scores(table: DataFrame, trees: int = 100, score: str = "all") -> DataFrame:
+    """Fit on an 80% hash split and score every row (``score="all"``) or only the held-out
+    20% (``score="test"``). Only unprotected columns are features."""
     assert not set(FAIRNESS_FEATURES) & set(PROTECTED)
+    if score not in ("all", "test"):
+        raise ValueError("score must be 'all' or 'test'")
     split = hash_split(table, ["area", "week_start"], 0.2, 42).persist()
     model = forest(FAIRNESS_FEATURES, "violent", trees).fit(split.where(F.col("side") == "train"))
-    return model.transform(split)
+    scored = split if score == "all" else split.where(F.col("side") == "test")
+    return model.transform(scored)
 
 
 def fairness_error_gap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,3 +59,30 @@ def test_fairness_gap_rows_sum_to_table(spark, sf001):
     gap = fc.fairness_error_gap(spark, sf001).collect()
     assert sum(r.rows for r in gap) == fc.fairness_feature_table(spark, sf001).count()
     assert {r.group for r in gap} <= {"high", "low"}
+
+
+def test_metrics_equal_mllib_evaluator(spark):
+    from pyspark.ml.evaluation import RegressionEvaluator
+    rows = [(3, 2.5), (0, 0.0), (5, 7.0), (1, 2.0), (2, 2.0), (4, 1.0)]
+    df = spark.createDataFrame(rows, "violent long, prediction double")
+    df = df.withColumn("label", F.col("violent").cast("double"))
+    got = fc.regression_metrics(df).first()
+    for name, value in [("mae", got.mae), ("mse", got.mse), ("rmse", got.rmse), ("r2", got.r2)]:
+        want = RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName=name).evaluate(df)
+        assert value == pytest.approx(want)
+
+
+def test_area_index_equals_string_indexer(spark, sf001):
+    from pyspark.ml.feature import StringIndexer
+    from quarry.plans.incidents import area_index_by_frequency, load_current
+    ours = {r.area: r.area_index for r in area_index_by_frequency(spark, sf001).collect()}
+    areas = load_current(spark, sf001).where("area IS NOT NULL").select(F.col("area").cast("string").alias("a"))
+    model = StringIndexer(inputCol="a", outputCol="i", stringOrderType="frequencyDesc").fit(areas)
+    theirs = {int(label): i for i, label in enumerate(model.labels)}
+    assert ours == theirs
+
+
+def test_fairness_test_only_scoring(spark, sf001):
+    table = fc.fairness_feature_table(spark, sf001)
+    scored = fc.fairness_scores(table, trees=5, score="test")
+    assert scored.where("side = 'train'").count() == 0 and scored.count() > 0
