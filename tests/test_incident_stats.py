@@ -101,3 +101,43 @@ def test_heavy_blocks_within_bounds(spark, sf001):
     for block, est in got.items():
         assert exact[block] >= 0.0005 * n
         assert abs(est - exact[block]) <= 0.0005 * n
+
+
+def _student_t_two_sided(t: float, dof: float) -> float:
+    """2 * P(T > |t|) by integrating the density numerically (no special functions)."""
+    import math
+
+    import numpy as np
+    u = np.linspace(0.0, 1.0, 400_001)[:-1]
+    x = abs(t) + u / (1.0 - u)
+    log_c = math.lgamma((dof + 1) / 2) - math.lgamma(dof / 2) - 0.5 * math.log(dof * math.pi)
+    dens = np.exp(log_c - (dof + 1) / 2 * np.log1p(x * x / dof)) / (1.0 - u) ** 2
+    return float(2 * np.trapezoid(dens, u))
+
+
+def test_welch_against_brute_force(spark, sf001):
+    import math
+
+    import numpy as np
+    rows = st.area_period_change(spark, sf001).collect()
+    yearly = {}
+    for r in count_by_area_year(load_current(spark, sf001)).collect():
+        yearly.setdefault(r.area, {})[r.year] = r.incidents
+    checked = 0
+    for r in rows:
+        a = np.array([n for y, n in yearly[r.area].items() if 2011 <= y <= 2019], dtype=float)
+        b = np.array([n for y, n in yearly[r.area].items() if 1989 <= y <= 2011], dtype=float)
+        assert (r.n_a, r.n_b) == (len(a), len(b))
+        if len(a) < 2 or len(b) < 2 or (a.var() == 0 and b.var() == 0):
+            assert r.t is None and r.p is None
+            continue
+        u, v = a.var(ddof=1) / len(a), b.var(ddof=1) / len(b)
+        t = (a.mean() - b.mean()) / math.sqrt(u + v)
+        dof = (u + v) ** 2 / (u * u / (len(a) - 1) + v * v / (len(b) - 1))
+        p = _student_t_two_sided(t, dof)
+        assert r.t == pytest.approx(t) and r.dof == pytest.approx(dof)
+        # The truncated integral misses up to ~2e-6 of tail mass at one degree of freedom.
+        assert r.p == pytest.approx(p, abs=1e-5)
+        assert r.changed == ("Yes" if r.p <= 0.05 else "No")
+        checked += 1
+    assert checked > 10
