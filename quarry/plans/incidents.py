@@ -144,6 +144,17 @@ def index_areas_by_frequency(area_counts: DataFrame) -> DataFrame:
     return ranked.select("area", "incidents", (F.col("_pos") - 1).cast("int").alias("area_index"))
 
 
+def update_delay_by_year(current: DataFrame, late_days: int = 365) -> DataFrame:
+    """How late records settle: per occurrence year, incidents, mean and maximum days from
+    occurrence to the latest update, and the share updated more than ``late_days`` later."""
+    days = F.timestamp_diff("SECOND", F.col("occurred"), F.col("updated")) / 86400.0
+    return (current.where(F.col("occurred").isNotNull())
+            .groupBy(F.year("occurred").cast("int").alias("year"))
+            .agg(F.count(F.lit(1)).alias("incidents"), F.avg(days).alias("mean_delay_days"),
+                 F.max(days).alias("max_delay_days"),
+                 F.avg(F.when(days > late_days, 1.0).otherwise(0.0)).alias("late_share")))
+
+
 # --------------------------------------------------------------------------------------
 # Joins with the area profile
 
@@ -183,6 +194,11 @@ def incidents_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_by_month(load_current(spark, data_dir))
 
 
+def incident_update_delay_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per occurrence year: how long after occurrence incidents received their latest update."""
+    return update_delay_by_year(load_current(spark, data_dir))
+
+
 def incidents_by_month_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seasonality job written in Spark SQL over a view of the current incidents."""
     from quarry.operators.sql import sql_over_views
@@ -344,3 +360,13 @@ SELECT area, count(*) AS incidents FROM cur
 WHERE area IS NOT NULL AND area NOT IN (SELECT beat FROM area_profiles)
 GROUP BY 1
 """
+
+INCIDENT_UPDATE_DELAY_BY_YEAR_SQL = f"""
+WITH cur AS ({CURRENT_INCIDENTS_SQL}),
+d AS (SELECT CAST(year(occurred) AS INTEGER) AS year,
+             epoch(updated - occurred) / 86400.0 AS days
+      FROM cur WHERE occurred IS NOT NULL)
+SELECT year, count(*) AS incidents, avg(days) AS mean_delay_days, max(days) AS max_delay_days,
+       avg(CASE WHEN days > 365 THEN 1.0 ELSE 0.0 END) AS late_share
+FROM d GROUP BY 1
+"""

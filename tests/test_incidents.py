@@ -23,6 +23,7 @@ CASES = [
     (inc.area_attribute_vs_count, inc.AREA_ATTRIBUTE_VS_COUNT_SQL),
     (inc.incidents_with_area_profile, inc.INCIDENTS_WITH_AREA_PROFILE_SQL),
     (inc.incident_areas_without_profile, inc.INCIDENT_AREAS_WITHOUT_PROFILE_SQL),
+    (inc.incident_update_delay_by_year, inc.INCIDENT_UPDATE_DELAY_BY_YEAR_SQL),
 ]
 
 
