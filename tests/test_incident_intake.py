@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from quarry.plans import incident_intake as intake
 from quarry.sources.tables import read_table

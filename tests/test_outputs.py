@@ -5,7 +5,6 @@ from __future__ import annotations
 import glob
 
 import pytest
-from pyspark.sql import functions as F
 
 from quarry.plans import incident_stats, incidents, mail, ngrams, outputs, songs
 from quarry.sources.sinks import write_delimited, write_text_lines

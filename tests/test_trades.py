@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from quarry.plans import trades as tr
 from tests.oracle import check_against_sql, duck
