@@ -66,3 +66,10 @@ def test_sql_version_equals_dataframe_version(spark, sf001):
     from tests.oracle import assert_same_rows, rows_of_spark
     assert_same_rows(rows_of_spark(inc.incidents_by_month_sql(spark, sf001)),
                      rows_of_spark(inc.incidents_by_month(spark, sf001)))
+
+
+def test_frequency_index_ties_in_text_order(spark):
+    counts = spark.createDataFrame([("cat", 2), ("dog", 2), ("rat", 2), ("mouse", 1)],
+                                   "area string, incidents long")
+    got = {r.area: r.area_index for r in inc.index_areas_by_frequency(counts).collect()}
+    assert got == {"cat": 0, "dog": 1, "rat": 2, "mouse": 3}

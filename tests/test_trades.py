@@ -97,3 +97,25 @@ def test_mape_summary_is_over_folds(spark):
     assert s.max_mape == pytest.approx(max(per_fold))
     assert s.min_mape == pytest.approx(min(per_fold))
     assert s.mean_mape == pytest.approx(sum(per_fold) / len(per_fold))
+
+
+def test_naive_mape_skips_zero_labels(spark):
+    df = spark.createDataFrame([("2010-01", 10.0, 5.0), ("2010-01", 0.0, 3.0), ("2010-01", -4.0, -8.0)],
+                               "month string, profit double, profit_lag double")
+    r = tr.naive_mape_by_month(df).first()
+    assert (r.rows, r.scored) == (3, 2) and r.mape == pytest.approx(0.75)
+
+
+# Per-fold MAPE values of a published thirteen-fold backtest and its summary line.
+FOLD_MAPES = [1.4501794387714173, 1.8730615082287656, 1.8747243050785605, 1.6566472596085535,
+              1.5184830427195302, 1.733523900906742, 2.029778426413036, 1.6291050175933635,
+              1.338183303630483, 1.3436762306632342, 1.5087912156776215, 1.0729599173564135,
+              1.6493648008951056]
+
+
+def test_mape_summary_of_thirteen_folds(spark):
+    df = spark.createDataFrame(list(enumerate(FOLD_MAPES)), "fold int, mape double")
+    s = tr.mape_summary(df).first()
+    assert s.max_mape == pytest.approx(2.029778426413036)
+    assert s.min_mape == pytest.approx(1.0729599173564135)
+    assert s.mean_mape == pytest.approx(1.590652182118679)
