@@ -56,10 +56,9 @@ def write_arrest_cluster_report(spark: SparkSession, data_dir: str, out_path: st
 
 def write_backtest_report(spark: SparkSession, data_dir: str, out_path: str) -> None:
     """One line per fold with its training and test months and MAPE, then the summary."""
-    bars = trades.read_bars(spark, data_dir)
-    folds = trades.assign_folds(trades.unique_bars(bars), raw=bars).persist()
-    per_fold = trades.backtest_mape(trades.feature_table(bars), folds).persist()
-    _report(trades.backtest_report_lines(per_fold, trades.fold_months(folds)), out_path)
+    data = trades.backtest_input(trades.read_bars(spark, data_dir)).persist()
+    per_fold = trades.backtest_mape(data).persist()
+    _report(trades.backtest_report_lines(per_fold, trades.fold_months(data)), out_path)
 
 
 def write_cell_export(spark: SparkSession, data_dir: str, out_path: str) -> None:

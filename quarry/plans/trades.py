@@ -98,16 +98,15 @@ def feature_table(bars: DataFrame) -> DataFrame:
         F.coalesce("profit", F.lit(0.0)).alias("profit"))
 
 
-def assign_folds(unique: DataFrame, cutoff: Column | None = None,
-                 raw: DataFrame | None = None) -> DataFrame:
-    """Walk-forward folds from the first timestamp: train then test, back to back.
-
-    A fold exists while its training end is at or before ``cutoff`` (default: the last
-    timestamp); folds lacking a train or a test bar are dropped, keeping their numbers.
-    Bounds and the folds' sides are found from ``raw`` (the bar table before repeats are
-    collapsed, which changes neither) with a one-column scan.
+def with_folds(df: DataFrame, times: DataFrame, cutoff: Column | None = None) -> DataFrame:
+    """Add ``fold`` and ``side`` to bars (rows outside every kept fold are dropped).
+
+    Folds run back to back from the first timestamp: training then test. A fold exists
+    while its training end is at or before ``cutoff`` (default: the last timestamp); folds
+    lacking a train or a test bar are dropped, keeping their numbers. Bounds and the folds'
+    sides come from ``times`` (a one-column scan of the bar table; repeats change neither),
+    so the bars themselves are never joined or shuffled for this.
     """
-    times = (raw if raw is not None else unique).select("time_stamp")
     t0 = times.select(F.min("time_stamp")).scalar()
     last = cutoff if cutoff is not None else times.select(F.max("time_stamp")).scalar()
     micros = F.timestamp_diff("MICROSECOND", t0, F.col("time_stamp"))
@@ -117,16 +116,22 @@ def assign_folds(unique: DataFrame, cutoff: Column | None = None,
     side = F.when(offset < TRAIN_SECONDS * 1_000_000, "train").otherwise("test")
     train_end = F.timestamp_add("SECOND", F.col("fold").cast("long") * CYCLE_SECONDS + TRAIN_SECONDS, t0)
 
-    def place(df: DataFrame, *cols: str) -> DataFrame:
-        return (df.select(*cols, "time_stamp", fold.alias("fold"), side.alias("side"))
-                .where(train_end <= last))
+    def place(frame: DataFrame) -> DataFrame:
+        return frame.withColumns({"fold": fold, "side": side}).where(train_end <= last)
 
     # One row per fold with both sides: bounded by the span / cycle length.
-    sides = (place(times).groupBy("fold")
+    sides = (place(times.select("time_stamp")).groupBy("fold")
              .agg(F.count(F.when(F.col("side") == "train", 1)).alias("_train"),
                   F.count(F.when(F.col("side") == "test", 1)).alias("_test"))
              .where((F.col("_train") > 0) & (F.col("_test") > 0)).select("fold"))
-    return (place(unique, "trade_id", "bar_num").join(F.broadcast(sides), "fold", "left_semi")
+    return place(df).join(F.broadcast(sides), "fold", "left_semi")
+
+
+def assign_folds(unique: DataFrame, cutoff: Column | None = None,
+                 raw: DataFrame | None = None) -> DataFrame:
+    """Walk-forward fold and side of every bar inside a kept fold (see ``with_folds``)."""
+    times = (raw if raw is not None else unique).select("time_stamp")
+    return (with_folds(unique, times, cutoff)
             .select("trade_id", "bar_num", "time_stamp", "fold", "side"))
 
 
@@ -238,11 +243,10 @@ def fit_least_squares_by_fold(train: DataFrame, features: list[str], label: str)
         _solve_fold, "fold int, intercept double, beta array<double>, rank int")
 
 
-def backtest_mape(features_df: DataFrame, folds: DataFrame, features: list[str] = FEATURES,
+def backtest_mape(data: DataFrame, features: list[str] = FEATURES,
                   label: str = "profit") -> DataFrame:
-    """Per fold: rows, fitted model's test MAPE over rows with a non-zero label."""
-    data = features_df.join(folds.select("trade_id", "bar_num", "fold", "side"),
-                            ["trade_id", "bar_num"])
+    """Per fold: train and test rows and the fitted model's test MAPE over rows with a
+    non-zero label. ``data`` holds model inputs with ``fold`` and ``side`` (``with_folds``)."""
     data = data.persist()
     train = data.where(F.col("side") == "train")
     test = data.where(F.col("side") == "test")
@@ -335,9 +339,14 @@ def backtest_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_table(read_bars(spark, data_dir))
 
 
+def backtest_input(bars: DataFrame) -> DataFrame:
+    """The feature table with each bar's walk-forward fold and side."""
+    return with_folds(feature_table(bars), bars.select("time_stamp"))
+
+
 def walk_forward_mape(spark: SparkSession, data_dir: str) -> DataFrame:
     bars = read_bars(spark, data_dir)
-    return backtest_mape(feature_table(bars), assign_folds(unique_bars(bars), raw=bars))
+    return backtest_mape(backtest_input(bars))
 
 
 def prior_profit_mape_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

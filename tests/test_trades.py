@@ -48,8 +48,8 @@ def test_least_squares_matches_numpy(spark):
     sf01 = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
     feats = tr.backtest_feature_table(spark, sf01)
     folds = tr.walk_forward_folds(spark, sf01)
-    got = {r.fold: r for r in tr.backtest_mape(feats, folds).collect()}
-    pdf = feats.join(folds, ["trade_id", "bar_num"]).toPandas()
+    got = {r.fold: r for r in tr.walk_forward_mape(spark, sf01).collect()}
+    pdf = feats.join(folds.drop("time_stamp"), ["trade_id", "bar_num"]).toPandas()
     assert len(got) == pdf.fold.nunique() > 3
     for fold, part in pdf.groupby("fold"):
         train = part[part.side == "train"]
