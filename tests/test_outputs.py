@@ -117,3 +117,16 @@ def test_command_line_writes_parquet(spark, sf0001, scratch):
     cli.main(["yearly_counts_by_area", sf0001, f"{scratch}/cli"])
     back = spark.read.parquet(f"{scratch}/cli")
     assert back.count() == incidents.yearly_counts_by_area(spark, sf0001).count()
+
+
+def test_weekly_forecast_report(spark, sf001, scratch):
+    outputs.write_weekly_forecast_report(spark, sf001, f"{scratch}/fc")
+    lines = _lines(f"{scratch}/fc")
+    assert [line.split()[0] for line in lines] == ["test", "MAE", "R2"]
+
+
+def test_command_line_ingest_writes_table_and_rejects(spark, odd, scratch):
+    from quarry import cli
+    cli.main(["mail_ingest", odd, f"{scratch}/mail"])
+    assert spark.read.parquet(f"{scratch}/mail/messages").count() == mail.mail_ingest(spark, odd).count()
+    assert spark.read.parquet(f"{scratch}/mail/rejects").count() == mail.mail_rejects(spark, odd).count()
