@@ -85,7 +85,7 @@ def forest(features: list[str], label: str, trees: int, depth: int = 5, seed: in
     return Pipeline(stages=[
         VectorAssembler(inputCols=features, outputCol="_features"),
         RandomForestRegressor(featuresCol="_features", labelCol=label, predictionCol="prediction",
-                              numTrees=trees, maxDepth=depth, seed=seed, maxMemoryInMB=1024,
+                              numTrees=trees, maxDepth=depth, seed=seed, maxMemoryInMB=256,
                               cacheNodeIds=True)])
 
 
