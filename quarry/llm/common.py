@@ -26,15 +26,12 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def matching_ids(docs: DataFrame, ids: DataFrame, key: str, how: str) -> DataFrame:
-    """``docs`` joined with a stored one-column table of ids (``left_semi`` or ``left_anti``).
+def sized(table: DataFrame, rows: int = BROADCAST_IDS) -> DataFrame:
+    """A stored table of ids and short values, marked for broadcast if its counted rows are few.
 
-    The ids are broadcast when their counted number is small; otherwise both sides are
-    shuffled by id.
+    A larger one is left to an ordinary shuffled join.
     """
-    if ids.count() <= BROADCAST_IDS:
-        ids = F.broadcast(ids)
-    return docs.join(ids, key, how)
+    return F.broadcast(table) if table.count() <= rows else table
 
 
 def running_total(df: DataFrame, group: str, key: Column, value: str, out: str) -> DataFrame:
@@ -57,3 +54,18 @@ def running_total(df: DataFrame, group: str, key: Column, value: str, out: str)
     return (cut.join(starts, [group, "_range"])
             .withColumn(out, F.col("_start") + F.coalesce(F.sum(value).over(inside), F.lit(0)))
             .drop("_hash", "_range", "_start"))
+
+
+def held_out(key: str = "doc_id") -> Column:
+    """A fifth of all documents, by their id, from which no label is learnt."""
+    return F.crc32(F.col(key).cast("string").cast("binary")) % 5 == 0
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int) -> DataFrame:
+    """``text, label`` of up to ``per_class`` documents of each label 0 and 1, chosen by a hash of
+    their id; held-out documents and those without a label or text are left out."""
+    usable = labels.where(F.col(label).isin(0, 1) & ~held_out()).select("doc_id", F.col(label).alias("label"))
+    order = F.xxhash64("doc_id")
+    chosen = [usable.where(F.col("label") == value).orderBy(order, "doc_id").limit(per_class) for value in (0, 1)]
+    return (docs.where("text is not null").select("doc_id", "text")
+            .join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").select("text", "label"))

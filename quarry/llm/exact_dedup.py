@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import matching_ids, written
+from quarry.llm.common import sized, written
 from quarry.sources.tables import read_table
 
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -199,7 +199,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` without the documents whose text another one holds."""
     dropped = written(exact_duplicates(docs).where(~F.col("kept")).select("doc_id"), "exact-copies")
-    return matching_ids(docs, dropped, "doc_id", "left_anti")
+    return docs.join(sized(dropped), "doc_id", "left_anti")
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
