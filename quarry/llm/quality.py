@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import held_out, labelled_sample
+from quarry.llm.common import held_out, labelled_sample, sized, written
 from quarry.sources.tables import read_table
 
 #: At most so many labelled documents of each class, and twice as many unlabelled ones, are fitted.
@@ -143,3 +143,9 @@ def quality_scores(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE,
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality scores of all documents."""
     return quality_scores(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` without the documents that the classifier rejects."""
+    rejected = written(quality_scores(docs, labels).where("predicted = 0").select("doc_id"), "rejected")
+    return docs.join(sized(rejected), "doc_id", "left_anti")
