@@ -9,12 +9,16 @@ the pieces of the same bin, so no task sees more than its share of them.
 
 from __future__ import annotations
 
+import base64
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,7 +30,9 @@ WINDOW = 2048
 END_ID = 1
 #: Tokens per bin of the length histogram; at most one less is lost per piece.
 BIN = 16
-TOKENIZER_FILE = "byte_bpe_50k.json"
+TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
+#: Where the vocabulary's tokens may begin and end.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words whose ids a Python worker remembers (about 250 bytes each).
 REMEMBERED_WORDS = 400_000
 
@@ -40,30 +46,29 @@ class WordTokenizer:
     """
 
     def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
+        """``path`` holds one base64-encoded token and its rank per line."""
+        ranks = {}
+        for line in Path(path).read_bytes().splitlines():
+            token, rank = line.split()
+            ranks[base64.b64decode(token)] = int(rank)
+        self.ids = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self.known: dict[str, bytes | None] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.asarray(e.ids, "<u4").tobytes() for e in found]
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """Little-endian 32-bit ids of each text."""
-        if len(self.known) > REMEMBERED_WORDS:
+    def whole(self, text: str) -> bytes:
+        return array("I", self.ids(text)).tobytes()
+
+    def encode(self, text: str) -> bytes:
+        """32-bit ids of the text, in the machine's byte order (little-endian on all that run Spark)."""
+        if "\0" in text:
+            return self.whole(text)
+        words = text.replace(" ", "\0 ").split("\0")
+        known = self.known
+        for word in set(words).difference(known):
+            known[word] = None if word[-1:].isspace() else self.whole(word)
+        ids = [known[w] for w in words]
+        if len(known) > REMEMBERED_WORDS:
             self.known = {}
-        cut = [t.replace(" ", "\0 ").split("\0") if "\0" not in t else [t + " "] for t in texts]
-        new = list(set().union(*cut).difference(self.known))
-        for word, ids in zip(new, self._encode(new)):
-            self.known[word] = None if word[-1:].isspace() else ids
-        for text, words in zip(texts, cut):
-            ids = [self.known[w] for w in words[:-1]]
-            last = self.known[words[-1]]
-            if last is None and "\0" not in text:
-                last = self._encode(words[-1:])[0]
-            yield self._encode([text])[0] if last is None or None in ids else b"".join(ids) + last
+        return self.whole(text) if None in ids else b"".join(ids)
 
 
 _tokenizers: dict[str, WordTokenizer] = {}
@@ -84,8 +89,8 @@ def _cut(window: int, tokenizer_file: str | None, keep_ids: bool):
             for at in range(0, batch.num_rows, 200):
                 doc_ids, texts = (c.to_pylist() for c in batch.slice(at, 200).columns)
                 rows = []
-                for doc_id, ids in zip(doc_ids, _tokenizers[path].encode(texts)):
-                    ids += END_ID.to_bytes(4, "little")
+                for doc_id, text in zip(doc_ids, texts):
+                    ids = _tokenizers[path].encode(text) + END_ID.to_bytes(4, "little")
                     for start in range(0, len(ids), 4 * window):
                         own = ids[start:start + 4 * window]
                         rows.append((piece, doc_id, start // 4, len(own) // 4, zlib.crc32(own),
