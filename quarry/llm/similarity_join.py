@@ -10,25 +10,31 @@ a hash of its tokens. Linked sets differ in few tokens, so of more parts than th
 the same in both; documents that share no part cannot be linked. The cost is linear in the text,
 and no link is lost.
 
-Equal sets are one set throughout. In a large group of near copies most documents link to a few
-leaders; pairs that a leader already connects are not compared again.
+Equal sets are one set throughout. In a large group of near copies almost all documents link to a
+few leaders; documents that leaders already connect are not compared with each other.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.common import sized, written
 from quarry.sources.tables import read_table
 
-#: Documents in a group of the matrix, about.
-GROUP = 64
+#: Tokens of all documents in a group of the matrix, about.
+GROUP_TOKENS = 32_000
+#: Documents held against a group in one task, about.
+QUERIES = 1000
+#: Sizes of the sets in a group differ by this factor at most.
+SIZE_STEP = 1.1
 #: Parts are shared among sets up to the same size limit; limits grow by this factor.
 CLASS_GROWTH = 1.5
 #: More parts than needed let a set leave out its smallest, least telling ones.
@@ -128,7 +134,7 @@ def _shingled(words: int, columns: Callable[[list[np.ndarray]], dict[str, pa.Arr
     return run
 
 
-def same_set(a: str, b: str, percent: int) -> Column:
+def same_set(a: Column, b: Column, percent: int) -> Column:
     common = F.size(F.array_intersect(a, b))
     return 100 * common >= percent * (F.size(a) + F.size(b) - common)
 
@@ -137,7 +143,7 @@ def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The (a, b) pairs of documents whose sets reach the threshold."""
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("tokens").alias(f"tokens_{name}"))
     return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .where(same_set("tokens_a", "tokens_b", percent)).select("a", "b"))
+            .where(same_set(F.col("tokens_a"), F.col("tokens_b"), percent)).select("a", "b"))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -180,52 +186,89 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Dat
     copies = written(members.where("doc_id != first_id").select("doc_id").distinct(), "equal-sets")
     parts = (signed.join(sized(copies), "doc_id", "left_anti").where("n_shingles > 0")
              .select("doc_id", F.explode("signatures").alias("part")))
-    leaders = (parts.groupBy("part").agg(F.min_by("doc_id", F.xxhash64("doc_id")).alias("leader"),
-                                         F.count(F.lit(1)).alias("holders"))
-               .where("holders > 1").drop("holders"))
+    rank = F.xxhash64("doc_id")
+    leaders = (parts.groupBy("part").agg(F.min_by("doc_id", rank).alias("leader"), F.max_by("doc_id", rank).alias("second"))
+               .where("leader != second"))
     shared = written(parts.join(leaders, "part"), "shared-parts")
 
     near = written(shared.select("doc_id").distinct(), "near-ids")
     sets = written(texts.join(sized(near), "doc_id", "left_semi").mapInArrow(
         _shingled(words, lambda sets: {"tokens": _arrays(sets)}), "doc_id long, tokens array<long>")
         .dropDuplicates(["doc_id"]), "near-sets")
-    stars = shared.where("doc_id != leader").select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct()
+    stars = (shared.select(F.col("doc_id").alias("a"), F.explode(F.array("leader", "second")).alias("b"))
+             .where("a != b").distinct())
     led = written(linked(stars, sets, percent), "led")
-    compared = written(linked(_unsettled_pairs(shared, sets, led, percent), sets, percent), "compared")
+    compared = written(_unsettled_links(shared, sets, led, percent), "compared")
 
     reached = components(led.unionByName(compared)).withColumnRenamed("doc_id", "first_id")
     return members.join(reached, "first_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "first_id", "doc_id").alias("component_id"))
 
 
-def _unsettled_pairs(shared: DataFrame, sets: DataFrame, led: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share a part but no leader, after the bound on the group's tokens."""
-    priority = F.xxhash64("leader")
-    home = shared.groupBy("doc_id").agg(F.min_by("leader", priority).alias("home"))
-    counts = home.groupBy("home").agg(F.ceil(F.count(F.lit(1)) / GROUP).alias("shares"))
-    label = led.groupBy(F.col("a").alias("doc_id")).agg(F.min("b").alias("label"))
+def _unsettled_links(shared: DataFrame, sets: DataFrame, led: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between documents that share a part and that no leaders connect.
+
+    Groups hold documents with a common leader and similar set sizes. A document is held against
+    a group if their groups share a part and hold several components, sizes allow a link, and so
+    does its overlap with the group's tokens. ``b`` stands for its whole component, so a document
+    has at most one link to each.
+    """
+    steps = math.ceil(math.log(100 / percent) / math.log(SIZE_STEP))
+    home = shared.groupBy("doc_id").agg(F.min_by("leader", F.xxhash64("leader")).alias("home"))
+    sized_home = home.join(sets.select("doc_id", F.size("tokens").alias("n")), "doc_id").withColumn(
+        "step", F.floor(F.log("n") / math.log(SIZE_STEP)))
+    shares = sized_home.groupBy("home", "step").agg(F.ceil(F.sum("n") / GROUP_TOKENS).alias("shares"))
+    label = components(led).withColumnRenamed("component", "label")
     placed = written(
-        home.join(counts, "home").join(label, "doc_id", "left").select(
-            "doc_id", F.coalesce("label", "doc_id").alias("label"),
-            F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), "shares")).alias("group")), "groups")
-
-    held = shared.select("doc_id", "part").join(placed, "doc_id")
-    open_parts = held.groupBy("part").agg(F.min("label").alias("low"), F.max("label").alias("high")) \
-        .where("low != high").select("part")
-    unsettled = written(held.join(open_parts, "part"), "unsettled")
-    groups = unsettled.select("part", "group", F.col("label").alias("other_label")).distinct() \
-        .withColumnRenamed("group", "other_group")
-    queries = written(unsettled.join(groups, "part").where("label != other_label and `group` <= other_group")
-                      .select("doc_id", "label", F.col("other_group").alias("group")).distinct(), "queries")
-
-    matrix = (placed.join(queries.select("group").distinct(), "group", "left_semi").join(sets, "doc_id")
-              .groupBy("group").agg(F.array_distinct(F.flatten(F.collect_list("tokens"))).alias("union")))
-    overlap = F.size(F.array_intersect("tokens", "union"))
-    opened = (queries.join(sets, "doc_id").join(matrix, "group")
-              .where(100 * overlap >= percent * F.size("tokens")).select("doc_id", "label", "group"))
-    others = placed.select(F.col("doc_id").alias("b"), F.col("label").alias("other_label"), "group")
-    return opened.join(others, "group").where("label != other_label").select(
-        F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b")).distinct()
+        sized_home.join(shares, ["home", "step"]).join(label, "doc_id", "left").select(
+            "doc_id", "step", F.coalesce("label", "doc_id").alias("label"),
+            F.xxhash64("home", "step", F.pmod(F.xxhash64("doc_id"), "shares")).alias("group")), "groups")
+
+    ends = written(shared.select("doc_id", "part").join(placed, "doc_id").groupBy("part", "group", "step")
+                   .agg(F.min("label").alias("low"), F.max("label").alias("high")), "group-parts")
+    others = ends.select("part", *[F.col(c).alias(f"other_{c}") for c in ("group", "step", "low", "high")])
+    settled = (F.col("low") == F.col("high")) & (F.col("other_low") == F.col("low")) & (F.col("other_high") == F.col("low"))
+    pairs = (ends.join(others, "part")
+             .where(~settled & (F.col("group") <= F.col("other_group"))
+                    & (F.abs(F.col("step") - F.col("other_step")) <= steps))
+             .select("group", "other_group").distinct())
+    queries = written(placed.join(pairs, "group").select("doc_id", "label", F.col("other_group").alias("group")), "queries")
+
+    rounds = queries.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / QUERIES).cast("int").alias("rounds"))
+    asked = (queries.join(rounds, "group").join(sets, "doc_id").select(
+        F.col("group").alias("asked_group"), F.pmod(F.hash("doc_id"), "rounds").alias("asked_round"), "doc_id",
+        F.col("label").alias("asked_label"), F.col("tokens").alias("asked_tokens")))
+    matrix = (placed.join(rounds, "group").join(sets, "doc_id").select(
+        "group", F.explode(F.sequence(F.lit(0), F.col("rounds") - 1)).alias("round"), "label", "tokens"))
+    return matrix.groupBy("group", "round").cogroup(asked.groupBy("asked_group", "asked_round")).applyInArrow(
+        _compared(percent), "a long, b long")
+
+
+def _compared(percent: int):
+    """Links between the documents held against a group and the components of its members."""
+
+    def run(members: pa.Table, queries: pa.Table) -> pa.Table:
+        sizes = pc.list_value_length(members["tokens"]).to_numpy()
+        labels = members["label"].to_numpy()
+        tokens = pc.list_flatten(members["tokens"]).to_numpy()
+        order = np.argsort(tokens)
+        tokens, owners = tokens[order], np.repeat(np.arange(len(sizes)), sizes)[order]
+        found = []
+        for doc_id, label, query in zip(queries["doc_id"].to_pylist(), queries["asked_label"].to_pylist(),
+                                        queries["asked_tokens"]):
+            query = query.values.to_numpy()
+            first, last = (np.searchsorted(tokens, query, side) for side in ("left", "right"))
+            if 100 * np.count_nonzero(last > first) < percent * len(query):
+                continue
+            count = last - first
+            at = np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
+            common = np.bincount(owners[at], minlength=len(sizes))
+            near = 100 * common >= percent * (sizes + len(query) - common)
+            found += [(doc_id, other) for other in np.unique(labels[near]).tolist() if other != label]
+        a, b = zip(*found) if found else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return run
 
 
 def keep_one_of_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
