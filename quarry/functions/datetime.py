@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Shape of the 12-hour text timestamps, "MM/dd/yyyy hh:mm:ss AM|PM", hour 01-12.
-US_TIMESTAMP_PATTERN = r"^\d{2}/\d{2}/\d{4} (0[1-9]|1[0-2]):[0-5]\d:[0-5]\d [AP]M$"
+US_TIMESTAMP_PATTERN = r"^\d{2}/\d{2}/\d{4} (0[1-9]|1[0-2]):[0-5]\d:[0-5]\d [AP]M\z"
 
 
 def _col(c: Column | str) -> Column:

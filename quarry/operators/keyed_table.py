@@ -29,14 +29,18 @@ def bucket_of(key: str, buckets: int):
 def read_table(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
 def committed(spark: SparkSession, path: str) -> set[int]:
     try:
         return {int(r[0]) for r in spark.read.parquet(f"{path}/{COMMITS}").select("batch").collect()}
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return set()
 
 

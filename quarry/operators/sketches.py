@@ -1,4 +1,4 @@
-"""Mergeable sketch aggregates (DataSketches HLL and frequent items, Greenwald-Khanna quantiles).
+"""Mergeable sketch aggregates (DataSketches HLL, Greenwald-Khanna quantiles).
 
 All of them aggregate partially on the map side and merge small fixed-size buffers in the
 shuffle, so a hot key costs one sketch, not its rows.
@@ -6,7 +6,7 @@ shuffle, so a hot key costs one sketch, not its rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # HLL with 2^14 buckets: exact below a few hundred distinct values (list/set modes),
@@ -20,20 +20,6 @@ def approx_distinct(c: Column | str, lg_k: int = HLL_LG_K) -> Column:
     return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
 
 
-def frequent_items(df: DataFrame, item: Column | str, k: int, tracked: int) -> DataFrame:
-    """Estimated most frequent items: columns ``item``, ``estimate`` and the total ``n``.
-
-    Frequent-items sketch with ``tracked`` counters: each estimate is within about
-    3.5 / tracked of the total weight of the true count.
-    """
-    col = F.col(item) if isinstance(item, str) else item
-    staged = df.select(col.alias("_item"))
-    agg = staged.agg(F.count("_item").alias("n"),
-                     F.expr(f"approx_top_k(_item, {int(k)}, {int(tracked)})").alias("top"))
-    return agg.select("n", F.explode("top").alias("e")).select(
-        F.col("e.item").alias("item"), F.col("e.count").alias("estimate"), "n")
-
-
 def approx_quantiles(c: Column | str, probabilities: list[float], accuracy: int = 10000) -> Column:
     """Array of approximate quantiles; each is an actual value whose rank is within n / accuracy."""
     col = F.col(c) if isinstance(c, str) else c

@@ -34,10 +34,15 @@ def arrest_points(current: DataFrame) -> DataFrame:
 def fit_centres(points: DataFrame, k: int = 5, seed: int = 1, max_iter: int = 300) -> list[tuple]:
     """k-means centres sorted by (hour, weekday, month); the list index is the cluster number.
 
-    Only ``k`` centres come back to the driver.
+    The fit reads each combination of hour, weekday and month once, weighted by its arrests.
+    Only ``k`` centres come back to the driver. A fit that has not settled after ``max_iter``
+    rounds raises an error.
     """
-    vec = VectorAssembler(inputCols=AXES, outputCol="_v").transform(points.select(*AXES))
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="_v").fit(vec)
+    weighted = points.groupBy(*AXES).agg(F.count(F.lit(1)).cast("double").alias("_weight"))
+    vec = VectorAssembler(inputCols=AXES, outputCol="_v").transform(weighted)
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="_v", weightCol="_weight").fit(vec)
+    if model.summary.numIter >= max_iter:
+        raise RuntimeError(f"k-means did not settle within {max_iter} rounds")
     return sorted(tuple(float(x) for x in c) for c in model.clusterCenters())
 
 

@@ -19,7 +19,7 @@ from quarry.plans.incidents import US_TIMESTAMP_SQL
 from quarry.sources.sinks import write_table
 from quarry.sources.tables import read_table
 
-FOUR_DIGITS = r"^\d{4}$"
+FOUR_DIGITS = r"^\d{4}\z"
 
 
 def rejection_reason(occurred: Column, updated: Column, beat: Column) -> Column:

@@ -8,17 +8,11 @@ from pyspark.sql import functions as F
 from quarry.functions.stats import student_t_two_sided_p
 from quarry.functions.text import normalize_spaces
 from quarry.operators.ranking import rank_global
-from quarry.operators.sketches import approx_distinct, frequent_items
+from quarry.operators.sketches import approx_distinct
 from quarry.plans.incidents import (CURRENT_INCIDENTS_SQL, area_of, count_by_area_year,
                                     load_current)
 from quarry.sources.tables import read_table
 
-# Largest number of areas whose yearly vectors are broadcast for the pair join. Areas are
-# police beats, a few hundred at any data size; beyond the limit the join is left to the
-# planner (a partitioned product) instead of being broadcast.
-MAX_BROADCAST_AREAS = 50_000
-
-
 def yearly_vectors(yearly: DataFrame, years: list[int]) -> DataFrame:
     """Per area a zero-filled vector of counts aligned on ``years``, with its sums."""
     lo, hi = min(years), max(years)
@@ -35,24 +29,23 @@ def yearly_vectors(yearly: DataFrame, years: list[int]) -> DataFrame:
 def pairwise_correlation(yearly: DataFrame, years: list[int]) -> DataFrame:
     """Pearson r of every pair of areas' yearly counts; null when either series is constant.
 
-    The pair join runs on per-area vectors, not on incidents: its input is one row per area.
+    Pairs meet on the year; every area has a count, 0 at least, for each. Correlations that are
+    equal but for rounding share a place in the order, which then goes by area.
     """
     n = len(years)
-    vectors = yearly_vectors(yearly, years).persist()
-    areas = vectors.count()
-    right = vectors.select(*[F.col(c).alias(f"{c}_b") for c in ["area", "v", "sx", "sxx"]])
-    if areas <= MAX_BROADCAST_AREAS:
-        right = F.broadcast(right)
-    pairs = vectors.join(right, F.col("area") < F.col("area_b"))
-    sxy = F.aggregate(F.zip_with("v", "v_b", lambda x, y: x * y), F.lit(0).cast("long"),
-                      lambda acc, x: acc + x)
+    flat = yearly_vectors(yearly, years).select("area", "sx", "sxx", F.posexplode("v").alias("at", "x"))
+    other = flat.select("at", *[F.col(c).alias(f"{c}_b") for c in ["area", "x", "sx", "sxx"]])
+    pairs = (flat.join(other, "at").where(F.col("area") < F.col("area_b"))
+             .groupBy("area", "area_b", "sx", "sxx", "sx_b", "sxx_b")
+             .agg(F.sum(F.col("x") * F.col("x_b")).alias("sxy")))
+    sxy = F.col("sxy")
     num = (F.lit(n) * sxy - F.col("sx") * F.col("sx_b")).cast("double")
     den_a = (F.lit(n) * F.col("sxx") - F.col("sx") * F.col("sx")).cast("double")
     den_b = (F.lit(n) * F.col("sxx_b") - F.col("sx_b") * F.col("sx_b")).cast("double")
     r = F.when((den_a == 0) | (den_b == 0), F.lit(None).cast("double")) \
-        .otherwise(num / (F.sqrt(den_a) * F.sqrt(den_b)))
+        .otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), num / (F.sqrt(den_a) * F.sqrt(den_b)))))
     out = pairs.select(F.col("area").alias("area_a"), F.col("area_b"), r.alias("r"))
-    return rank_global(out, [F.abs("r").desc_nulls_last(), F.col("area_a"), F.col("area_b")])
+    return rank_global(out, [F.round(F.abs("r"), 12).desc_nulls_last(), F.col("area_a"), F.col("area_b")])
 
 
 def welch_by_key(yearly: DataFrame, period_a: tuple[int, int], period_b: tuple[int, int],
@@ -95,20 +88,13 @@ def distinct_blocks_by_area(raw: DataFrame) -> DataFrame:
             .groupBy("area").agg(approx_distinct("block").alias("blocks")))
 
 
-def heavy_blocks(current: DataFrame, support: float = 0.001, error: float = 0.0005) -> DataFrame:
-    """Blocks holding at least ``support`` of current incidents, with estimated counts.
-
-    A frequent-items sketch sized so that each estimate is within ``error / 10`` of the
-    total; blocks are kept when the estimate reaches the midpoint between ``support`` and
-    ``support - error``, so every true heavy block is kept and none below the lower bound.
-    """
-    tracked = 1 << max(10, int(35.0 / error).bit_length())
-    k = int(2.0 / (support + (support - error))) * 2 + 10
-    est = frequent_items(current.select(normalize_spaces("block").alias("block")), "block",
-                         k, tracked)
-    cut = support - error / 2.0
-    return (est.where(F.col("estimate") >= F.lit(cut) * F.col("n"))
-            .select(F.col("item").alias("block"), F.col("estimate").cast("long").alias("incidents")))
+def heavy_blocks(current: DataFrame, support: float = 0.001) -> DataFrame:
+    """Blocks holding at least ``support`` of current incidents, with their counts."""
+    blocks = current.select(normalize_spaces("block").alias("block")).where(F.col("block").isNotNull())
+    counts = blocks.groupBy("block").agg(F.count(F.lit(1)).alias("incidents"))
+    total = blocks.agg(F.count(F.lit(1)).alias("total"))
+    return (counts.crossJoin(F.broadcast(total)).where(F.col("incidents") >= support * F.col("total"))
+            .drop("total"))
 
 
 # --------------------------------------------------------------------------------------
@@ -147,10 +133,10 @@ p AS (SELECT x.area AS area_a, y.area AS area_b, sum(x.n * y.n) AS sxy
       FROM grid x JOIN grid y ON x.year = y.year AND x.area < y.area GROUP BY 1, 2),
 r AS (SELECT p.area_a, p.area_b,
              CASE WHEN 5 * sa.sxx - sa.sx * sa.sx = 0 OR 5 * sb.sxx - sb.sx * sb.sx = 0 THEN NULL
-                  ELSE CAST(5 * p.sxy - sa.sx * sb.sx AS DOUBLE)
+                  ELSE greatest(-1, least(1, CAST(5 * p.sxy - sa.sx * sb.sx AS DOUBLE)
                        / (sqrt(CAST(5 * sa.sxx - sa.sx * sa.sx AS DOUBLE))
-                          * sqrt(CAST(5 * sb.sxx - sb.sx * sb.sx AS DOUBLE))) END AS r
+                          * sqrt(CAST(5 * sb.sxx - sb.sx * sb.sx AS DOUBLE))))) END AS r
       FROM p JOIN s sa ON sa.area = p.area_a JOIN s sb ON sb.area = p.area_b)
-SELECT area_a, area_b, r, row_number() OVER (ORDER BY abs(r) DESC NULLS LAST, area_a, area_b) AS rank
+SELECT area_a, area_b, r, row_number() OVER (ORDER BY round(abs(r), 12) DESC NULLS LAST, area_a, area_b) AS rank
 FROM r
 """

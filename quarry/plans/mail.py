@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from quarry.functions.text import strip_ws, unfold_header, whitespace_tokens
 from quarry.operators.dedup import latest_per_key
 from quarry.operators.ranking import rank_global
-from quarry.operators.sketches import frequent_items
 from quarry.sources.sinks import write_table
 from quarry.sources.tables import read_table
 
@@ -27,7 +26,7 @@ MONTHS = {"Jan": 1, "Feb": 2, "Mar": 3, "Apr": 4, "May": 5, "Jun": 6,
 # optional trailing comment such as "(PST)". Groups: 1 day, 2 month, 3 year, 4 hour, 5 minute,
 # 6 second.
 RFC2822_DATE = (
-    r"^(?:(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun)\s*,\s*)?(\d{1,2})\s+"
+    r"(?i)^(?:(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun)\s*,\s*)?(\d{1,2})\s+"
     r"(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)\s+(\d{4})\s+"
     r"(\d{2}):(\d{2})(?::(\d{2}))?\s+"
     r"(?:[+-]\d{4}|UT|GMT|EST|EDT|CST|CDT|MST|MDT|PST|PDT|[A-IK-Za-ik-z])"
@@ -40,7 +39,7 @@ REASONS = ["no_to", "no_from", "no_date", "bad_date", "multipart"]
 def header_value(header: Column, name: str) -> Column:
     """Value of the first header ``name`` (case-insensitive) with its continuation lines;
     null when the header is absent."""
-    pattern = rf"(?im)^{name}:([^\n]*(?:\n[ \t][^\n]*)*)"
+    pattern = rf"(?im)^{name}:([^\n]*+(?:\n[ \t][^\n]*+)*+)"
     return F.when(header.rlike(rf"(?im)^{name}:"), F.regexp_extract(header, pattern, 1))
 
 
@@ -49,6 +48,9 @@ def parse_messages(files: DataFrame) -> DataFrame:
     (null when the message is accepted, else the first failing check)."""
     text = F.regexp_replace("content", "\r\n", "\n")
     staged = files.select(F.col("path").alias("row_key"), "modified", text.alias("_text"))
+    # A message that starts with a blank line has no headers.
+    staged = staged.withColumn("_text", F.when(F.col("_text").startswith("\n"), F.concat(F.lit("\n"), "_text"))
+                               .otherwise(F.col("_text")))
     staged = staged.withColumn("_cut", F.locate("\n\n", F.col("_text")))
     staged = staged.select(
         "row_key", "modified",
@@ -75,7 +77,7 @@ def parse_messages(files: DataFrame) -> DataFrame:
     minute = F.regexp_extract(d, RFC2822_DATE, 5).try_cast("int")
     second = F.coalesce(F.regexp_extract(d, RFC2822_DATE, 6).try_cast("int"), F.lit(0))
     month_map = F.create_map(*[x for k, v in MONTHS.items() for x in (F.lit(k), F.lit(v))])
-    mon = month_map[mon_name]
+    mon = month_map[F.initcap(mon_name)]
     real_day = F.try_make_timestamp_ntz(years=year, months=mon, days=day, hours=F.lit(0),
                                         mins=F.lit(0), secs=F.lit(0)).isNotNull()
     valid = (d.rlike(RFC2822_DATE) & real_day & (hour <= 23) & (minute <= 59) & (second <= 60))
@@ -166,11 +168,11 @@ def monthly_volume_by_sender(messages: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("messages"), F.sum(F.length("body")).cast("long").alias("body_chars"))
 
 
-def top_body_words(messages: DataFrame, n: int = 100, tracked: int = 1 << 16) -> DataFrame:
-    """Approximate ``n`` most frequent body tokens, each count within 3.5 / tracked of the total."""
+def top_body_words(messages: DataFrame, n: int = 100) -> DataFrame:
+    """The ``n`` most frequent body tokens with their counts, ties by word."""
     tokens = messages.select(F.explode(whitespace_tokens("body")).alias("word"))
-    est = frequent_items(tokens, "word", n, tracked)
-    return est.select(F.col("item").alias("word"), F.col("estimate").cast("long").alias("count"))
+    counts = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    return counts.orderBy(F.desc("count"), "word").limit(n)
 
 
 def word_count(files: DataFrame) -> DataFrame:

@@ -9,13 +9,14 @@ from quarry.operators.ranking import rank_global
 from quarry.sources.tables import read_table
 
 # One CSV field: a double-quoted run (quotes inside doubled) or a run of non-commas.
-CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# It follows a comma, so a line is matched with one put before it.
+CSV_FIELD = r',("(?:[^"]++|"")*+"|[^,]*)'
 DECIMAL = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?$"
 
 
 def unquote(field):
-    inner = F.regexp_extract(field, r'^"((?:[^"]|"")*)"$', 1)
-    return F.when(field.startswith('"') & field.rlike(r'^"(?:[^"]|"")*"$'),
+    inner = F.regexp_extract(field, r'^"((?:[^"]++|"")*+)"$', 1)
+    return F.when(field.startswith('"') & field.rlike(r'^"(?:[^"]++|"")*+"$'),
                   F.regexp_replace(inner, '""', '"')).otherwise(field)
 
 
@@ -24,7 +25,7 @@ def parse_songs(lines: DataFrame, artist_pos: int = 2, duration_pos: int = 3) ->
 
     Lines with fewer than four fields are skipped.
     """
-    fields = F.regexp_extract_all("line", F.lit(CSV_FIELD), 1)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(CSV_FIELD), 1)
     staged = lines.select("line_id", fields.alias("_f")).where(F.size("_f") > duration_pos)
     raw_duration = unquote(F.col("_f")[duration_pos])
     duration = F.when(raw_duration.rlike(DECIMAL), raw_duration.try_cast("double"))

@@ -10,19 +10,23 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from quarry.session import scratch_path
+from quarry.sources.tables import table_path
 
 BATCH = "_batch"
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files of table ``name`` in ``data_dir`` (``<name>.parquet`` or a folder of
-    part files named ``<name>*.parquet``)."""
-    schema = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}*.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    """Stream table ``name`` in ``data_dir``: the part files of the folder ``<name>.parquet``, or
+    the single file of that name."""
+    path = table_path(data_dir, name)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if located.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(located).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
 def write_batch(df: DataFrame, log_path: str, batch_id: int) -> None:
@@ -33,7 +37,9 @@ def write_batch(df: DataFrame, log_path: str, batch_id: int) -> None:
 def read_log(spark: SparkSession, log_path: str, schema: str) -> DataFrame:
     try:
         return spark.read.parquet(log_path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], f"{schema}, {BATCH} int")
 
 

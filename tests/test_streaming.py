@@ -28,19 +28,20 @@ def run_in_two_sittings(spark, data_dir, name, scratch, starter, parts=6):
     src = f"{scratch}/src"
     os.makedirs(src)
     split_table(data_dir, name, src, parts)
-    staged = f"{scratch}/landing"
+    landing = f"{scratch}/landing"
+    staged = f"{landing}/{name}.parquet"
     os.makedirs(staged)
     files = sorted(f for f in os.listdir(src) if f.startswith(name))
     folder = f"{scratch}/stream"
     # First sitting: half of the files have landed.
     for f in files[: len(files) // 2]:
         os.link(f"{src}/{f}", f"{staged}/{f}")
-    for q in _as_list(starter(spark, common.table_stream(spark, staged, name, 1), folder)):
+    for q in _as_list(starter(spark, common.table_stream(spark, landing, name, 1), folder)):
         common.run_until_caught_up(q)
     # Second sitting: the rest land; the stream resumes from its checkpoint.
     for f in files[len(files) // 2:]:
         os.link(f"{src}/{f}", f"{staged}/{f}")
-    for q in _as_list(starter(spark, common.table_stream(spark, staged, name, 1), folder)):
+    for q in _as_list(starter(spark, common.table_stream(spark, landing, name, 1), folder)):
         common.run_until_caught_up(q)
     return folder
 
