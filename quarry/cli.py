@@ -1,10 +1,12 @@
 """Command line: run a job over a data folder and write its output.
 
     python -m quarry.cli <job> <data_dir> <out_path>
+    python -m quarry.cli stored_mail <messages> <out_path> [--sender ADDRESS] [--month YYYY-MM]
 
 Jobs with a file format of their own (reports, delimited text) use it; every other job is
 written as Parquet. Ingest jobs (``incident_intake``, ``ratings_load``, ``mail_ingest``)
-write their table and their rejects under ``out_path``.
+write their table and their rejects under ``out_path``. ``stored_mail`` looks messages up in the
+table that ``mail_ingest`` wrote.
 """
 
 from __future__ import annotations
@@ -41,9 +43,13 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job")
     parser.add_argument("data_dir")
     parser.add_argument("out_path")
+    parser.add_argument("--sender", help="stored_mail: only messages from this address")
+    parser.add_argument("--month", help="stored_mail: only messages of this month")
     args = parser.parse_args(argv)
     spark = build_session()
-    if args.job in INGESTS:
+    if args.job == "stored_mail":
+        write_table(mail.stored_messages(spark, args.data_dir, args.sender, args.month), args.out_path)
+    elif args.job in INGESTS:
         INGESTS[args.job](spark, args.data_dir, args.out_path)
     elif args.job in outputs.WRITERS:
         outputs.WRITERS[args.job](spark, args.data_dir, args.out_path)

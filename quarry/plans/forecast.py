@@ -123,18 +123,18 @@ def error_by_group(scored: DataFrame, label: str, prediction: str,
 # Building blocks over a data folder
 
 
-def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def _counts(spark: SparkSession, data_dir: str, codes: tuple[str, ...] = VIOLENT_CODES) -> DataFrame:
     # Small aggregate (areas x weeks); persisted because panel bounds, areas, counts and
     # the area index are all read from it.
-    return area_week_counts(load_current(spark, data_dir)).persist()
+    return area_week_counts(load_current(spark, data_dir), codes).persist()
 
 
 def lagged_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return lag_features(weekly_panel(_counts(spark, data_dir)))
 
 
-def model_input(spark: SparkSession, data_dir: str) -> DataFrame:
-    counts = _counts(spark, data_dir)
+def model_input(spark: SparkSession, data_dir: str, codes: tuple[str, ...] = VIOLENT_CODES) -> DataFrame:
+    counts = _counts(spark, data_dir, codes)
     index = index_areas_by_frequency(area_frequency(counts)).select("area", "area_index")
     lags = lag_features(weekly_panel(counts))
     return lags.join(F.broadcast(index), "area")
@@ -165,15 +165,18 @@ def incident_panel_split(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("area", "week_start", "side")
 
 
-def forecast_predictions(data: DataFrame, trees: int = 20) -> DataFrame:
+def forecast_predictions(data: DataFrame, trees: int = 20,
+                         features: list[str] = FORECAST_FEATURES) -> DataFrame:
     split = hash_split(data, ["area", "week_start"], 0.3, 42).persist()
-    model = forest(FORECAST_FEATURES, "violent", trees).fit(split.where(F.col("side") == "train"))
+    model = forest(features, "violent", trees).fit(split.where(F.col("side") == "train"))
     return model.transform(split.where(F.col("side") == "test")) \
         .select("area", "week_start", "violent", "prediction")
 
 
-def weekly_violent_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecast_predictions(model_input(spark, data_dir))
+def weekly_violent_forecast(spark: SparkSession, data_dir: str, codes: tuple[str, ...] = VIOLENT_CODES,
+                            features: list[str] = FORECAST_FEATURES) -> DataFrame:
+    """Forecasts of the weekly incidents with one of ``codes``, from ``features`` of the lagged panel."""
+    return forecast_predictions(model_input(spark, data_dir, codes), features=features)
 
 
 def weekly_violent_forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

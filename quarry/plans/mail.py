@@ -94,25 +94,24 @@ def parse_messages(files: DataFrame) -> DataFrame:
                             reason.alias("reason"))
 
 
-def latest_files(files: DataFrame) -> DataFrame:
-    """Per path, the write with the greatest ``modified``."""
-    return latest_per_key(files, ["path"], [F.col("modified").desc()])
-
-
-def judged_latest(files: DataFrame) -> DataFrame:
+def judged_latest(files: DataFrame, wanted: Column | None = None) -> DataFrame:
     """The parsed latest write of every path.
 
     Parsing happens before the per-path window so that the checks are evaluated once per
     file: a filter on ``reason`` above the window cannot be pushed into the parsing
-    expressions, which would re-run them for every reference.
+    expressions, which would re-run them for every reference. Bodies of messages that are not
+    ``wanted`` are left out before the window, so they are never shuffled.
     """
     parsed = parse_messages(files)
+    if wanted is not None:
+        parsed = parsed.withColumn("body", F.when(wanted, F.col("body")))
     return latest_per_key(parsed, ["row_key"], [F.col("modified").desc()])
 
 
-def message_table(files: DataFrame) -> DataFrame:
-    """Accepted messages of the latest write of each path."""
-    return (judged_latest(files).where(F.col("reason").isNull())
+def message_table(files: DataFrame, wanted: Column | None = None) -> DataFrame:
+    """Accepted messages of the latest write of each path, or only the ``wanted`` ones."""
+    accepted = F.col("reason").isNull()
+    return (judged_latest(files, wanted).where(accepted if wanted is None else accepted & wanted)
             .select("row_key", "recipients", "sender", "month", "body"))
 
 
@@ -130,8 +129,8 @@ def run_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     judged = judged_latest(read_table(spark, data_dir, "mail_files")).persist()
     accepted = (judged.where(F.col("reason").isNull())
                 .select("row_key", "recipients", "sender", "month", "body"))
-    # One file per month folder rather than one per task and month.
-    write_table(accepted.repartition("month"), f"{out_dir}/messages", partition_by=["month"])
+    # Few files per month folder, and several tasks for a month with much mail.
+    write_table(accepted.hint("rebalance", "month"), f"{out_dir}/messages", partition_by=["month"])
     write_table(judged.where(F.col("reason").isNotNull()).select("row_key", "modified", "reason"),
                 f"{out_dir}/rejects")
     judged.unpersist()
@@ -150,17 +149,40 @@ def by_sender_month(messages: DataFrame, sender: str, month: str) -> DataFrame:
             .select("row_key", "sender", "month", "body"))
 
 
+def stored_messages(spark: SparkSession, table_path: str, sender: str | None = None,
+                    month: str | None = None) -> DataFrame:
+    """Messages of a table that ``run_ingest`` wrote, of one sender, one month or both.
+
+    A month reads its own folder only.
+    """
+    found = spark.read.schema("row_key string, recipients string, sender string, body string, month string") \
+        .parquet(table_path)
+    if sender is not None:
+        found = found.where(F.col("sender") == sender)
+    if month is not None:
+        found = found.where(F.col("month") == month)
+    return found
+
+
+# Cell names in byte order, and the message fields they hold.
+CELLS = {"body": "body", "date": "month", "from": "sender", "to": "recipients"}
+
+
 def export_cells(messages: DataFrame) -> DataFrame:
-    """One (row_key, column, value) cell per non-null field, ranked in byte order."""
-    cells = messages.select(
-        "row_key",
-        F.explode(F.array(
-            F.struct(F.lit("to").alias("column"), F.col("recipients").alias("value")),
-            F.struct(F.lit("from").alias("column"), F.col("sender").alias("value")),
-            F.struct(F.lit("date").alias("column"), F.col("month").alias("value")),
-            F.struct(F.lit("body").alias("column"), F.col("body").alias("value")))).alias("c"))
-    cells = cells.select("row_key", "c.column", "c.value").where(F.col("value").isNotNull())
-    return rank_global(cells, [F.col("row_key"), F.col("column")])
+    """One (row_key, column, value) cell per non-null field, ranked in byte order.
+
+    ``row_key`` must be unique. Ranks are found from the keys alone, so no body is sorted or
+    kept for them.
+    """
+    fields = F.array(*[F.struct(F.lit(name).alias("column"), F.col(field).alias("value"))
+                       for name, field in CELLS.items()])
+    cells = F.filter(fields, lambda cell: cell["value"].isNotNull())
+    keys = messages.select(F.col("row_key").alias("_key"), F.explode(cells["column"]).alias("column"))
+    first = (rank_global(keys, [F.col("_key"), F.col("column")])
+             .groupBy("_key").agg(F.min("rank").alias("_first")))
+    return (messages.join(first, F.col("row_key").eqNullSafe(F.col("_key")))
+            .select("row_key", "_first", F.posexplode(cells).alias("_pos", "_cell"))
+            .select("row_key", "_cell.column", "_cell.value", (F.col("_first") + F.col("_pos")).alias("rank")))
 
 
 def monthly_volume_by_sender(messages: DataFrame) -> DataFrame:
@@ -201,16 +223,17 @@ def mail_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mail_by_sender(spark: SparkSession, data_dir: str, sender: str = DEFAULT_SENDER) -> DataFrame:
-    return by_sender(message_table(_files(spark, data_dir)), sender)
+    return by_sender(message_table(_files(spark, data_dir), F.col("sender") == sender), sender)
 
 
 def mail_by_month(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
-    return by_month(message_table(_files(spark, data_dir)), month)
+    return by_month(message_table(_files(spark, data_dir), F.col("month") == month), month)
 
 
 def mail_by_sender_month(spark: SparkSession, data_dir: str, sender: str = DEFAULT_SENDER,
                          month: str = DEFAULT_MONTH) -> DataFrame:
-    return by_sender_month(message_table(_files(spark, data_dir)), sender, month)
+    wanted = (F.col("sender") == sender) & (F.col("month") == month)
+    return by_sender_month(message_table(_files(spark, data_dir), wanted), sender, month)
 
 
 def mail_cell_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,7 @@
 Each ``write_*`` function runs a job over ``data_dir`` and writes its result under
 ``out_path``, replacing what was there. Results of any size are written in parallel;
 reports that must be one ordered file come from results bounded by their domain (top-k
-lists, per-fold or per-cluster summaries), except the cell export, whose single ordered
-file is the requested format.
+lists, per-fold or per-cluster summaries).
 """
 
 from __future__ import annotations
@@ -62,10 +61,9 @@ def write_backtest_report(spark: SparkSession, data_dir: str, out_path: str) ->
 
 
 def write_cell_export(spark: SparkSession, data_dir: str, out_path: str) -> None:
-    """The mail cells as one tab-separated text file in byte order of key and column."""
+    """The mail cells as tab-separated part files, in byte order of key and column."""
     cells = mail.mail_cell_export(spark, data_dir)
-    write_ordered_report(cells.select("row_key", "column", "value", "rank"), out_path, ["rank"],
-                         sep="\t")
+    write_delimited(cells.repartitionByRange("rank").sortWithinPartitions("rank"), out_path, "\t")
 
 
 def write_word_count(spark: SparkSession, data_dir: str, out_path: str) -> None:

@@ -1,9 +1,7 @@
 """Movie ratings: typed load, similar users and item recommendations for a user.
 
-A *like* is a rating above 3. The target user's liked movies are a subset of one
-catalogue (tens of thousands of titles), so that list is broadcast; the similar-user set
-can grow with the data and is joined by shuffle, with adaptive execution free to
-broadcast it when it turns out small.
+A *like* is a rating above a threshold, 3 by default. Adaptive execution broadcasts a user's
+liked movies and the similar users where their measured sizes are small.
 """
 
 from __future__ import annotations
@@ -43,27 +41,29 @@ def run_ratings_load(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     write_table(rejected_ratings(raw), f"{out_dir}/ratings_rejected")
 
 
-def likes(ratings: DataFrame) -> DataFrame:
-    return ratings.where(F.col("rating") > LIKE_THRESHOLD).select("user_id", "movie_id")
+def likes(ratings: DataFrame, threshold: int = LIKE_THRESHOLD) -> DataFrame:
+    """Ratings above ``threshold``."""
+    return ratings.where(F.col("rating") > threshold).select("user_id", "movie_id")
 
 
-def similar_users(ratings: DataFrame, user: int) -> DataFrame:
+def similar_users(ratings: DataFrame, user: int, threshold: int = LIKE_THRESHOLD) -> DataFrame:
     """Other users with a like on a movie the target likes, and how many such movies."""
-    liked = likes(ratings)
+    liked = likes(ratings, threshold)
     target = liked.where(F.col("user_id") == user).select("movie_id").distinct()
-    shared = liked.where(F.col("user_id") != user).join(F.broadcast(target), "movie_id")
+    shared = liked.where(F.col("user_id") != user).join(target, "movie_id")
     return shared.groupBy("user_id").agg(F.count_distinct("movie_id").alias("shared"))
 
 
-def recommend_for_user(ratings: DataFrame, user: int, k: int = 10) -> DataFrame:
+def recommend_for_user(ratings: DataFrame, user: int, k: int = 10,
+                       threshold: int = LIKE_THRESHOLD) -> DataFrame:
     """Movies most liked (in like rows) by similar users, minus the target's liked movies."""
-    liked = likes(ratings)
+    liked = likes(ratings, threshold)
     target = liked.where(F.col("user_id") == user).select("movie_id").distinct()
-    peers = (liked.where(F.col("user_id") != user).join(F.broadcast(target), "movie_id", "left_semi")
+    peers = (liked.where(F.col("user_id") != user).join(target, "movie_id", "left_semi")
              .select("user_id").distinct())
     counts = (liked.join(peers, "user_id", "left_semi")
               .groupBy("movie_id").agg(F.count(F.lit(1)).alias("frequency"))
-              .join(F.broadcast(target), "movie_id", "left_anti"))
+              .join(target, "movie_id", "left_anti"))
     ranked = top_k(counts, [F.col("frequency").desc(), F.col("movie_id").asc()], k)
     return ranked.select("rank", "movie_id", "frequency")
 
@@ -83,13 +83,14 @@ def ratings_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_ratings(read_table(spark, data_dir, "ratings"))
 
 
-def similar_users_job(spark: SparkSession, data_dir: str, user: int = DEFAULT_USER) -> DataFrame:
-    return similar_users(read_table(spark, data_dir, "ratings"), user)
+def similar_users_job(spark: SparkSession, data_dir: str, user: int = DEFAULT_USER,
+                      threshold: int = LIKE_THRESHOLD) -> DataFrame:
+    return similar_users(read_table(spark, data_dir, "ratings"), user, threshold)
 
 
 def recommend_items_for_user(spark: SparkSession, data_dir: str, user: int = DEFAULT_USER,
-                             k: int = 10) -> DataFrame:
-    return recommend_for_user(read_table(spark, data_dir, "ratings"), user, k)
+                             k: int = 10, threshold: int = LIKE_THRESHOLD) -> DataFrame:
+    return recommend_for_user(read_table(spark, data_dir, "ratings"), user, k, threshold)
 
 
 def approx_distinct_raters_by_movie(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -330,23 +330,29 @@ def trade_prior_running_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("trade_id", "bar_num", "bucket", "profit", "profit_lag")
 
 
-def walk_forward_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+def _moment(cutoff: str | None) -> Column | None:
+    return None if cutoff is None else F.lit(cutoff).cast("timestamp_ntz")
+
+
+def walk_forward_folds(spark: SparkSession, data_dir: str, cutoff: str | None = None) -> DataFrame:
+    """Folds whose training ends by ``cutoff`` (such as ``2014-12-31 00:00:00``), or all."""
     bars = read_bars(spark, data_dir)
-    return assign_folds(unique_bars(bars), raw=bars)
+    return assign_folds(unique_bars(bars), _moment(cutoff), raw=bars)
 
 
 def backtest_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_table(read_bars(spark, data_dir))
 
 
-def backtest_input(bars: DataFrame) -> DataFrame:
+def backtest_input(bars: DataFrame, cutoff: Column | None = None) -> DataFrame:
     """The feature table with each bar's walk-forward fold and side."""
-    return with_folds(feature_table(bars), bars.select("time_stamp"))
+    return with_folds(feature_table(bars), bars.select("time_stamp"), cutoff)
 
 
-def walk_forward_mape(spark: SparkSession, data_dir: str) -> DataFrame:
+def walk_forward_mape(spark: SparkSession, data_dir: str, cutoff: str | None = None) -> DataFrame:
+    """Test error per fold, over the folds whose training ends by ``cutoff``, or all."""
     bars = read_bars(spark, data_dir)
-    return backtest_mape(backtest_input(bars))
+    return backtest_mape(backtest_input(bars, _moment(cutoff)))
 
 
 def prior_profit_mape_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,8 +43,8 @@ def write_text_lines(lines: DataFrame, path: str, order: list[str] | None = None
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write a Parquet table, replacing it; with partitions, only the partitions present are replaced."""
-    writer = df.write.mode("overwrite")
+    """Write a Parquet table, replacing the whole of it, whatever partitions it had."""
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -27,8 +27,10 @@ def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     ``wholetext`` must be passed to ``text()`` itself; set as an option it is ignored.
     Files whose names start with ``_`` or ``.`` are skipped by Spark's file listing.
     """
+    # File paths are URL-encoded, except for plus signs.
+    key = F.replace(F.substring_index(F.col("_metadata.file_path"), "/", -2), F.lit("+"), F.lit("%2B"))
     return spark.read.text(path, wholetext=True).select(
-        F.substring_index(F.col("_metadata.file_path"), "/", -2).alias("path"),
+        F.url_decode(key).alias("path"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified"),
         F.col("value").alias("content"),
     )

@@ -54,15 +54,22 @@ def test_longest_song_ordered_file(spark, sf001, scratch):
     assert len(artists) == songs.longest_song_by_artist(spark, sf001).count()
 
 
-def test_cell_export_single_ordered_file(spark, sf0001, scratch):
+def test_cell_export_in_order_across_files(spark, sf0001, scratch):
     outputs.write_cell_export(spark, sf0001, f"{scratch}/out")
-    parts = glob.glob(f"{scratch}/out/part-*")
-    assert len(parts) == 1
     ranks = [int(line.rsplit("\t", 1)[1]) for line in _lines(f"{scratch}/out") if "\t" in line
              and line.rsplit("\t", 1)[1].isdigit()]
     assert ranks == sorted(ranks) and ranks[0] == 1
 
 
+def test_stored_messages_by_sender_and_month(spark, sf0001, scratch):
+    mail.run_ingest(spark, sf0001, scratch)
+    sender, month = mail.DEFAULT_SENDER, "2001-05"
+    everything = mail.mail_ingest(spark, sf0001).collect()
+    for by in ({}, {"sender": sender}, {"month": month}, {"sender": sender, "month": month}):
+        got = {r.row_key for r in mail.stored_messages(spark, f"{scratch}/messages", **by).collect()}
+        assert got == {r.row_key for r in everything if all(r[k] == v for k, v in by.items())}
+
+
 def test_cell_order_is_byte_order(spark):
     msgs = spark.createDataFrame([("box/2.", "a", "s", "2002-01", "x"), ("box/10.", "a", "s", "2002-01", "y"),
                                   ("box/1.", None, "s", "2002-01", "z")],
