@@ -1,89 +1,64 @@
-"""A Parquet table upserted by key, partitioned by a hash bucket of the key.
+"""A Parquet table upserted by key: batches are appended, the newest row per key is found on reading.
 
-An upsert reads only the buckets its rows fall in, merges, and rewrites just those bucket
-folders (dynamic partition overwrite); the rest of the table is untouched, so the cost of
-a batch follows the batch, not the table. Merges must be idempotent (for example
-"greatest version wins"): a batch replayed after a failure, even one that stopped
-half-way through its buckets, then leaves the same table.
-
-Batches can be applied under an id; ids already committed are skipped, so a job that
-restarts can replay its batches from the first one it is unsure about.
+Each batch is written to a folder of its own, so its cost follows the batch and not the table.
+Writing a batch again under the same id replaces its folder, so a replay changes nothing.
+``compact`` stores the rows that count so far; later reads take them and the batches after them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-BUCKET = "_bucket"
-COMMITS = "_commits"
+from quarry.operators.dedup import latest_per_key
+
+BATCH = "_batch"
 
 
-def bucket_of(key: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Append ``rows`` under a batch id; ids must grow over time."""
+    rows.write.mode("overwrite").parquet(f"{path}/batches/{BATCH}={batch_id}")
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame | None:
+def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema(f"{schema}, {BATCH} long").parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
 
 
-def committed(spark: SparkSession, path: str) -> set[int]:
-    try:
-        return {int(r[0]) for r in spark.read.parquet(f"{path}/{COMMITS}").select("batch").collect()}
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return set()
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All rows that may still count, with their batch id; empty before the first batch."""
+    batches = _stored(spark, f"{path}/batches", schema)
+    if batches is None:
+        return spark.createDataFrame([], f"{schema}, {BATCH} long")
+    compacted = _stored(spark, f"{path}/compacted", schema)
+    if compacted is None:
+        return batches
+    last = compacted.agg(F.max(BATCH)).first()[0]
+    if last is None:
+        return batches
+    return compacted.where(F.col(BATCH) == last).unionByName(batches.where(F.col(BATCH) > last))
+
+
+def newest(rows: DataFrame, keys: list[str], order: list[Column] | None = None) -> DataFrame:
+    """Per key, the first row by ``order``, then by latest batch."""
+    return latest_per_key(rows, keys, [*(order or []), F.col(BATCH).desc()])
 
 
-def upsert(spark: SparkSession, updates: DataFrame, path: str, key: str,
-           merge: Callable[[DataFrame], DataFrame], buckets: int = 256,
-           batch_id: int | None = None) -> bool:
-    """Merge ``updates`` into the table at ``path``; returns False for an already committed batch.
+def compact(spark: SparkSession, path: str, schema: str, resolve: Callable[[DataFrame], DataFrame]) -> None:
+    """Store ``resolve`` of the rows up to the latest batch, for faster reads.
 
-    ``merge`` receives the union of stored and incoming rows (with the bucket column),
-    hash-partitioned by bucket, and returns one row per key, keeping the bucket column;
-    grouping by (key, bucket) reuses that partitioning. ``buckets`` is fixed for a table:
-    size it so that a bucket holds a few hundred megabytes.
+    ``resolve`` drops rows that no later read needs, such as ``newest``. Batches may be appended
+    meanwhile. Folders of older batches are no longer read; their owner may delete them.
     """
-    if batch_id is not None and batch_id in committed(spark, path):
-        return False
-    # Two actions read the updates (touched buckets, then the write); keep them once.
-    incoming = updates.withColumn(BUCKET, bucket_of(key, buckets)).persist()
-    # At most ``buckets`` small integers reach the driver.
-    touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-    current = read_table(spark, path)
-    rows = incoming
-    if current is not None and touched:
-        rows = current.where(F.col(BUCKET).isin(touched)).unionByName(incoming)
-    merged = merge(rows.repartition(buckets, BUCKET))
-    # Dynamic overwrite writes to a staging folder and swaps only the touched bucket
-    # folders at commit, so reading those buckets in the same job is safe.
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
-    incoming.unpersist()
-    if batch_id is not None:
-        mark_committed(spark, path, batch_id)
-    return True
-
-
-def mark_committed(spark: SparkSession, path: str, batch_id: int) -> None:
-    """Record ``batch_id`` as applied to the table at ``path``."""
-    spark.createDataFrame([(batch_id,)], "batch long").write.mode("overwrite") \
-        .parquet(f"{path}/{COMMITS}/batch={batch_id}")
-
-
-def read_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The table without its bucket column (empty with ``schema`` before the first upsert)."""
-    table = read_table(spark, path)
-    if table is None:
-        return spark.createDataFrame([], schema)
-    return table.drop(BUCKET)
+    rows = read_batches(spark, path, schema)
+    last = rows.agg(F.max(BATCH)).first()[0]
+    if last is not None:
+        (resolve(rows.where(F.col(BATCH) <= last)).drop(BATCH)
+         .write.mode("errorifexists").parquet(f"{path}/compacted/{BATCH}={last}"))

@@ -57,7 +57,7 @@ def typed_incidents(raw: DataFrame) -> DataFrame:
 def run_intake(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write the typed table (partitioned by year) and the quarantine under ``out_dir``."""
     raw = read_table(spark, data_dir, "incidents")
-    write_table(typed_incidents(raw), f"{out_dir}/incidents", partition_by=["year"])
+    write_table(typed_incidents(raw).hint("rebalance", "year"), f"{out_dir}/incidents", partition_by=["year"])
     write_table(quarantine(raw), f"{out_dir}/quarantine")
 
 
@@ -71,9 +71,7 @@ def _parsed_revisions(raw: DataFrame) -> DataFrame:
             .where(F.col("updated").isNotNull()))
 
 
-def latest_revisions(raw: DataFrame) -> DataFrame:
-    """id, latest update time, number of distinct revisions, and the latest arrest and type."""
-    parsed = _parsed_revisions(raw)
+def _resolved(parsed: DataFrame) -> DataFrame:
     w = Window.partitionBy("id").orderBy(F.col("updated").desc())
     whole = Window.partitionBy("id")
     ranked = (parsed.withColumn("_pick", F.row_number().over(w))
@@ -83,43 +81,27 @@ def latest_revisions(raw: DataFrame) -> DataFrame:
             .select("id", "updated", "revisions", "arrest", "primary_type"))
 
 
-# The stored form is two tables keyed by id hash buckets: the latest revision of each id,
-# and its distinct revision times (one row per time, so no id's history is ever gathered
-# into one value). A batch rewrites only the buckets it touches in both.
-REVISION_BUCKETS = 64
-LATEST_SCHEMA = "id long, updated timestamp_ntz, arrest boolean, primary_type string"
-TIMES_SCHEMA = "id long, updated timestamp_ntz"
+def latest_revisions(raw: DataFrame) -> DataFrame:
+    """id, latest update time, number of distinct revisions, and the latest arrest and type."""
+    return _resolved(_parsed_revisions(raw))
 
 
-def _keep_latest(rows: DataFrame) -> DataFrame:
-    return latest_per_key(rows, ["id", keyed_table.BUCKET], [F.col("updated").desc()])
+REVISION_SCHEMA = "id long, updated timestamp_ntz, arrest boolean, primary_type string"
 
 
-def _keep_distinct(rows: DataFrame) -> DataFrame:
-    return rows.dropDuplicates(["id", "updated", keyed_table.BUCKET])
+def distinct_revisions(rows: DataFrame) -> DataFrame:
+    """One row per incident and update time: all that later reads need."""
+    return rows.dropDuplicates(["id", "updated"])
 
 
-def apply_revision_batch(spark: SparkSession, batch: DataFrame, table_path: str,
-                         batch_id: int | None = None) -> bool:
-    """Upsert one batch of raw rows into the stored revision tables, touching only the id
-    buckets the batch falls in. Both merges are idempotent, so a replay changes nothing; a
-    batch id already committed is skipped."""
-    if batch_id is not None and batch_id in keyed_table.committed(spark, f"{table_path}/latest"):
-        return False
-    parsed = _parsed_revisions(batch).persist()
-    keyed_table.upsert(spark, parsed.select("id", "updated"), f"{table_path}/times", "id",
-                       _keep_distinct, REVISION_BUCKETS)
-    keyed_table.upsert(spark, parsed, f"{table_path}/latest", "id", _keep_latest,
-                       REVISION_BUCKETS, batch_id)
-    parsed.unpersist()
-    return True
+def apply_revision_batch(batch: DataFrame, table_path: str, batch_id: int) -> None:
+    """Append one batch of raw rows to the stored revisions; a replay changes nothing."""
+    keyed_table.write_batch(distinct_revisions(_parsed_revisions(batch)), table_path, batch_id)
 
 
 def read_revision_table(spark: SparkSession, table_path: str) -> DataFrame:
-    latest = keyed_table.read_rows(spark, f"{table_path}/latest", LATEST_SCHEMA)
-    times = keyed_table.read_rows(spark, f"{table_path}/times", TIMES_SCHEMA)
-    counts = times.groupBy("id").agg(F.count(F.lit(1)).alias("revisions"))
-    return latest.join(counts, "id").select("id", "updated", "revisions", "arrest", "primary_type")
+    """The stored revisions, resolved as by ``latest_revisions``."""
+    return _resolved(keyed_table.read_batches(spark, table_path, REVISION_SCHEMA))
 
 
 # --------------------------------------------------------------------------------------

@@ -1,18 +1,17 @@
-"""Stream sources, sink logs and run helpers."""
+"""Stream sources and run helpers."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from quarry.session import scratch_path
 from quarry.sources.tables import table_path
 
-BATCH = "_batch"
+# Keeps the state of streaming aggregations on disk rather than in the executors' heap.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str,
@@ -29,32 +28,6 @@ def table_stream(spark: SparkSession, data_dir: str, name: str,
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
-def write_batch(df: DataFrame, log_path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to the log; a replay of the same batch id replaces them."""
-    df.write.mode("overwrite").parquet(f"{log_path.rstrip('/')}/{BATCH}={batch_id}")
-
-
-def read_log(spark: SparkSession, log_path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(log_path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], f"{schema}, {BATCH} int")
-
-
-def latest_in_log(log: DataFrame, keys: list[str], order: list[Column] | None = None) -> DataFrame:
-    """Per key, the row of the latest batch (or first by ``order``, then latest batch)."""
-    w = Window.partitionBy(*keys).orderBy(*(order or []), F.col(BATCH).desc())
-    return log.withColumn("_pick", F.row_number().over(w)).where("_pick = 1").drop("_pick", BATCH)
-
-
-def sum_deltas(log: DataFrame, keys: list[str], delta: str = "delta", out: str = "n") -> DataFrame:
-    """Resolve a log of signed count changes: the running total per key, zero totals dropped."""
-    return (log.groupBy(*keys).agg(F.sum(delta).cast("long").alias(out))
-            .where(F.col(out) != 0))
-
-
 def stream_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one stream's sink and checkpoint, under the shared checkpoint folder."""
     return scratch_path(spark, name)
@@ -70,6 +43,7 @@ def run_until_caught_up(query: StreamingQuery) -> None:
 def start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
           output_mode: str = "update", available_now: bool = True,
           processing_time: str | None = None) -> StreamingQuery:
+    stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     writer = (stream.writeStream.outputMode(output_mode).foreachBatch(handler)
               .option("checkpointLocation", checkpoint))
     if available_now:

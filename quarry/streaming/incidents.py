@@ -1,169 +1,71 @@
-"""Incident streams: latest revision table, monthly counts and weekly area counts.
+"""Incident streams: latest revisions, monthly counts and weekly area counts.
 
-Rows arrive by update time, some occurrences years late; every revision is applied by its
-update time, not its arrival, so the final tables equal the batch jobs over the whole
-table.
+Rows arrive by update time, some occurrences years late; every revision counts by its update
+time, not its arrival, so the final tables equal the batch jobs over the whole table. Each
+micro-batch is appended to a keyed table, and reading resolves the latest row per incident, so
+the streams keep no state.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.datetime import iso_week, iso_year, parse_us_timestamp, week_start
-from quarry.plans.incidents import CURRENT_INCIDENTS_SQL, area_of
+from quarry.functions.datetime import parse_us_timestamp
 from quarry.operators import keyed_table
-from quarry.streaming import common
 from quarry.operators.dedup import latest_per_key
-
-EPOCH = dt.datetime(1970, 1, 1)
-EPOCH_DAY = dt.date(1970, 1, 1)
-
-
-def _parsed(stream: DataFrame) -> DataFrame:
-    updated = parse_us_timestamp("updated_on")
-    return stream.withColumns({"updated": updated, "occurred": parse_us_timestamp("date")}) \
-        .where(F.col("updated").isNotNull())
-
-
-def _version(col: str = "updated"):
-    return F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), F.col(col))
-
+from quarry.plans.incident_intake import apply_revision_batch, read_revision_table
+from quarry.plans.incidents import CURRENT_INCIDENTS_SQL, area_of, weekly_counts
+from quarry.streaming import common
 
 # ----- latest revision ------------------------------------------------------------------
 
-REVISION_SCHEMA = "id long, updated timestamp_ntz, revisions long, arrest boolean, primary_type string"
-REVISION_BUCKETS = 64
-
-
-def _newest(rows: DataFrame) -> DataFrame:
-    return latest_per_key(rows, ["id", keyed_table.BUCKET], [F.col("updated").desc()])
-
-
-def _most(rows: DataFrame) -> DataFrame:
-    # Revision counts only grow, so the largest seen for an id is its current count.
-    return rows.groupBy("id", keyed_table.BUCKET).agg(F.max("revisions").alias("revisions"))
-
 
 def start_latest_revision(spark: SparkSession, source: DataFrame, folder: str, **trigger):
-    """Two bounded stateful streams: the latest revision per id, and the number of distinct
-    update times per id (deduplicated (id, time) pairs counted). Each upserts a table keyed
-    by id buckets per micro-batch."""
-    parsed = _parsed(source)
-    latest = parsed.groupBy("id").agg(
-        F.max_by(F.struct("updated", "arrest", "primary_type"), "updated").alias("s")) \
-        .select("id", "s.*")
-    counts = (parsed.select("id", "updated").dropDuplicates(["id", "updated"])
-              .groupBy("id").agg(F.count(F.lit(1)).alias("revisions")))
-    q1 = common.start(latest, lambda b, i: keyed_table.upsert(
-        spark, b, f"{folder}/latest", "id", _newest, REVISION_BUCKETS), f"{folder}/checkpoint-latest", **trigger)
-    q2 = common.start(counts, lambda b, i: keyed_table.upsert(
-        spark, b, f"{folder}/revisions", "id", _most, REVISION_BUCKETS), f"{folder}/checkpoint-revisions", **trigger)
-    return q1, q2
+    """Append every micro-batch to the stored revisions."""
+    return common.start(source, lambda batch, i: apply_revision_batch(batch, f"{folder}/revisions", i),
+                        f"{folder}/checkpoint", output_mode="append", **trigger)
 
 
 def read_latest_revision(spark: SparkSession, folder: str) -> DataFrame:
-    latest = keyed_table.read_rows(spark, f"{folder}/latest",
-                                   "id long, updated timestamp_ntz, arrest boolean, primary_type string")
-    counts = keyed_table.read_rows(spark, f"{folder}/revisions", "id long, revisions long")
-    return latest.join(counts, "id").select("id", "updated", "revisions", "arrest", "primary_type")
-
-
-# ----- counts keyed by the latest revision ------------------------------------------------
-
-COUNT_BUCKETS = 64
-
+    return read_revision_table(spark, f"{folder}/revisions")
 
-def _start_latest_counts(spark: SparkSession, rows: DataFrame, values: list[str], folder: str,
-                         **trigger):
-    """Counts of ids by the ``values`` of their latest version, kept up to date by deltas.
 
-    State per id is only its latest (version, values). For the ids a micro-batch touched,
-    the sink reads their previous latest values from a table keyed by id buckets (only the
-    touched buckets), writes -1/+1 deltas under the batch id, then upserts the new latest
-    values. A replayed batch whose deltas were already written skips straight to the
-    (idempotent) upsert.
-    """
-    state = rows.groupBy("id").agg(F.max_by(F.struct("version", *values), "version").alias("s")) \
-        .select("id", "s.*")
-    return common.start(state, latest_counts_sink(spark, values, folder), f"{folder}/checkpoint",
-                        **trigger)
+# ----- counts of current incidents ------------------------------------------------------
 
+CURRENT_SCHEMA = "id long, updated timestamp_ntz, occurred timestamp_ntz, area int"
 
-def latest_counts_sink(spark: SparkSession, values: list[str], folder: str):
-    """The micro-batch handler: deltas first (once per batch id), then the idempotent upsert."""
-    latest_path = f"{folder}/latest"
-    deltas_path = f"{folder}/table"
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id not in keyed_table.committed(spark, deltas_path):
-            common.write_batch(previous_value_deltas(spark, batch, latest_path, values),
-                               deltas_path, batch_id)
-            keyed_table.mark_committed(spark, deltas_path, batch_id)
-        keyed_table.upsert(spark, batch, latest_path, "id", _highest_version, COUNT_BUCKETS)
+def append_current(batch: DataFrame, path: str, batch_id: int) -> None:
+    """Append the latest update of each incident in the batch, with its occurrence and area."""
+    rows = batch.select("id", parse_us_timestamp("updated_on").alias("updated"),
+                        parse_us_timestamp("date").alias("occurred"), area_of("beat").alias("area"))
+    latest = latest_per_key(rows.where(F.col("updated").isNotNull()), ["id"], [F.col("updated").desc()])
+    keyed_table.write_batch(latest, path, batch_id)
 
-    return handle
 
+def newest_update(rows: DataFrame) -> DataFrame:
+    return keyed_table.newest(rows, ["id"], [F.col("updated").desc()])
 
-def _highest_version(rows: DataFrame) -> DataFrame:
-    return latest_per_key(rows, ["id", keyed_table.BUCKET], [F.col("version").desc()])
 
+def start_current_incidents(spark: SparkSession, source: DataFrame, folder: str, **trigger):
+    """Keep the table of current incidents that the monthly and weekly counts are read from."""
+    return common.start(source, lambda batch, i: append_current(batch, f"{folder}/incidents", i),
+                        f"{folder}/checkpoint", output_mode="append", **trigger)
 
-def previous_value_deltas(spark: SparkSession, batch: DataFrame, latest_path: str,
-                          values: list[str]) -> DataFrame:
-    """Signed count changes of one batch of new latest values against the stored ones."""
-    touched = [r[0] for r in batch.select(keyed_table.bucket_of("id", COUNT_BUCKETS)).distinct().collect()]
-    stored = keyed_table.read_table(spark, latest_path)
-    if stored is None or not touched:
-        old = spark.createDataFrame([], "id long").select("id", *[F.lit(None).cast("int").alias(v) for v in values])
-    else:
-        old = stored.where(F.col(keyed_table.BUCKET).isin(touched)).select("id", *values)
-    old = old.select("id", *[F.col(v).alias(f"_old_{v}") for v in values])
-    joined = batch.join(old, "id", "left")
-    new_vals = F.struct(*[F.col(v) for v in values])
-    old_vals = F.struct(*[F.col(f"_old_{v}").alias(v) for v in values])
-    moved = joined.where(~new_vals.eqNullSafe(old_vals))
 
-    def complete(cols: list[str]):
-        cond = F.lit(True)
-        for c in cols:
-            cond = cond & F.col(c).isNotNull()
-        return cond
-
-    minus = moved.where(complete([f"_old_{v}" for v in values])).select(
-        *[F.col(f"_old_{v}").alias(v) for v in values], F.lit(-1).alias("delta"))
-    plus = moved.where(complete(values)).select(*values, F.lit(1).alias("delta"))
-    return (minus.unionByName(plus).groupBy(*values)
-            .agg(F.sum("delta").cast("long").alias("delta")))
-
-
-def start_monthly_counts(spark: SparkSession, source: DataFrame, folder: str, **trigger):
-    rows = _parsed(source).select(
-        "id", _version().alias("version"),
-        F.year("occurred").cast("int").alias("year"), F.month("occurred").cast("int").alias("month"))
-    return _start_latest_counts(spark, rows, ["year", "month"], folder, **trigger)
+def _current(spark: SparkSession, folder: str) -> DataFrame:
+    return newest_update(keyed_table.read_batches(spark, f"{folder}/incidents", CURRENT_SCHEMA))
 
 
 def read_monthly_counts(spark: SparkSession, folder: str) -> DataFrame:
-    log = common.read_log(spark, f"{folder}/table", "year int, month int, delta long")
-    return common.sum_deltas(log, ["year", "month"], out="incidents")
-
-
-def start_weekly_area_counts(spark: SparkSession, source: DataFrame, folder: str, **trigger):
-    day = F.datediff(week_start("occurred"), F.lit(EPOCH_DAY))
-    rows = _parsed(source).select("id", _version().alias("version"),
-                                  area_of("beat").alias("area"), day.cast("int").alias("week_day"))
-    return _start_latest_counts(spark, rows, ["area", "week_day"], folder, **trigger)
+    return (_current(spark, folder).where(F.col("occurred").isNotNull())
+            .groupBy(F.year("occurred").cast("int").alias("year"), F.month("occurred").cast("int").alias("month"))
+            .agg(F.count(F.lit(1)).alias("incidents")))
 
 
 def read_weekly_area_counts(spark: SparkSession, folder: str) -> DataFrame:
-    log = common.read_log(spark, f"{folder}/table", "area int, week_day int, delta long")
-    counts = common.sum_deltas(log, ["area", "week_day"], out="incidents")
-    ws = F.date_add(F.lit(EPOCH_DAY), F.col("week_day"))
-    return counts.select("area", ws.alias("week_start"), iso_year(ws).alias("iso_year"),
-                         iso_week(ws).alias("iso_week"), "incidents")
+    return weekly_counts(_current(spark, folder))
 
 
 # ----- jobs -----------------------------------------------------------------------------
@@ -171,10 +73,7 @@ def read_weekly_area_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def _run(spark, data_dir, name, starter, reader):
     folder = common.stream_folder(spark, name)
-    source = common.table_stream(spark, data_dir, "incidents")
-    started = starter(spark, source, folder)
-    for query in started if isinstance(started, tuple) else (started,):
-        common.run_until_caught_up(query)
+    common.run_until_caught_up(starter(spark, common.table_stream(spark, data_dir, "incidents"), folder))
     return reader(spark, folder)
 
 
@@ -183,11 +82,11 @@ def incident_stream_latest_revision(spark: SparkSession, data_dir: str) -> DataF
 
 
 def incident_stream_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir, "incident-months", start_monthly_counts, read_monthly_counts)
+    return _run(spark, data_dir, "incident-months", start_current_incidents, read_monthly_counts)
 
 
 def incident_stream_weekly_area_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir, "incident-weeks", start_weekly_area_counts, read_weekly_area_counts)
+    return _run(spark, data_dir, "incident-weeks", start_current_incidents, read_weekly_area_counts)
 
 
 INCIDENT_STREAM_MONTHLY_COUNTS_SQL = f"""

@@ -17,11 +17,8 @@ MAIL_LOG_SCHEMA = ("row_key string, modified timestamp_ntz, recipients string, s
                    "month string, body string, reason string")
 
 
-MAIL_BUCKETS = 32
-
-
-def _newest_write(rows: DataFrame) -> DataFrame:
-    return latest_per_key(rows, ["row_key", keyed_table.BUCKET], [F.col("modified").desc()])
+def newest_write(rows: DataFrame) -> DataFrame:
+    return keyed_table.newest(rows, ["row_key"], [F.col("modified").desc()])
 
 
 def start_mail_ingest(spark: SparkSession, source: DataFrame, folder: str, **trigger):
@@ -31,13 +28,13 @@ def start_mail_ingest(spark: SparkSession, source: DataFrame, folder: str, **tri
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_messages(latest_per_key(batch, ["path"], [F.col("modified").desc()]))
-        keyed_table.upsert(spark, parsed, f"{folder}/table", "row_key", _newest_write, MAIL_BUCKETS)
+        keyed_table.write_batch(parsed, f"{folder}/table", batch_id)
 
     return common.start(source, handle, f"{folder}/checkpoint", output_mode="append", **trigger)
 
 
 def _current_mail(spark: SparkSession, folder: str) -> DataFrame:
-    return keyed_table.read_rows(spark, f"{folder}/table", MAIL_LOG_SCHEMA)
+    return newest_write(keyed_table.read_batches(spark, f"{folder}/table", MAIL_LOG_SCHEMA))
 
 
 def read_mail_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,18 +56,17 @@ def start_item_likes(spark: SparkSession, source: DataFrame, folder: str, **trig
     rows = liked.groupBy("movie_id").agg(F.count(F.lit(1)).alias("likes"))
     users = (liked.dropDuplicates(["movie_id", "user_id"])
              .groupBy("movie_id").agg(F.count(F.lit(1)).alias("users")))
-    q1 = common.start(rows, lambda b, i: common.write_batch(b, f"{folder}/likes", i),
+    q1 = common.start(rows, lambda b, i: keyed_table.write_batch(b, f"{folder}/likes", i),
                       f"{folder}/checkpoint-likes", **trigger)
-    q2 = common.start(users, lambda b, i: common.write_batch(b, f"{folder}/users", i),
+    q2 = common.start(users, lambda b, i: keyed_table.write_batch(b, f"{folder}/users", i),
                       f"{folder}/checkpoint-users", **trigger)
     return q1, q2
 
 
 def read_item_likes(spark: SparkSession, folder: str) -> DataFrame:
-    likes = common.latest_in_log(common.read_log(spark, f"{folder}/likes", "movie_id long, likes long"),
-                                 ["movie_id"])
-    users = common.latest_in_log(common.read_log(spark, f"{folder}/users", "movie_id long, users long"),
-                                 ["movie_id"])
+    likes, users = (
+        keyed_table.newest(keyed_table.read_batches(spark, f"{folder}/{name}", f"movie_id long, {name} long"),
+                           ["movie_id"]) for name in ("likes", "users"))
     return likes.join(users, "movie_id").select("movie_id", "likes", "users")
 
 
@@ -87,15 +83,15 @@ def start_bucket_profit(spark: SparkSession, source: DataFrame, folder: str, **t
     def handle(batch: DataFrame, batch_id: int) -> None:
         out = batch.select("trade_id", "bucket", "bars",
                            F.when(F.col("_known") > 0, F.col("_sum") / F.col("_known")).alias("avg_profit"))
-        common.write_batch(out, f"{folder}/table", batch_id)
+        keyed_table.write_batch(out, f"{folder}/table", batch_id)
 
     return common.start(buckets, handle, f"{folder}/checkpoint", **trigger)
 
 
 def read_bucket_profit(spark: SparkSession, folder: str) -> DataFrame:
-    log = common.read_log(spark, f"{folder}/table",
-                          "trade_id long, bucket int, bars long, avg_profit double")
-    return common.latest_in_log(log, ["trade_id", "bucket"])
+    rows = keyed_table.read_batches(spark, f"{folder}/table",
+                                    "trade_id long, bucket int, bars long, avg_profit double")
+    return keyed_table.newest(rows, ["trade_id", "bucket"]).drop(keyed_table.BATCH)
 
 
 # ----- jobs -------------------------------------------------------------------------------

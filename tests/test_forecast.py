@@ -61,6 +61,21 @@ def test_fairness_gap_rows_sum_to_table(spark, sf001):
     assert {r.group for r in gap} <= {"high", "low"}
 
 
+def test_error_by_education_group(spark):
+    scored = spark.createDataFrame([(70.0, 3, 1.0), (61.0, 0, 1.0), (60.0, 2, 2.5), (10.0, 4, 2.0), (5.0, 1, 1.5)],
+                                   "percent_bachelors double, violent long, prediction double")
+    got = {r.group: (r.rows, r.mae) for r in fc.error_by_group(scored, "violent", "prediction").collect()}
+    assert got == {"high": (2, 1.5), "low": (3, 1.0)}
+
+
+def test_forecast_of_other_codes_and_features(spark, sf001):
+    features = ["lag1", "area_index", "iso_week"]
+    usual = fc.weekly_violent_forecast(spark, sf001).agg(F.sum("violent"), F.sum("prediction")).first()
+    fewer = fc.weekly_violent_forecast(spark, sf001, features=features).agg(F.sum("violent"), F.sum("prediction")).first()
+    other = fc.weekly_violent_forecast(spark, sf001, codes=("0110",)).agg(F.sum("violent")).first()
+    assert fewer[0] == usual[0] > other[0] and fewer[1] != usual[1]
+
+
 def test_metrics_equal_mllib_evaluator(spark):
     from pyspark.ml.evaluation import RegressionEvaluator
     rows = [(3, 2.5), (0, 0.0), (5, 7.0), (1, 2.0), (2, 2.0), (4, 1.0)]

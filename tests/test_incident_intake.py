@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
+from quarry.operators import keyed_table
 from quarry.plans import incident_intake as intake
 from quarry.sources.tables import read_table
 from tests.oracle import assert_same_rows, check_against_sql, rows_of_spark
@@ -52,31 +55,31 @@ def test_revision_upsert_is_order_and_split_independent(spark, odd, scratch):
     want = rows_of_spark(intake.latest_revisions(raw))
     parts = raw.randomSplit([0.3, 0.3, 0.4], seed=7)
     path = f"{scratch}/revisions"
-    # Batches out of order; batch 1 is replayed without its id (a harmless re-merge), then
-    # batch 0 again under its id after a restart (skipped as committed).
-    assert intake.apply_revision_batch(spark, parts[2], path, batch_id=2)
-    assert intake.apply_revision_batch(spark, parts[0], path, batch_id=0)
-    assert intake.apply_revision_batch(spark, parts[1], path, batch_id=1)
-    intake.apply_revision_batch(spark, parts[1], path)
-    assert not intake.apply_revision_batch(spark, parts[0], path, batch_id=0)
+    # Batches out of order; two are replayed, one of them under another id.
+    for part, batch_id in ((2, 2), (0, 0), (1, 1), (1, 3), (0, 0)):
+        intake.apply_revision_batch(parts[part], path, batch_id)
+    assert_same_rows(rows_of_spark(intake.read_revision_table(spark, path)), want)
+    keyed_table.compact(spark, path, intake.REVISION_SCHEMA, intake.distinct_revisions)
     assert_same_rows(rows_of_spark(intake.read_revision_table(spark, path)), want)
 
 
-def test_upsert_rewrites_only_touched_buckets(spark, scratch):
-    import glob
-    import os
-    import time
-    rows = spark.createDataFrame([(i, "01/01/2010 01:00:00 AM", False, "A") for i in range(200)],
-                                 "id long, updated_on string, arrest boolean, primary_type string")
+def test_a_batch_writes_only_its_own_rows(spark, scratch):
+    schema = "id long, updated_on string, arrest boolean, primary_type string"
+    rows = spark.createDataFrame([(i, "01/01/2010 01:00:00 AM", False, "A") for i in range(200)], schema)
     path = f"{scratch}/revisions"
-    intake.apply_revision_batch(spark, rows, path, batch_id=0)
-    before = {d: os.path.getmtime(d) for d in glob.glob(f"{path}/*/_bucket=*")}
-    time.sleep(1.1)
-    later = spark.createDataFrame([(7, "01/02/2010 01:00:00 AM", True, "B")],
-                                  "id long, updated_on string, arrest boolean, primary_type string")
-    intake.apply_revision_batch(spark, later, path, batch_id=1)
-    after = {d: os.path.getmtime(d) for d in glob.glob(f"{path}/*/_bucket=*")}
-    changed = [d for d in after if after[d] != before.get(d)]
-    assert len(changed) == 2  # the id's bucket in the latest and in the times table
+    intake.apply_revision_batch(rows, path, 0)
+    keyed_table.compact(spark, path, intake.REVISION_SCHEMA, intake.distinct_revisions)
+    later = spark.createDataFrame([(7, "01/02/2010 01:00:00 AM", True, "B")], schema)
+    intake.apply_revision_batch(later, path, 1)
+    assert spark.read.parquet(f"{path}/batches/{keyed_table.BATCH}=1").count() == 1
     got = {r.id: r for r in intake.read_revision_table(spark, path).collect()}
     assert len(got) == 200 and got[7].revisions == 2 and got[7].primary_type == "B"
+
+
+def test_an_unreadable_table_is_not_an_empty_one(spark, scratch):
+    """The stored file is deliberately not Parquet."""
+    broken = Path(scratch, "batches", f"{keyed_table.BATCH}=0")
+    broken.mkdir(parents=True)
+    (broken / "part-0.parquet").write_text("not a table")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        intake.read_revision_table(spark, scratch).collect()

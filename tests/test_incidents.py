@@ -69,7 +69,15 @@ def test_sql_version_equals_dataframe_version(spark, sf001):
 
 
 def test_frequency_index_ties_in_text_order(spark):
-    counts = spark.createDataFrame([("cat", 2), ("dog", 2), ("rat", 2), ("mouse", 1)],
-                                   "area string, incidents long")
+    counts = spark.createDataFrame([("9", 5), ("10", 5), ("7", 1), ("8", 6)], "area string, incidents long")
     got = {r.area: r.area_index for r in inc.index_areas_by_frequency(counts).collect()}
-    assert got == {"cat": 0, "dog": 1, "rat": 2, "mouse": 3}
+    assert got == {"8": 0, "10": 1, "9": 2, "7": 3}
+
+
+def test_area_year_series_lists_the_yearly_counts(spark, sf001):
+    series = {r.area: r for r in inc.area_year_series_job(spark, sf001).collect()}
+    counts: dict[int, list[tuple[int, int]]] = {}
+    for r in inc.yearly_counts_by_area(spark, sf001).collect():
+        counts.setdefault(r.area, []).append((r.year, r.incidents))
+    assert {area: [tuple(x) for x in r.series] for area, r in series.items()} == {a: sorted(c) for a, c in counts.items()}
+    assert all((r.first_year, r.last_year) == (r.series[0].year, r.series[-1].year) for r in series.values())

@@ -29,6 +29,7 @@ def test_recommend_example(spark):
     assert got == [(1, 30, 3), (2, 20, 1)]
     sim = sorted(tuple(r) for r in rt.similar_users(ratings, 1).collect())
     assert sim == [(2, 1), (3, 1)]
+    assert [tuple(r) for r in rt.similar_users(ratings, 1, threshold=4).collect()] == [(3, 1)]
 
 
 def test_load_replaces_and_sets_rejects_aside(spark, odd, scratch):

@@ -11,7 +11,7 @@ from quarry.sources.tables import read_csv_table, read_text_lines, read_whole_fi
 TREE = {
     "box-a/1.": "Date: Fri, 1 Feb 2002 10:00:00 -0800\nFrom: a@example.com\nTo: b@example.com\n\nhello\n",
     "box-a/10.": "Date: Sat, 2 Feb 2002 10:00:00 +0100\nFrom: a@example.com\nTo: c@example.com,\n\td@example.com\n\nhi\n",
-    "box-b/2.": "From: b@example.com\nDate: Sun, 3 Feb 2002 10:00:00 +0000\n\nno recipients\n",
+    "box b+c%20/2.": "From: b@example.com\nDate: Sun, 3 Feb 2002 10:00:00 +0000\n\nno recipients\n",
 }
 
 

@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.operators import keyed_table
 from quarry.plans import incident_intake, incidents, mail, trades
 from quarry.streaming import common
 from quarry.streaming import incidents as si
@@ -58,7 +59,7 @@ def test_latest_revision_stream(spark, odd, scratch):
 
 
 def test_monthly_counts_stream(spark, odd, scratch):
-    folder = run_in_two_sittings(spark, odd, "incidents", scratch, si.start_monthly_counts)
+    folder = run_in_two_sittings(spark, odd, "incidents", scratch, si.start_current_incidents)
     got = rows_of_spark(si.read_monthly_counts(spark, folder))
     cur = incidents.load_current(spark, odd).where(F.col("occurred").isNotNull())
     want = rows_of_spark(cur.groupBy(F.year("occurred").cast("int"), F.month("occurred").cast("int")).count())
@@ -66,7 +67,7 @@ def test_monthly_counts_stream(spark, odd, scratch):
 
 
 def test_weekly_area_counts_stream(spark, odd, scratch):
-    folder = run_in_two_sittings(spark, odd, "incidents", scratch, si.start_weekly_area_counts)
+    folder = run_in_two_sittings(spark, odd, "incidents", scratch, si.start_current_incidents)
     assert_same_rows(rows_of_spark(si.read_weekly_area_counts(spark, folder)),
                      rows_of_spark(incidents.weekly_counts_by_area(spark, odd)))
 
@@ -91,9 +92,9 @@ def test_trade_stream(spark, odd, scratch):
 
 def test_replayed_batch_changes_nothing(spark, scratch):
     df = spark.createDataFrame([(1, 2)], "a int, b int")
-    common.write_batch(df, f"{scratch}/log", 3)
-    common.write_batch(df, f"{scratch}/log", 3)
-    assert common.read_log(spark, f"{scratch}/log", "a int, b int").count() == 1
+    keyed_table.write_batch(df, f"{scratch}/log", 3)
+    keyed_table.write_batch(df, f"{scratch}/log", 3)
+    assert keyed_table.read_batches(spark, f"{scratch}/log", "a int, b int").count() == 1
 
 
 @pytest.mark.parametrize("job", [si.incident_stream_monthly_counts, so.ratings_stream_item_likes])
@@ -101,18 +102,18 @@ def test_jobs_run_over_whole_table(spark, sf0001, job):
     assert job(spark, sf0001).count() > 0
 
 
-def test_count_sink_replays_are_harmless(spark, scratch):
-    sink = si.latest_counts_sink(spark, ["year", "month"], scratch)
-    schema = "id long, version long, year int, month int"
-    first = spark.createDataFrame([(1, 10, 2020, 1), (2, 10, 2020, 1), (3, 10, None, None)], schema)
-    # Batch 1 moves id 1 to February, re-sends id 2 unchanged and dates id 3.
-    second = spark.createDataFrame([(1, 20, 2020, 2), (2, 10, 2020, 1), (3, 20, 2021, 5)], schema)
-    sink(first, 0)
-    sink(second, 1)
-    want = [(2020, 1, 1), (2020, 2, 1), (2021, 5, 1)]
+def test_count_replays_are_harmless(spark, scratch):
+    schema = "id long, updated_on string, date string, beat string"
+    old, new = "01/01/2022 01:00:00 AM", "01/02/2022 01:00:00 AM"
+    january, february, may = (f"{month}/05/2020 01:00:00 PM" for month in ("01", "02", "05"))
+    first = spark.createDataFrame([(1, old, january, "0101"), (2, old, january, "0101"), (3, old, None, "0101")], schema)
+    # The second batch moves id 1 to February, sends id 2 again unchanged and dates id 3.
+    second = spark.createDataFrame([(1, new, february, "0101"), (2, old, january, "0101"), (3, new, may, "0101")], schema)
+    path = f"{scratch}/incidents"
+    # Both batches are replayed, as after a failure before the offsets were committed.
+    for batch, batch_id in ((first, 0), (second, 1), (second, 1), (first, 0)):
+        si.append_current(batch, path, batch_id)
+    want = [(2020, 1, 1), (2020, 2, 1), (2020, 5, 1)]
     assert sorted(tuple(r) for r in si.read_monthly_counts(spark, scratch).collect()) == want
-    # Replays of both batches, as after a failure before the offsets were committed.
-    sink(second, 1)
-    sink(first, 0)
-    sink(second, 1)
+    keyed_table.compact(spark, path, si.CURRENT_SCHEMA, si.newest_update)
     assert sorted(tuple(r) for r in si.read_monthly_counts(spark, scratch).collect()) == want

@@ -106,16 +106,12 @@ def test_naive_mape_skips_zero_labels(spark):
     assert (r.rows, r.scored) == (3, 2) and r.mape == pytest.approx(0.75)
 
 
-# Per-fold MAPE values of a published thirteen-fold backtest and its summary line.
-FOLD_MAPES = [1.4501794387714173, 1.8730615082287656, 1.8747243050785605, 1.6566472596085535,
-              1.5184830427195302, 1.733523900906742, 2.029778426413036, 1.6291050175933635,
-              1.338183303630483, 1.3436762306632342, 1.5087912156776215, 1.0729599173564135,
-              1.6493648008951056]
-
-
-def test_mape_summary_of_thirteen_folds(spark):
-    df = spark.createDataFrame(list(enumerate(FOLD_MAPES)), "fold int, mape double")
-    s = tr.mape_summary(df).first()
-    assert s.max_mape == pytest.approx(2.029778426413036)
-    assert s.min_mape == pytest.approx(1.0729599173564135)
-    assert s.mean_mape == pytest.approx(1.590652182118679)
+def test_mape_summary_weighs_folds_alike(spark):
+    df = spark.createDataFrame([(0, 1.5), (1, 0.5), (2, 4.0), (4, None)], "fold int, mape double")
+    assert tuple(tr.mape_summary(df).first()) == (4.0, 0.5, 2.0)
+
+
+def test_cutoff_ends_the_folds(spark, sf001):
+    folds = {r.fold for r in tr.walk_forward_folds(spark, sf001).select("fold").distinct().collect()}
+    early = {r.fold for r in tr.walk_forward_folds(spark, sf001, "2012-01-01 00:00:00").select("fold").distinct().collect()}
+    assert early == {f for f in folds if f < max(early) + 1} and 0 < len(early) < len(folds)
