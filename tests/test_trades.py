@@ -111,7 +111,10 @@ def test_mape_summary_weighs_folds_alike(spark):
     assert tuple(tr.mape_summary(df).first()) == (4.0, 0.5, 2.0)
 
 
-def test_cutoff_ends_the_folds(spark, sf001):
-    folds = {r.fold for r in tr.walk_forward_folds(spark, sf001).select("fold").distinct().collect()}
-    early = {r.fold for r in tr.walk_forward_folds(spark, sf001, "2012-01-01 00:00:00").select("fold").distinct().collect()}
-    assert early == {f for f in folds if f < max(early) + 1} and 0 < len(early) < len(folds)
+def test_cutoff_ends_the_folds(spark, scratch):
+    spark.range(1000).selectExpr("id AS trade_id", "1 AS bar_num",
+                                 "timestamp_ntz'2010-01-01' + make_dt_interval(CAST(id AS INT)) AS time_stamp") \
+        .write.parquet(f"{scratch}/trade_bars.parquet")
+    folds = [{r.fold for r in tr.walk_forward_folds(spark, scratch, cutoff).collect()}
+             for cutoff in (None, "2011-03-01 00:00:00", "2011-01-01 00:00:00")]
+    assert folds == [{0, 1, 2, 3}, {0, 1}, {0}]
