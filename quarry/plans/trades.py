@@ -265,6 +265,25 @@ def backtest_mape(data: DataFrame, features: list[str] = FEATURES,
             .select("fold", "train_rows", "test_rows", "scored", "mape"))
 
 
+def feature_drift(data: DataFrame, features: list[str] = FEATURES) -> DataFrame:
+    """Per fold and feature: rows, mean and sample deviation on each side, and the shift of the mean.
+
+    ``shift`` is the test mean's distance from the training mean in training deviations, null where
+    those are 0 or unknown. One aggregation per fold and side gives all features' moments, so bars
+    are not multiplied by the number of features.
+    """
+    moments = [F.struct(F.lit(c).alias("feature"), F.avg(c).alias("mean"),
+                        F.stddev_samp(c).alias("sd")) for c in features]
+    sides = data.groupBy("fold", "side").agg(F.count(F.lit(1)).alias("rows"), F.array(*moments).alias("_m"))
+    flat = sides.select("fold", "side", "rows", F.inline("_m"))
+    on = lambda side, column: F.max(F.when(F.col("side") == side, F.col(column))).alias(f"{side}_{column}")
+    return (flat.groupBy("fold", "feature")
+            .agg(on("train", "rows"), on("test", "rows"),
+                 *[on(side, c) for side in ["train", "test"] for c in ["mean", "sd"]])
+            .withColumn("shift", F.when(F.col("train_sd") != 0,
+                                        (F.col("test_mean") - F.col("train_mean")) / F.col("train_sd"))))
+
+
 def mape_summary(per_fold: DataFrame) -> DataFrame:
     """Maximum, minimum and unweighted mean of the per-fold MAPE."""
     return per_fold.agg(F.max("mape").alias("max_mape"), F.min("mape").alias("min_mape"),
@@ -355,6 +374,11 @@ def walk_forward_mape(spark: SparkSession, data_dir: str, cutoff: str | None = N
     return backtest_mape(backtest_input(bars, _moment(cutoff)))
 
 
+def trade_fold_feature_drift(spark: SparkSession, data_dir: str, cutoff: str | None = None) -> DataFrame:
+    """How far each model feature moves from training to test bars, to explain folds with high error."""
+    return feature_drift(backtest_input(read_bars(spark, data_dir), _moment(cutoff)))
+
+
 def prior_profit_mape_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return naive_mape_by_month(feature_table(read_bars(spark, data_dir)))
 
@@ -451,3 +475,18 @@ SELECT month, count(*) AS rows, count(*) FILTER (WHERE profit <> 0) AS scored,
        avg(abs((profit - profit_lag) / profit)) FILTER (WHERE profit <> 0) AS mape
 FROM ({BACKTEST_FEATURE_TABLE_SQL}) GROUP BY month
 """
+
+TRADE_FOLD_FEATURE_DRIFT_SQL = f"""
+WITH d AS (SELECT k.fold, k.side, f.* FROM ({BACKTEST_FEATURE_TABLE_SQL}) f
+           JOIN ({WALK_FORWARD_FOLDS_SQL}) k ON k.trade_id = f.trade_id AND k.bar_num = f.bar_num),
+v AS (UNPIVOT (SELECT fold, side, {', '.join(f'CAST({c} AS DOUBLE) AS {c}' for c in FEATURES)} FROM d)
+      ON {', '.join(FEATURES)} INTO NAME feature VALUE x),
+m AS (SELECT fold, feature, count(*) FILTER (WHERE side = 'train') AS train_rows,
+             count(*) FILTER (WHERE side = 'test') AS test_rows,
+             avg(x) FILTER (WHERE side = 'train') AS train_mean,
+             stddev_samp(x) FILTER (WHERE side = 'train') AS train_sd,
+             avg(x) FILTER (WHERE side = 'test') AS test_mean,
+             stddev_samp(x) FILTER (WHERE side = 'test') AS test_sd
+      FROM v GROUP BY 1, 2)
+SELECT *, CASE WHEN train_sd <> 0 THEN (test_mean - train_mean) / train_sd END AS shift FROM m
+"""

@@ -16,6 +16,7 @@ CASES = [
     (tr.backtest_feature_table, tr.BACKTEST_FEATURE_TABLE_SQL),
     (tr.walk_forward_folds, tr.WALK_FORWARD_FOLDS_SQL),
     (tr.prior_profit_mape_by_month, tr.PRIOR_PROFIT_MAPE_BY_MONTH_SQL),
+    (tr.trade_fold_feature_drift, tr.TRADE_FOLD_FEATURE_DRIFT_SQL),
 ]
 
 
