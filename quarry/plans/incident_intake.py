@@ -104,6 +104,48 @@ def read_revision_table(spark: SparkSession, table_path: str) -> DataFrame:
     return _resolved(keyed_table.read_batches(spark, table_path, REVISION_SCHEMA))
 
 
+# --------------------------------------------------------------------------------------
+# Revision history
+
+HISTORY_SCHEMA = ("id long, valid_from timestamp_ntz, date string, iucr string, primary_type string, "
+                  "beat string, arrest boolean")
+
+
+def _history_rows(raw: DataFrame) -> DataFrame:
+    return (raw.select("id", parse_us_timestamp("updated_on").alias("valid_from"), "date", "iucr",
+                       "primary_type", "beat", "arrest")
+            .where(F.col("valid_from").isNotNull()).dropDuplicates(["id", "valid_from"]))
+
+
+def _with_spans(rows: DataFrame) -> DataFrame:
+    following = F.lead("valid_from").over(Window.partitionBy("id").orderBy("valid_from"))
+    return rows.select("id", "valid_from", following.alias("valid_to"), "date", "iucr", "primary_type",
+                       "beat", "arrest")
+
+
+def revision_history(raw: DataFrame) -> DataFrame:
+    """Every revision with the span in which it was current; ``valid_to`` is null for the latest.
+
+    The state as of a moment is the rows with ``valid_from`` at or before it and ``valid_to`` null
+    or after it. Rows whose update time does not parse are left out; copies count once.
+    """
+    return _with_spans(_history_rows(raw))
+
+
+def apply_history_batch(batch: DataFrame, table_path: str, batch_id: int) -> None:
+    """Append one batch of raw rows to the stored history; a replay changes nothing."""
+    keyed_table.write_batch(_history_rows(batch), table_path, batch_id)
+
+
+def read_history(spark: SparkSession, table_path: str) -> DataFrame:
+    """The stored history, as by ``revision_history``, whatever the order of its batches.
+
+    Spans are found on reading, so a revision that arrives late splits the span it falls into.
+    """
+    rows = keyed_table.read_batches(spark, table_path, HISTORY_SCHEMA)
+    return _with_spans(rows.dropDuplicates(["id", "valid_from"]))
+
+
 # --------------------------------------------------------------------------------------
 # Jobs
 
@@ -120,6 +162,10 @@ def incident_latest_revision(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_revisions(read_table(spark, data_dir, "incidents"))
 
 
+def incident_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revision_history(read_table(spark, data_dir, "incidents"))
+
+
 _CHECKED_SQL = f"""
 SELECT *, CASE WHEN occurred IS NULL THEN 'bad_date'
                WHEN updated IS NULL THEN 'bad_updated_on'
@@ -152,3 +198,13 @@ SELECT id, max(updated) AS updated, count(DISTINCT updated) AS revisions,
        arg_max(arrest, updated) AS arrest, arg_max(primary_type, updated) AS primary_type
 FROM p WHERE updated IS NOT NULL GROUP BY id
 """
+
+INCIDENT_REVISION_HISTORY_SQL = f"""
+WITH p AS (SELECT id, {US_TIMESTAMP_SQL.format(c='updated_on')} AS valid_from, date, iucr, primary_type, beat, arrest
+           FROM incidents),
+u AS (SELECT * FROM p WHERE valid_from IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY id, valid_from) = 1)
+SELECT id, valid_from, lead(valid_from) OVER (PARTITION BY id ORDER BY valid_from) AS valid_to,
+       date, iucr, primary_type, beat, arrest
+FROM u
+"""
