@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.stats import student_t_two_sided_p
@@ -26,6 +26,38 @@ def yearly_vectors(yearly: DataFrame, years: list[int]) -> DataFrame:
             .withColumn("sxx", F.aggregate("v", F.lit(0).cast("long"), lambda acc, x: acc + x * x)))
 
 
+def _pearson(n: int, sxy: Column) -> Column:
+    """Pearson r of two series of ``n`` values from their sums; null when either is constant."""
+    num = (F.lit(n) * sxy - F.col("sx") * F.col("sx_b")).cast("double")
+    den_a = (F.lit(n) * F.col("sxx") - F.col("sx") * F.col("sx")).cast("double")
+    den_b = (F.lit(n) * F.col("sxx_b") - F.col("sx_b") * F.col("sx_b")).cast("double")
+    return F.when((den_a != 0) & (den_b != 0),
+                  F.greatest(F.lit(-1.0), F.least(F.lit(1.0), num / (F.sqrt(den_a) * F.sqrt(den_b)))))
+
+
+def correlation_by_window(yearly: DataFrame, length: int = 5) -> DataFrame:
+    """Pearson r of area pairs in every run of ``length`` years, beside the run a year earlier.
+
+    A run counts if each of its years has an incident somewhere; it holds the areas with an incident
+    in it. The result grows with areas and years, not with incidents.
+    """
+    runs = F.explode(F.sequence(F.col("year") - length + 1, F.col("year"))).alias("first_year")
+    whole = (yearly.select("year").distinct().select(runs).groupBy("first_year").count()
+             .where(F.col("count") == length))
+    placed = yearly.select("area", "year", "incidents", runs).join(whole, "first_year", "left_semi")
+    at = [F.sum(F.when(F.col("year") == F.col("first_year") + i, F.col("incidents")).otherwise(0)) for i in range(length)]
+    series = placed.groupBy("first_year", "area").agg(
+        F.array(*at).alias("v"), F.sum("incidents").alias("sx"),
+        F.sum(F.col("incidents") * F.col("incidents")).alias("sxx"))
+    other = series.select("first_year", *[F.col(c).alias(f"{c}_b") for c in ["area", "v", "sx", "sxx"]])
+    sxy = sum((F.col("v")[i] * F.col("v_b")[i] for i in range(length)), F.lit(0))
+    pairs = series.join(other, "first_year").where(F.col("area") < F.col("area_b")).select(
+        "first_year", (F.col("first_year") + length - 1).alias("last_year"), F.col("area").alias("area_a"),
+        "area_b", F.round(_pearson(length, sxy), 9).alias("r"))
+    earlier = (Window.partitionBy("area_a", "area_b").orderBy("first_year").rangeBetween(-1, -1))
+    return pairs.withColumn("previous_r", F.max("r").over(earlier))
+
+
 def pairwise_correlation(yearly: DataFrame, years: list[int]) -> DataFrame:
     """Pearson r of every pair of areas' yearly counts; null when either series is constant.
 
@@ -38,12 +70,7 @@ def pairwise_correlation(yearly: DataFrame, years: list[int]) -> DataFrame:
     pairs = (flat.join(other, "at").where(F.col("area") < F.col("area_b"))
              .groupBy("area", "area_b", "sx", "sxx", "sx_b", "sxx_b")
              .agg(F.sum(F.col("x") * F.col("x_b")).alias("sxy")))
-    sxy = F.col("sxy")
-    num = (F.lit(n) * sxy - F.col("sx") * F.col("sx_b")).cast("double")
-    den_a = (F.lit(n) * F.col("sxx") - F.col("sx") * F.col("sx")).cast("double")
-    den_b = (F.lit(n) * F.col("sxx_b") - F.col("sx_b") * F.col("sx_b")).cast("double")
-    r = F.when((den_a == 0) | (den_b == 0), F.lit(None).cast("double")) \
-        .otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), num / (F.sqrt(den_a) * F.sqrt(den_b)))))
+    r = _pearson(n, F.col("sxy"))
     out = pairs.select(F.col("area").alias("area_a"), F.col("area_b"), r.alias("r"))
     return rank_global(out, [F.round(F.abs("r"), 12).desc_nulls_last(), F.col("area_a"), F.col("area_b")])
 
@@ -108,6 +135,11 @@ def area_count_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairwise_correlation(yearly, CORRELATION_YEARS)
 
 
+def area_count_correlation_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When areas start or stop moving together, over five years at a time."""
+    return correlation_by_window(count_by_area_year(load_current(spark, data_dir)))
+
+
 def area_period_change(spark: SparkSession, data_dir: str) -> DataFrame:
     yearly = count_by_area_year(load_current(spark, data_dir))
     return welch_by_key(yearly, (2011, 2019), (1989, 2011))
@@ -140,3 +172,20 @@ r AS (SELECT p.area_a, p.area_b,
 SELECT area_a, area_b, r, row_number() OVER (ORDER BY round(abs(r), 12) DESC NULLS LAST, area_a, area_b) AS rank
 FROM r
 """
+
+AREA_COUNT_CORRELATION_BY_WINDOW_SQL = f"""
+WITH cur AS ({CURRENT_INCIDENTS_SQL}),
+c AS (SELECT area, year, count(*) AS n FROM cur WHERE area IS NOT NULL AND year IS NOT NULL GROUP BY 1, 2),
+y AS (SELECT DISTINCT year FROM c),
+w AS (SELECT a.year AS first_year FROM y a JOIN y b ON b.year BETWEEN a.year AND a.year + 4
+      GROUP BY 1 HAVING count(*) = 5),
+g AS (SELECT m.first_year, m.area, y.year, coalesce(c.n, 0) AS n
+      FROM (SELECT DISTINCT first_year, area FROM w JOIN c ON year BETWEEN first_year AND first_year + 4) m
+      JOIN y ON y.year BETWEEN m.first_year AND m.first_year + 4
+      LEFT JOIN c ON c.area = m.area AND c.year = y.year),
+p AS (SELECT a.first_year, a.area AS area_a, b.area AS area_b,
+             CASE WHEN min(a.n) < max(a.n) AND min(b.n) < max(b.n) THEN round(corr(a.n, b.n), 9) END AS r
+      FROM g a JOIN g b ON a.first_year = b.first_year AND a.year = b.year AND a.area < b.area GROUP BY 1, 2, 3)
+SELECT p.first_year, p.first_year + 4 AS last_year, p.area_a, p.area_b, p.r, q.r AS previous_r
+FROM p LEFT JOIN p q ON q.first_year = p.first_year - 1 AND q.area_a = p.area_a AND q.area_b = p.area_b
+"""

@@ -19,6 +19,13 @@ def test_correlation_matches_sql(spark, request, folder):
                       st.AREA_COUNT_CORRELATION_SQL)
 
 
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_correlation_by_window_matches_sql(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    check_against_sql(st.area_count_correlation_by_window(spark, data_dir), data_dir,
+                      st.AREA_COUNT_CORRELATION_BY_WINDOW_SQL)
+
+
 def test_correlation_small_case(spark):
     yearly = spark.createDataFrame(
         [(a, 2016 + i, n) for a, series in [(1, [1, 2, 3]), (2, [6, 4, 2]), (3, [5, 5, 5])]
