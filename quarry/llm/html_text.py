@@ -25,7 +25,9 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
 REGIONS = frozenset("article main section div td body".split())
 FURNITURE = frozenset("nav footer aside form script style noscript template head menu button select textarea iframe "
                       "svg dialog".split())
-#: Words in class, id or role that mark furniture.
+#: Elements that hold the content, whatever their class, id or role says of the page's layout.
+WRAPPERS = frozenset("html body main article".split())
+#: A class, id or role made up of these words marks furniture; "no-sidebar" or "comments-open" do not.
 FURNITURE_WORDS = frozenset("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments "
                             "consent contentinfo cookie cookies footer menu nav navbar navigation newsletter notice "
                             "popup promo related share sharing sidebar social sponsor sponsored subscribe".split())
@@ -34,6 +36,11 @@ SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 SPREAD = 1.0
 
 
+def names_furniture(name: str) -> bool:
+    words = [w for w in re.split(r"[^a-z]+", name) if w]
+    return bool(words) and FURNITURE_WORDS.issuperset(words)
+
+
 class PageLines(HTMLParser):
     """Lines of text with their tag counts and the region each stands in."""
 
@@ -63,9 +70,9 @@ class PageLines(HTMLParser):
             return
         _, hidden, region, inside = self.open[-1]
         hidden = hidden or tag in FURNITURE or tag == "header" and not inside
-        if attrs and not hidden:
+        if attrs and not hidden and tag not in WRAPPERS:
             names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
-            hidden = bool(names) and not FURNITURE_WORDS.isdisjoint(re.split(r"[^a-z]+", names))
+            hidden = any(map(names_furniture, names.split()))
         if tag in REGIONS and not inside:
             self.regions += 1
             region = self.regions
