@@ -2,8 +2,9 @@
 
 The parser's events build one line per block of text, with the tags met in it. The ratio of text
 to tags per line is smoothed with a Gaussian window, and the lines are split into two clusters by
-a threshold. The page regions that hold the dense lines are its content; lines in page furniture
-(menus, footers, adverts, forms and the like) never count.
+a threshold. The smallest page region around all dense lines is its content. Outside it, only lines
+that are nothing but links are left out, as unmarked menus. Lines in page furniture (menus, footers,
+adverts, forms and the like) never count.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ FURNITURE_WORDS = frozenset("ad ads advert adverts advertisement banner breadcru
 #: An unclosed <p>, <li> or the like ends where a tag of its own kind begins.
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 SPREAD = 1.0
+#: Clusters whose mean logarithms lie closer than this do not tell text from menus.
+LEAST_GAP = 1.0
 
 
 def names_furniture(name: str) -> bool:
@@ -42,21 +45,24 @@ def names_furniture(name: str) -> bool:
 
 
 class PageLines(HTMLParser):
-    """Lines of text with their tag counts and the region each stands in."""
+    """Lines of text with their tag counts, the region each stands in and whether it has text
+    besides links."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        #: Open elements: tag, whether it is furniture, its region, whether it is in an article.
-        self.open: list[tuple[str, bool, int, bool]] = [("", False, 0, False)]
-        self.lines: list[tuple[str, int, int]] = []
+        #: Open elements: tag, whether it is furniture, its region, whether it is in an article, in a link.
+        self.open: list[tuple[str, bool, int, bool, bool]] = [("", False, 0, False, False)]
+        self.lines: list[tuple[str, int, int, bool]] = []
         self.text: list[str] = []
-        self.tags = self.regions = 0
+        #: The region around each region; it has a smaller number.
+        self.around = [0]
+        self.tags, self.unlinked = 0, False
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append((text, self.tags, self.open[-1][2]))
-        self.text, self.tags = [], 0
+            self.lines.append((text, self.tags, self.open[-1][2], self.unlinked))
+        self.text, self.tags, self.unlinked = [], 0, False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
@@ -68,15 +74,16 @@ class PageLines(HTMLParser):
             self.text.append(" ")
         if tag in VOID:
             return
-        _, hidden, region, inside = self.open[-1]
+        _, hidden, region, inside, link = self.open[-1]
         hidden = hidden or tag in FURNITURE or tag == "header" and not inside
         if attrs and not hidden and tag not in WRAPPERS:
             names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
             hidden = any(map(names_furniture, names.split()))
         if tag in REGIONS and not inside:
-            self.regions += 1
-            region = self.regions
-        self.open.append((tag, hidden, region, inside or tag in ("article", "main")))
+            self.around.append(region)
+            region = len(self.around) - 1
+        link = tag in INLINE and (link or tag == "a" and any(k == "href" for k, _ in attrs))
+        self.open.append((tag, hidden, region, inside or tag in ("article", "main"), link))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -89,10 +96,12 @@ class PageLines(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.open[-1][1]:
             self.text.append(data)
+            self.unlinked = self.unlinked or not self.open[-1][4] and any(map(str.isalnum, data))
 
 
 def dense(ratios: np.ndarray) -> np.ndarray:
-    """Which lines belong to the cluster of high text-to-tag ratios after smoothing."""
+    """Which lines belong to the cluster of high text-to-tag ratios after smoothing; all if the
+    clusters barely differ."""
     reach = np.arange(-2, 3)
     weights = np.exp(-reach ** 2 / (2 * SPREAD ** 2))
     padded = np.pad(ratios, 2, mode="edge")
@@ -104,9 +113,23 @@ def dense(ratios: np.ndarray) -> np.ndarray:
         if (smooth >= threshold).sum() == high.sum():
             break
         high = smooth >= threshold
+    if not high.all() and smooth[high].mean() - smooth[~high].mean() < LEAST_GAP:
+        high[:] = True
     return high
 
 
+def content_regions(around: list[int], dense_regions: set[int]) -> list[bool]:
+    """For each region, whether it lies in the smallest one around all ``dense_regions``."""
+    top = max(dense_regions)
+    for region in dense_regions:
+        while region != top:
+            region, top = (around[region], top) if region > top else (region, around[top])
+    within = [False] * len(around)
+    for region in range(top, len(around)):
+        within[region] = region == top or within[around[region]]
+    return within
+
+
 def main_text(html: str) -> str:
     """The content blocks of a page, joined by blank lines; empty for a page without text."""
     page = PageLines()
@@ -115,9 +138,9 @@ def main_text(html: str) -> str:
     page.end_line()
     if not page.lines:
         return ""
-    ratios = np.array([len(text) / max(1, tags) for text, tags, _ in page.lines])
-    content = {region for (_, _, region), high in zip(page.lines, dense(ratios)) if high}
-    return "\n\n".join(text for text, _, region in page.lines if region in content)
+    ratios = np.array([len(text) / max(1, tags) for text, tags, *_ in page.lines])
+    content = content_regions(page.around, {line[2] for line, high in zip(page.lines, dense(ratios)) if high})
+    return "\n\n".join(text for text, _, region, unlinked in page.lines if unlinked or content[region])
 
 
 def extracted_pages(pages: DataFrame) -> DataFrame:
