@@ -28,25 +28,26 @@ SENTENCES = {
                  r"is hereby granted",
     "apache-2-named": r"(?:released|licensed|distributed|available) under the (?:terms of the )?apache licen[sc]e "
                       r"(?:version )?2 0",
-    "bsd-named": r"(?:released|licensed|distributed|available) under the (?:terms of the )?(?:[23] clause )?bsd licen[sc]e",
+    "bsd-named": r"(?:released|licensed|distributed|available) under the (?:terms of the )?(?:[23] clause )?bsd "
+                 r"(?:[23] clause )?licen[sc]e",
     "bsd-grant": r"redistribution and use in source and binary forms with or without modification are permitted "
                  r"provided that the following conditions are met",
     "bsd-source": r"redistributions of source code must retain the above copyright notice",
     "bsd-binary": r"redistributions in binary form must reproduce the above copyright notice",
     "bsd-endorse": r"neither the name of .{0,200}? may be used to endorse or promote products derived from this software",
-    "gpl-3-named": r"gnu general public licen[sc]e (?:version 3|v3)",
-    "gpl-2-named": r"gnu general public licen[sc]e (?:version 2|v2)",
+    "gpl-3-named": r"gnu general public licen[sc]e (?:as published by the free software foundation )?(?:version 3|v3)",
+    "gpl-2-named": r"gnu general public licen[sc]e (?:as published by the free software foundation )?(?:version 2|v2)",
     "gpl-free": r"this program is free software you can redistribute it and or modify it under the terms of the gnu "
                 r"general public licen[sc]e",
     "gpl-either-3": r"either version 3 of the licen[sc]e or at your option any later version",
     "gpl-either-2": r"either version 2 of the licen[sc]e or at your option any later version",
     "lgpl-named": r"gnu (?:lesser|library) general public licen[sc]e",
     "agpl-named": r"gnu affero general public licen[sc]e",
-    "mpl-2-named": r"mozilla public licen[sc]e (?:v|version )?2 0",
+    "mpl-2-named": r"mozilla public licen[sc]e (?:v ?|version )?2 0",
     "unlicense": r"this is free and unencumbered software released into the public domain",
     "cc0": r"(?:cc0 1 0|creative commons zero)",
-    "cc": r"(?:cc|creative commons) (?P<cc>by(?: (?:nc|nd|sa))*) (?P<version>\d \d)",
-    "spdx": r"spdx licen[sc]e identifier (?P<spdx>[a-z0-9 ]+)",
+    "cc": r"(?:cc|creative commons) (?P<cc>by(?: (?:nc|nd|sa))*|attribution(?: (?:non ?commercial|share ?alike|"
+          r"no ?deriv(?:ative)?s?(?: works)?))*) (?:(?:international |public )*licen[sc]e )?(?:version |v ?)?(?P<version>\d \d)",
     "reserved": r"all rights reserved",
 }
 #: Licence and the identifiers it needs, in their order in the text; others may stand between.
@@ -56,6 +57,8 @@ RULES = (
     ("MIT", ("mit-grant", "mit-notice", "as-is")),
     ("GPL-3.0-or-later", ("gpl-free", "gpl-either-3")),
     ("GPL-2.0-or-later", ("gpl-free", "gpl-either-2")),
+    ("GPL-3.0-only", ("gpl-free", "gpl-3-named")),
+    ("GPL-2.0-only", ("gpl-free", "gpl-2-named")),
     ("MIT", ("mit-grant",)),
     ("ISC", ("isc-grant",)),
     ("MIT", ("mit-named",)),
@@ -73,11 +76,25 @@ RULES = (
 #: Every known sentence holds one of these.
 ANCHORS = re.compile(r"licen[sc]e|permission|redistribution|software|rights reserved|neither the name|\bcc|"
                      r"creative\s+commons", re.I)
-SENTENCE_END = re.compile(r"(?<=[.!?;:])\s+|\n\s*\n")
+#: Notices run on after ":" and ";"; "v. 2.0" is no end either.
+SENTENCE_END = re.compile(r"(?<=[.!?])(?<!\b[vV]\.)\s+|\n\s*\n")
+#: An SPDX line and its expression, read from the text as written.
+SPDX_NAME = r"\(*[A-Za-z0-9](?:[\w.:+-]*[\w+])?\)*"
+SPDX = re.compile(rf"(?i:\bspdx-licen[sc]e-identifier)[ \t]*:[ \t]*({SPDX_NAME}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{SPDX_NAME})*)")
+#: Words of the written-out Creative Commons names and their short forms.
+CC_WORDS = ((r"attribution", "by"), (r"non ?commercial", "nc"), (r"share ?alike", "sa"),
+            (r"no ?deriv(?:ative)?s?(?: works)?", "nd"))
 PATTERNS = {name: re.compile(rf"\b{pattern}\b") for name, pattern in SENTENCES.items()}
 NOT_WORDS = re.compile(r"[^a-z0-9]+")
 
 
+def cc_name(variant: str, version: str) -> str:
+    """The short name, such as CC-BY-SA-4.0, from normalised words."""
+    for written_out, short in CC_WORDS:
+        variant = re.sub(written_out, short, variant)
+    return f"CC-{variant.upper().replace(' ', '-')}-{version.replace(' ', '.')}"
+
+
 def sentence_ids(text: str) -> list[str]:
     """Identifiers of the known sentences in ``text``, in order.
 
@@ -88,14 +105,13 @@ def sentence_ids(text: str) -> list[str]:
         if not ANCHORS.search(sentence):
             continue
         words = NOT_WORDS.sub(" ", sentence.lower())
-        hits = []
-        for name, pattern in PATTERNS.items():
-            for match in pattern.finditer(words):
-                if name == "cc":
-                    name = f"cc:CC-{match['cc'].upper().replace(' ', '-')}-{match['version'].replace(' ', '.')}"
-                elif name == "spdx":
-                    name = "spdx:" + sentence[re.search("identifier", sentence, re.I).end():].strip(" :\t").split("\n")[0]
-                hits.append((match.start(), name))
+        hits = [(match.start(), f"cc:{cc_name(match['cc'], match['version'])}" if name == "cc" else name)
+                for name, pattern in PATTERNS.items() for match in pattern.finditer(words)]
+        for match in SPDX.finditer(sentence):
+            expression = match[1]
+            while expression.count(")") > expression.count("("):
+                expression = expression[:-1]
+            hits.append((len(NOT_WORDS.sub(" ", sentence[:match.start()].lower())), f"spdx:{expression}"))
         found += [name for _, name in sorted(hits)]
     return found
 
