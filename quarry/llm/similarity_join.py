@@ -1,9 +1,9 @@
 """Exact n-gram Jaccard join by a token-group matrix.
 
 Documents are sets of word shingles; two are linked when the Jaccard similarity of their sets
-reaches a threshold. Similar documents are partitioned into small groups, and the union of each
-group's tokens is stored. A document is compared with the members of a group only if its overlap
-with that union allows a link.
+reaches a threshold. Documents are first compared with a few leaders. Those that leaders do not
+connect are partitioned into small groups of similar ones; a document is compared with the members
+of a group only if its overlap with the union of their tokens allows a link.
 
 Which groups a document must be held against follows from signatures. A set is cut into parts by
 a hash of its tokens. Linked sets differ in few tokens, so of more parts than that at least one is
