@@ -55,18 +55,28 @@ def sketch_text(sketch: str) -> Column:
     return F.array_join(F.transform(sketch, lambda h: F.lower(F.hex(h))), ",")
 
 
+def bounds_reached(key: str, bounds: list[int]) -> Column:
+    """How many of the sorted ``bounds`` are at most ``key``, by binary search."""
+    if not bounds:
+        return F.lit(0)
+    steps = [2 ** k for k in reversed(range(len(bounds).bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), lambda at, step: F.when(
+        F.get(F.lit(bounds).cast("array<long>"), at + step - 1) <= F.col(key), at + step).otherwise(at))
+
+
 def with_next(df: DataFrame, key: str, prepare: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``prepare(df)`` with ``next_<column>`` from the row with the next larger ``key`` added for
     every column but the key; the first row follows the last.
 
-    Keys are cut into ranges of about sqrt(n) rows (256 at least). A window over one range finds
+    Keys are cut at their quantiles into ranges of about sqrt(n) rows (256 at least). A window over one range finds
     the next row; the first row of each range is also sent to the range before it. So every row
     is shuffled once. ``prepare`` may add columns to its input and must keep all others.
     """
-    bounds = df.agg(F.min(key).alias("low"), F.max(key).alias("high"), F.count(F.lit(1)).alias("n")).first()
-    low, high, rows = bounds["low"] or 0, bounds["high"] or 0, max(1, bounds["n"])
-    width = (high - low) // max(1, int(rows / max(256, rows ** 0.5))) + 1
-    part = F.floor((F.col(key) - F.lit(low)) / F.lit(width))
+    rows = df.count()
+    ranges = max(1, int(rows / max(256, rows ** 0.5)))
+    cuts = [k / ranges for k in range(1, ranges)]
+    bounds = df.agg(F.percentile_approx(key, cuts, 10 * ranges)).first()[0] if cuts else []
+    part = bounds_reached(key, bounds)
     before = F.lag("_own").over(Window.orderBy("_own"))
     heads = written(df.groupBy(part.alias("_own")).agg(F.min(key).alias(key)).select(
         key, F.coalesce(before, F.max("_own").over(Window.partitionBy())).alias("_range")), "range-heads")
