@@ -81,7 +81,7 @@ def curriculum(docs: DataFrame, weights: tuple = WEIGHTS, slopes: tuple = SLOPES
     for n in range(max_repeats):
         start = F.col("start") + n * F.col("source_size")
         words = F.least(F.greatest(goal - start, F.lit(0)), F.col("size"))
-        share = F.least(F.lit(1.0), (start + words / 2) / F.col("target"))
+        share = F.least(F.lit(1.0), F.try_divide(start + words / 2, F.col("target")))
         passes.append(F.struct(due_position(share, F.col("slope")).alias("position"), words.alias("words")))
     used = F.filter(F.array(*passes), lambda p: p["words"] > 0)
     return placed.withColumn("passes", used).select(
@@ -93,13 +93,14 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     """``docs`` as the curriculum uses them: repeated, cut at the end of a source's target, and
     sorted by training position."""
     uses = curriculum(docs).select("doc_id", "size", F.explode("passes").alias("use"))
-    words = F.regexp_extract_all("text", F.lit(f"[{BLANKS}]*{WORD}"), F.lit(0))
+    # In a column of its own, a document's columns can't clash with those of its uses.
+    whole = docs.select("doc_id", F.struct("*").alias("row"))
+    words = F.regexp_extract_all("row.text", F.lit(f"[{BLANKS}]*{WORD}"), F.lit(0))
     cut = F.array_join(F.slice(words, F.lit(1), F.col("use.words").cast("int")), "")
-    whole = F.col("use.words") == F.col("size")
-    text = F.when(whole, F.col("text")).otherwise(cut)
+    text = F.when(F.col("use.words") == F.col("size"), F.col("row.text")).otherwise(cut)
     columns = {"text": text, "n_chars": F.length(text).cast("long")}
-    return (docs.join(uses, "doc_id").orderBy("use.position", "doc_id")
-            .select(*[columns.get(c, F.col(c)).alias(c) for c in docs.columns]))
+    return (whole.join(uses, "doc_id").orderBy("use.position", "doc_id")
+            .select(*[columns.get(c, F.col("row")[c]).alias(c) for c in docs.columns]))
 
 
 def mix_plan(spark: SparkSession, data_dir: str) -> DataFrame:
