@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -22,6 +24,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from quarry.llm.common import running_total, written
 from quarry.sources.tables import read_table
@@ -33,6 +36,8 @@ BIN = 16
 TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
 #: Where the vocabulary's tokens may begin and end.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The vocabulary's fast reader fails on longer runs of white space; texts with one go to the slower one.
+LONG_BLANK = re.compile(r"\s{10000}")
 #: Words whose ids a Python worker remembers (about 250 bytes each).
 REMEMBERED_WORDS = 400_000
 
@@ -46,7 +51,8 @@ class WordTokenizer:
     """
 
     def __init__(self, path: str):
-        """``path`` holds one base64-encoded token and its rank per line."""
+        """``path`` holds one base64-encoded token and its rank per line; the same vocabulary as JSON lies beside it."""
+        self.path = Path(path)
         ranks = {}
         for line in Path(path).read_bytes().splitlines():
             token, rank = line.split()
@@ -54,7 +60,15 @@ class WordTokenizer:
         self.ids = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self.known: dict[str, bytes | None] = {}
 
+    @cached_property
+    def slow_reader(self) -> Tokenizer:
+        found = Tokenizer.from_file(str(self.path.with_suffix(".json")))
+        found.encode_special_tokens = True  # their names in a text are ordinary text
+        return found
+
     def whole(self, text: str) -> bytes:
+        if len(text) >= 10_000 and LONG_BLANK.search(text):
+            return array("I", self.slow_reader.encode(text, add_special_tokens=False).ids).tobytes()
         return array("I", self.ids(text)).tobytes()
 
     def encode(self, text: str) -> bytes:
