@@ -108,6 +108,8 @@ def dense(ratios: np.ndarray) -> np.ndarray:
     smooth = np.log1p(np.convolve(padded, weights / weights.sum(), mode="valid"))
     threshold = smooth.mean()
     high = smooth >= threshold
+    if not high.any():  # equal ratios, below their mean by rounding
+        high[:] = True
     while not high.all():
         threshold = (smooth[high].mean() + smooth[~high].mean()) / 2
         if (smooth >= threshold).sum() == high.sum():
