@@ -81,12 +81,15 @@ def hash_split(df: DataFrame, keys: list[str], test_share: float, seed: int) ->
                          .otherwise("train"))
 
 
-def forest(features: list[str], label: str, trees: int, depth: int = 5, seed: int = 42) -> Pipeline:
-    return Pipeline(stages=[
-        VectorAssembler(inputCols=features, outputCol="_features"),
-        RandomForestRegressor(featuresCol="_features", labelCol=label, predictionCol="prediction",
-                              numTrees=trees, maxDepth=depth, seed=seed, maxMemoryInMB=256,
-                              cacheNodeIds=True)])
+def forest(features: list[str], label: str, trees: int, depth: int = 5, seed: int = 42,
+           weight: str | None = None) -> Pipeline:
+    """A random forest on ``features``; ``weight`` names a column that says how much a row counts."""
+    regressor = RandomForestRegressor(featuresCol="_features", labelCol=label, predictionCol="prediction",
+                                      numTrees=trees, maxDepth=depth, seed=seed, maxMemoryInMB=256,
+                                      cacheNodeIds=True)
+    if weight:
+        regressor.setWeightCol(weight)
+    return Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="_features"), regressor])
 
 
 def regression_metrics(scored: DataFrame, label: str = "violent",
@@ -184,6 +187,37 @@ def weekly_violent_forecast_metrics(spark: SparkSession, data_dir: str) -> DataF
     return regression_metrics(weekly_violent_forecast(spark, data_dir))
 
 
+def next_week_forecast(counts: DataFrame, trees: int = 20) -> DataFrame:
+    """Every area's violent incidents in the week after the panel ends: ``area, week_start, lag1, lag4,
+    prediction``.
+
+    The forest learns from all weeks of ``area_week_counts`` that have both lags. The coming week has
+    no row in the panel; its lags are the counts of the last week and of three weeks before that.
+    A panel of four weeks or fewer gives no rows.
+    """
+    index = index_areas_by_frequency(area_frequency(counts)).select("area", "area_index")
+    panel = weekly_panel(counts)
+    last = panel.select(F.max("week_start")).scalar()
+    coming = F.date_add(last, 7)
+    # The week that lies n weeks before the coming one.
+    back = lambda n: F.max(F.when(F.col("week_start") == F.date_sub(coming, 7 * n), F.col("violent")))
+    due = (panel.groupBy("area").agg(back(1).alias("lag1"), back(4).alias("lag4"), F.count(F.lit(1)).alias("weeks"))
+           .where("weeks > 4").withColumn("week_start", coming).withColumns(
+               {"iso_week": iso_week("week_start"), "iso_year": iso_year("week_start")}).join(F.broadcast(index), "area"))
+    past = lag_features(panel).join(F.broadcast(index), "area").persist()
+    found = None
+    if not past.isEmpty():
+        found = forest(FORECAST_FEATURES, "violent", trees).fit(past).transform(due)
+    past.unpersist()
+    return (found or due.withColumn("prediction", F.lit(None).cast("double"))).select(
+        "area", "week_start", "lag1", "lag4", "prediction")
+
+
+def next_week_violent_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violent incidents to expect per area in the week after the data ends."""
+    return next_week_forecast(_counts(spark, data_dir))
+
+
 def forecast_report_lines(predictions: DataFrame) -> DataFrame:
     m = regression_metrics(predictions)
     return m.select(F.explode(F.array(
@@ -220,6 +254,35 @@ def fairness_error_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return error_by_group(fairness_scores(fairness_table(spark, data_dir)), "violent", "prediction")
 
 
+def reweighted_error_gap(table: DataFrame, trees: int = 100, threshold: float = EDUCATION_THRESHOLD) -> DataFrame:
+    """Per education group, the mean absolute error of a forest that counts all training rows alike
+    and of one that gives both groups the same total weight.
+
+    Columns: ``group, rows, weight, mae_plain, mae_weighted``. Rows times weight is the same for
+    every group present. Features, label and split are those of ``fairness_scores``.
+    """
+    assert not set(FAIRNESS_FEATURES) & set(PROTECTED)
+    grouped = table.withColumn("group", education_group(threshold))
+    # At most two rows.
+    sizes = grouped.groupBy("group").agg(F.count(F.lit(1)).alias("rows"))
+    present = sizes.agg(F.sum("rows").alias("all_rows"), F.count(F.lit(1)).alias("groups"))
+    weights = sizes.join(F.broadcast(present)).select(
+        "group", "rows", (F.col("all_rows") / (F.col("groups") * F.col("rows"))).alias("weight"))
+    split = hash_split(grouped.join(F.broadcast(weights), "group"), ["area", "week_start"], 0.2, 42).persist()
+    training = split.where(F.col("side") == "train")
+    scored = split
+    for name, weight in (("plain", None), ("weighted", "weight")):
+        model = forest(FAIRNESS_FEATURES, "violent", trees, weight=weight).fit(training)
+        scored = model.transform(scored).withColumnRenamed("prediction", name).drop("_features")
+    error = lambda name: F.avg(F.abs(F.col("violent") - F.col(name))).alias(f"mae_{name}")
+    return scored.groupBy("group", "rows", "weight").agg(error("plain"), error("weighted"))
+
+
+def fairness_reweighted_error_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether equal weight for both education groups narrows the gap between their errors."""
+    return reweighted_error_gap(fairness_table(spark, data_dir))
+
+
 def naive_error_by_education_group(spark: SparkSession, data_dir: str) -> DataFrame:
     return error_by_group(fairness_table(spark, data_dir), "violent", "lag1")
 

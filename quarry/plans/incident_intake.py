@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.datetime import parse_us_timestamp
+from quarry.functions.datetime import parse_us_timestamp, week_start
 from quarry.functions.text import normalize_spaces
 from quarry.operators import keyed_table
 from quarry.operators.dedup import latest_per_key
-from quarry.plans.incidents import US_TIMESTAMP_SQL
+from quarry.plans.incidents import US_TIMESTAMP_SQL, area_of
 from quarry.sources.sinks import write_table
 from quarry.sources.tables import read_table
 
@@ -146,10 +146,41 @@ def read_history(spark: SparkSession, table_path: str) -> DataFrame:
     return _with_spans(rows.dropDuplicates(["id", "valid_from"]))
 
 
+# What was known at the time
+
+
+def weekly_counts_as_known(history: DataFrame, later_weeks: int = 52) -> DataFrame:
+    """Incidents per area and Monday-start week as known when the week ended, ``later_weeks``
+    after that, and now.
+
+    ``history`` is that of ``revision_history``. A revision counts for the area and week that it
+    names itself, at every moment after it was made and up to the next one; so the moments at
+    which it counts follow from its own row, and a corrected date or beat moves an incident only
+    from then on. Revisions without a usable date or beat count nowhere.
+    """
+    placed = history.select("valid_from", "valid_to", area_of("beat").alias("area"),
+                            week_start(parse_us_timestamp("date")).alias("week_start")).where(
+        F.col("area").isNotNull() & F.col("week_start").isNotNull())
+
+    def known(weeks: int) -> Column:
+        moment = F.date_add("week_start", 7 * weeks).cast("timestamp_ntz")
+        return F.count_if((F.col("valid_from") < moment) & (F.col("valid_to").isNull() | (F.col("valid_to") >= moment)))
+
+    return (placed.groupBy("area", "week_start")
+            .agg(known(1).alias("known_at_end"), known(1 + later_weeks).alias("known_year_later"),
+                 F.count_if(F.col("valid_to").isNull()).alias("current"))
+            .where(F.greatest("known_at_end", "known_year_later", "current") > 0))
+
+
 # --------------------------------------------------------------------------------------
 # Jobs
 
 
+def weekly_counts_as_known_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly counts per area that a forecast made back then could have seen, beside today's."""
+    return weekly_counts_as_known(revision_history(read_table(spark, data_dir, "incidents")))
+
+
 def incident_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_incidents(read_table(spark, data_dir, "incidents"))
 
@@ -208,3 +239,18 @@ SELECT id, valid_from, lead(valid_from) OVER (PARTITION BY id ORDER BY valid_fro
        date, iucr, primary_type, beat, arrest
 FROM u
 """
+
+# Every moment is answered anew here: per id the last revision before it.
+WEEKLY_COUNTS_AS_KNOWN_SQL = f"""
+WITH h AS ({INCIDENT_REVISION_HISTORY_SQL}),
+r AS (SELECT id, valid_from, TRY_CAST(beat AS INTEGER) AS area,
+             CAST(date_trunc('week', {US_TIMESTAMP_SQL.format(c='date')}) AS DATE) AS week_start FROM h),
+m AS (SELECT DISTINCT week_start, kind, CASE kind WHEN 0 THEN week_start + 7 WHEN 1 THEN week_start + 371 ELSE DATE '9999-01-01' END AS at
+      FROM r, range(3) k(kind) WHERE week_start IS NOT NULL),
+k AS (SELECT m.week_start, m.kind, r.id, max_by(r.area, valid_from) FILTER (r.area IS NOT NULL) AS any_area,
+             max_by((r.area, r.week_start), valid_from) AS last
+      FROM m JOIN r ON r.valid_from < m.at GROUP BY 1, 2, 3)
+SELECT last[1] AS area, week_start, count(*) FILTER (kind = 0) AS known_at_end, count(*) FILTER (kind = 1) AS known_year_later,
+       count(*) FILTER (kind = 2) AS current
+FROM k WHERE last[2] = week_start AND last[1] IS NOT NULL GROUP BY 1, 2
+"""

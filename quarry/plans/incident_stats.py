@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.stats import student_t_two_sided_p
 from quarry.functions.text import normalize_spaces
-from quarry.operators.ranking import rank_global
+from quarry.operators.ranking import rank_bounded, rank_global
 from quarry.operators.sketches import approx_distinct
 from quarry.plans.incidents import (CURRENT_INCIDENTS_SQL, area_of, count_by_area_year,
                                     load_current)
@@ -58,11 +58,10 @@ def correlation_by_window(yearly: DataFrame, length: int = 5) -> DataFrame:
     return pairs.withColumn("previous_r", F.max("r").over(earlier))
 
 
-def pairwise_correlation(yearly: DataFrame, years: list[int]) -> DataFrame:
+def pair_correlations(yearly: DataFrame, years: list[int]) -> DataFrame:
     """Pearson r of every pair of areas' yearly counts; null when either series is constant.
 
-    Pairs meet on the year; every area has a count, 0 at least, for each. Correlations that are
-    equal but for rounding share a place in the order, which then goes by area.
+    Pairs meet on the year; every area has a count, 0 at least, for each.
     """
     n = len(years)
     flat = yearly_vectors(yearly, years).select("area", "sx", "sxx", F.posexplode("v").alias("at", "x"))
@@ -70,9 +69,38 @@ def pairwise_correlation(yearly: DataFrame, years: list[int]) -> DataFrame:
     pairs = (flat.join(other, "at").where(F.col("area") < F.col("area_b"))
              .groupBy("area", "area_b", "sx", "sxx", "sx_b", "sxx_b")
              .agg(F.sum(F.col("x") * F.col("x_b")).alias("sxy")))
-    r = _pearson(n, F.col("sxy"))
-    out = pairs.select(F.col("area").alias("area_a"), F.col("area_b"), r.alias("r"))
-    return rank_global(out, [F.round(F.abs("r"), 12).desc_nulls_last(), F.col("area_a"), F.col("area_b")])
+    return pairs.select(F.col("area").alias("area_a"), F.col("area_b"), _pearson(n, F.col("sxy")).alias("r"))
+
+
+def pairwise_correlation(yearly: DataFrame, years: list[int]) -> DataFrame:
+    """``pair_correlations``, strongest first, whatever the sign. Correlations that are equal but for
+    rounding share a place in the order, which then goes by area."""
+    return rank_global(pair_correlations(yearly, years), [F.round(F.abs("r"), 12).desc_nulls_last(), F.col("area_a"), F.col("area_b")])
+
+
+def adjacent_areas(boundaries: DataFrame) -> DataFrame:
+    """Pairs of areas, ``area_a < area_b``, whose borders have an edge in common.
+
+    A border is a ring of corners; an edge joins two different corners that follow each other, the
+    last being followed by the first. Where a ring starts, which way it runs and whether it repeats
+    its first corner make no difference. A border that is null, or holds a null corner or
+    coordinate, has no edges.
+    """
+    known = ~F.exists("border", lambda p: p.isNull() | p["x"].isNull() | p["y"].isNull())
+    following = F.concat(F.slice("border", 2, F.size("border")), F.slice("border", 1, 1))
+    edges = F.zip_with("border", following, lambda p, q: F.struct(F.least(p, q).alias("p"), F.greatest(p, q).alias("q")))
+    sides = (boundaries.where(known & (F.size("border") > 0))
+             .select(F.col("beat").cast("int").alias("area"), F.explode(edges).alias("edge")).where("edge.p != edge.q"))
+    other = sides.select(F.col("area").alias("area_b"), "edge")
+    return (sides.withColumnRenamed("area", "area_a").join(other, "edge").where("area_a < area_b")
+            .select("area_a", "area_b").distinct())
+
+
+def adjacent_correlation(correlations: DataFrame, adjacent: DataFrame) -> DataFrame:
+    """The correlations of adjacent areas, strongest first; at most a few neighbours per area."""
+    near = correlations.join(adjacent, ["area_a", "area_b"]).select("area_a", "area_b", F.round("r", 9).alias("r"))
+    return rank_bounded(near, [F.abs("r").desc_nulls_last(), F.col("area_a"), F.col("area_b")]) \
+        .withColumn("rank", F.col("rank").cast("long"))
 
 
 def welch_by_key(yearly: DataFrame, period_a: tuple[int, int], period_b: tuple[int, int],
@@ -135,6 +163,13 @@ def area_count_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairwise_correlation(yearly, CORRELATION_YEARS)
 
 
+def adjacent_area_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where neighbouring areas move together: correlation of their yearly counts, strongest first."""
+    yearly = count_by_area_year(load_current(spark, data_dir))
+    return adjacent_correlation(pair_correlations(yearly, CORRELATION_YEARS),
+                                adjacent_areas(read_table(spark, data_dir, "area_boundaries")))
+
+
 def area_count_correlation_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """When areas start or stop moving together, over five years at a time."""
     return correlation_by_window(count_by_area_year(load_current(spark, data_dir)))
@@ -173,6 +208,18 @@ SELECT area_a, area_b, r, row_number() OVER (ORDER BY round(abs(r), 12) DESC NUL
 FROM r
 """
 
+ADJACENT_AREA_CORRELATION_SQL = f"""
+WITH b AS (SELECT beat AS area, border, len(border) AS n FROM area_boundaries
+           WHERE len(list_filter(border, lambda p: p IS NULL OR p.x IS NULL OR p.y IS NULL)) = 0),
+i AS (SELECT area, border, n, unnest(range(1, n + 1)) AS k FROM b),
+s AS (SELECT area, border[k] AS p, border[k % n + 1] AS q FROM i),
+e AS (SELECT DISTINCT area, least((p.x, p.y), (q.x, q.y)) AS p, greatest((p.x, p.y), (q.x, q.y)) AS q FROM s
+      WHERE p.x != q.x OR p.y != q.y),
+a AS (SELECT DISTINCT a.area AS area_a, b.area AS area_b FROM e a JOIN e b ON a.p = b.p AND a.q = b.q AND a.area < b.area),
+c AS (SELECT area_a, area_b, round(r, 9) AS r FROM ({AREA_COUNT_CORRELATION_SQL}) JOIN a USING (area_a, area_b))
+SELECT area_a, area_b, r, row_number() OVER (ORDER BY abs(r) DESC NULLS LAST, area_a, area_b) AS rank FROM c
+"""
+
 AREA_COUNT_CORRELATION_BY_WINDOW_SQL = f"""
 WITH cur AS ({CURRENT_INCIDENTS_SQL}),
 c AS (SELECT area, year, count(*) AS n FROM cur WHERE area IS NOT NULL AND year IS NOT NULL GROUP BY 1, 2),

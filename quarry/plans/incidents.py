@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.datetime import (iso_week, iso_year, parse_us_timestamp, week_start)
+from quarry.functions.datetime import (iso_week, iso_year, parse_us_timestamp, week_start, year_month)
 from quarry.functions.text import lstrip_ws, normalize_spaces, string_prefix
 from quarry.operators.dedup import latest_per_key
 from quarry.operators.ranking import rank_bounded, top_k
@@ -144,6 +144,25 @@ def index_areas_by_frequency(area_counts: DataFrame) -> DataFrame:
     return ranked.select("area", "incidents", (F.col("_pos") - 1).cast("int").alias("area_index"))
 
 
+TOTAL_COLUMNS = ["area", "primary_type", "month"]
+
+
+def totals_by_level(current: DataFrame) -> DataFrame:
+    """Incidents and arrests by area, offence type and month, with every subtotal.
+
+    ``level`` names the columns that a row counts by, or is 'all'; the others are null. A null
+    value is a value of its own, told from a subtotal by ``level`` alone. Incidents are counted once
+    per combination of all three columns; the subtotals add up these few rows.
+    """
+    finest = current.groupBy("area", "primary_type", year_month("occurred").alias("month")).agg(
+        F.count(F.lit(1)).alias("incidents"), F.count_if("arrest").alias("arrests"))
+    names = F.concat_ws("+", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in TOTAL_COLUMNS])
+    totals = finest.cube(*TOTAL_COLUMNS).agg(
+        names.alias("level"), F.sum("incidents").alias("incidents"), F.sum("arrests").alias("arrests"))
+    return totals.select(F.when(F.col("level") == "", "all").otherwise(F.col("level")).alias("level"),
+                         *TOTAL_COLUMNS, "incidents", "arrests").where("incidents is not null")
+
+
 def update_delay_by_year(current: DataFrame, late_days: int = 365) -> DataFrame:
     """How late records settle: per occurrence year, incidents, mean and maximum days from
     occurrence to the latest update, and the share updated more than ``late_days`` later."""
@@ -194,6 +213,11 @@ def incidents_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_by_month(load_current(spark, data_dir))
 
 
+def incident_totals_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table behind a summary report: totals by area, offence type and month at all levels."""
+    return totals_by_level(load_current(spark, data_dir))
+
+
 def incident_update_delay_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per occurrence year: how long after occurrence incidents received their latest update."""
     return update_delay_by_year(load_current(spark, data_dir))
@@ -285,6 +309,15 @@ m AS (SELECT CAST(month(occurred) AS INTEGER) AS month, count(*) AS incidents
 SELECT month, incidents, incidents / sum(incidents) OVER () AS share FROM m
 """
 
+INCIDENT_TOTALS_BY_LEVEL_SQL = f"""
+WITH cur AS (SELECT area, primary_type, strftime(occurred, '%Y-%m') AS month, arrest FROM ({CURRENT_INCIDENTS_SQL}))
+""" + " UNION ALL ".join(
+    f"SELECT '{'+'.join(by) or 'all'}' AS level, "
+    + ", ".join(c if c in by else f"NULL AS {c}" for c in TOTAL_COLUMNS)
+    + ", count(*) AS incidents, count(*) FILTER (arrest) AS arrests FROM cur"
+    + (f" GROUP BY {', '.join(by)}" if by else " HAVING count(*) > 0")
+    for by in ([c for n, c in enumerate(TOTAL_COLUMNS) if level >> n & 1] for level in range(8)))
+
 TOP_BLOCK_PREFIXES_SQL = f"""
 WITH cur AS ({CURRENT_INCIDENTS_SQL}),
 c AS (SELECT substr(regexp_replace(block, '^\\s+', ''), 1, 5) AS prefix, count(*) AS incidents

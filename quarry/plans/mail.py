@@ -13,14 +13,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import strip_ws, unfold_header, whitespace_tokens
+from quarry.operators import keyed_table
 from quarry.operators.dedup import latest_per_key
 from quarry.operators.ranking import rank_global
-from quarry.sources.sinks import write_table
+from quarry.sources.file_tree import read_file_tree
+from quarry.sources.sinks import stored, write_table
 from quarry.sources.tables import read_table
 
-# Month abbreviations of RFC 2822 dates and their numbers.
-MONTHS = {"Jan": 1, "Feb": 2, "Mar": 3, "Apr": 4, "May": 5, "Jun": 6,
-          "Jul": 7, "Aug": 8, "Sep": 9, "Oct": 10, "Nov": 11, "Dec": 12}
+# Month abbreviations of RFC 2822 dates in calendar order.
+MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 
 # RFC 2822 date-time: optional day name, day, month name, year, hh:mm[:ss], zone, and an
 # optional trailing comment such as "(PST)". Groups: 1 day, 2 month, 3 year, 4 hour, 5 minute,
@@ -38,26 +39,24 @@ REASONS = ["no_to", "no_from", "no_date", "bad_date", "multipart"]
 
 def header_value(header: Column, name: str) -> Column:
     """Value of the first header ``name`` (case-insensitive) with its continuation lines;
-    null when the header is absent."""
-    pattern = rf"(?im)^{name}:([^\n]*+(?:\n[ \t][^\n]*+)*+)"
-    return F.when(header.rlike(rf"(?im)^{name}:"), F.regexp_extract(header, pattern, 1))
+    null when the header is absent. Only a newline ends a line (flag ``d``)."""
+    pattern = rf"(?imd)^{name}:([^\n]*+(?:\n[ \t][^\n]*+)*+)"
+    return F.when(header.rlike(rf"(?imd)^{name}:"), F.regexp_extract(header, pattern, 1))
 
 
 def parse_messages(files: DataFrame) -> DataFrame:
     """Every file parsed: row_key, modified, recipients, sender, month, body and ``reason``
     (null when the message is accepted, else the first failing check)."""
-    text = F.regexp_replace("content", "\r\n", "\n")
+    text = F.replace(F.col("content"), F.lit("\r\n"), F.lit("\n"))
     staged = files.select(F.col("path").alias("row_key"), "modified", text.alias("_text"))
     # A message that starts with a blank line has no headers.
-    staged = staged.withColumn("_text", F.when(F.col("_text").startswith("\n"), F.concat(F.lit("\n"), "_text"))
-                               .otherwise(F.col("_text")))
-    staged = staged.withColumn("_cut", F.locate("\n\n", F.col("_text")))
+    bare = F.col("_text").startswith("\n")
+    staged = staged.withColumn("_cut", F.when(bare, 0).otherwise(F.locate("\n\n", F.col("_text"))))
+    cut = F.col("_cut") > 0
     staged = staged.select(
         "row_key", "modified",
-        F.when(F.col("_cut") > 0, F.expr("substring(_text, 1, _cut - 1)"))
-        .otherwise(F.col("_text")).alias("_header"),
-        F.when(F.col("_cut") > 0, F.expr("substring(_text, _cut + 2)"))
-        .otherwise(F.lit("")).alias("body"))
+        F.when(cut, F.expr("substring(_text, 1, _cut - 1)")).when(bare, "").otherwise(F.col("_text")).alias("_header"),
+        F.when(cut | bare, F.expr("substring(_text, _cut + 2)")).otherwise("").alias("body"))
     h = F.col("_header")
     to = header_value(h, "to")
     sender = header_value(h, "from")
@@ -69,21 +68,18 @@ def parse_messages(files: DataFrame) -> DataFrame:
         strip_ws(sender).alias("sender"), sender.isNotNull().alias("_has_from"),
         strip_ws(date).alias("_date"),
         F.coalesce(F.lower(strip_ws(ctype)).startswith("multipart/"), F.lit(False)).alias("_multi"))
-    d = F.col("_date")
-    day = F.regexp_extract(d, RFC2822_DATE, 1).try_cast("int")
-    mon_name = F.regexp_extract(d, RFC2822_DATE, 2)
-    year = F.regexp_extract(d, RFC2822_DATE, 3).try_cast("int")
-    hour = F.regexp_extract(d, RFC2822_DATE, 4).try_cast("int")
-    minute = F.regexp_extract(d, RFC2822_DATE, 5).try_cast("int")
-    second = F.coalesce(F.regexp_extract(d, RFC2822_DATE, 6).try_cast("int"), F.lit(0))
-    month_map = F.create_map(*[x for k, v in MONTHS.items() for x in (F.lit(k), F.lit(v))])
-    mon = month_map[F.initcap(mon_name)]
-    real_day = F.try_make_timestamp_ntz(years=year, months=mon, days=day, hours=F.lit(0),
+    # One pass over the date cuts all its fields; seconds may be missing.
+    fields = F.split(F.regexp_replace("_date", RFC2822_DATE, "$1 $2 $3 $4 $5 $6"), " ")
+    dated = parsed.withColumn("_fields", F.when(F.col("_date").rlike(RFC2822_DATE), fields))
+    day, mon_name, year, hour, minute, second = (F.col("_fields")[n] for n in range(6))
+    mon = F.array_position(F.array(*map(F.lit, MONTHS)), F.initcap(mon_name)).cast("int")
+    real_day = F.try_make_timestamp_ntz(years=year.cast("int"), months=mon, days=day.cast("int"), hours=F.lit(0),
                                         mins=F.lit(0), secs=F.lit(0)).isNotNull()
-    valid = (d.rlike(RFC2822_DATE) & real_day & (hour <= 23) & (minute <= 59) & (second <= 60))
-    with_date = parsed.withColumns({
+    # Two digits each, so texts compare like numbers.
+    valid = real_day & (hour <= "23") & (minute <= "59") & (second <= "60")
+    with_date = dated.withColumns({
         "_valid_date": F.coalesce(valid, F.lit(False)),
-        "month": F.when(valid, F.format_string("%04d-%02d", year, mon)),
+        "month": F.when(valid, F.concat_ws("-", year, F.lpad(mon.cast("string"), 2, "0"))),
     })
     reason = (F.when(~F.col("_has_to"), "no_to")
               .when(~F.col("_has_from"), "no_from")
@@ -121,6 +117,24 @@ def rejects(files: DataFrame) -> DataFrame:
             .select("row_key", "modified", "reason"))
 
 
+RAW_MAIL = "path string, modified timestamp_ntz, content string"
+
+
+def load_folder(spark: SparkSession, folder: str, table_path: str, batch_id: int) -> None:
+    """Adds every file of a mail folder tree to the raw mail table.
+
+    Loading a tree again under a higher id replaces its files by path; under the same id it
+    changes nothing.
+    """
+    keyed_table.write_batch(read_file_tree(spark, folder), table_path, batch_id)
+
+
+def read_raw_mail(spark: SparkSession, table_path: str) -> DataFrame:
+    """One row per path of the raw mail table: the last write of the file."""
+    rows = keyed_table.read_batches(spark, table_path, RAW_MAIL)
+    return keyed_table.newest(rows, ["path"], [F.col("modified").desc()]).select("path", "modified", "content")
+
+
 def run_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write the message table partitioned by month and the rejects list.
 
@@ -237,7 +251,7 @@ def mail_by_sender_month(spark: SparkSession, data_dir: str, sender: str = DEFAU
 
 
 def mail_cell_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    return export_cells(message_table(_files(spark, data_dir)))
+    return export_cells(stored(message_table(_files(spark, data_dir)), "messages"))
 
 
 def mail_monthly_volume_by_sender(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import scratch_path
+
 
 def _csv(writer, sep: str, header: bool):
     # Values are written exactly: the CSV writer would otherwise trim their white space.
@@ -48,3 +50,13 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a table in the shared checkpoint folder, for results that are read several times.
+
+    What lies before it runs once, and lost executors lose nothing of it.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

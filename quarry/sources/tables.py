@@ -20,22 +20,6 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
-def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file: ``path`` (last two path segments, ``folder/file``), ``modified``
-    (file modification time) and ``content``, the shape of a raw mail table.
-
-    ``wholetext`` must be passed to ``text()`` itself; set as an option it is ignored.
-    Files whose names start with ``_`` or ``.`` are skipped by Spark's file listing.
-    """
-    # File paths are URL-encoded, except for plus signs.
-    key = F.replace(F.substring_index(F.col("_metadata.file_path"), "/", -2), F.lit("+"), F.lit("%2B"))
-    return spark.read.text(path, wholetext=True).select(
-        F.url_decode(key).alias("path"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified"),
-        F.col("value").alias("content"),
-    )
-
-
 def read_csv_table(spark: SparkSession, path: str, schema: str | None = None,
                    header: bool = True) -> DataFrame:
     """Header CSV with an explicit schema; types are inferred (one extra pass) only when

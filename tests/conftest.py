@@ -10,7 +10,7 @@ import pytest
 from quarry.session import build_session, ensure_checkpoint_dir
 
 TABLES = ["incidents", "area_profiles", "trade_bars", "ratings", "mail_files", "ngram_lines",
-          "song_lines"]
+          "song_lines", "area_boundaries"]
 
 
 def data_root() -> str:

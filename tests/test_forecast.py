@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -101,3 +103,32 @@ def test_fairness_test_only_scoring(spark, sf001):
     table = fc.fairness_feature_table(spark, sf001)
     scored = fc.fairness_scores(table, trees=5, score="test")
     assert scored.where("side = 'train'").count() == 0 and scored.count() > 0
+
+
+def test_next_week_forecast(spark, sf001):
+    panel = fc.weekly_incident_panel(spark, sf001)
+    counts = {(r.area, r.week_start): r.violent for r in panel.collect()}
+    last = max(week for _, week in counts)
+    got = fc.next_week_violent_forecast(spark, sf001).collect()
+    assert sorted(r.area for r in got) == sorted({area for area, _ in counts})
+    back = lambda area, weeks: counts[area, last - dt.timedelta(weeks=weeks)]
+    assert all((r.week_start, r.lag1, r.lag4) == (last + dt.timedelta(weeks=1), back(r.area, 0), back(r.area, 3)) for r in got)
+    labels = [r.violent for r in fc.weekly_lag_features(spark, sf001).collect()]
+    assert all(min(labels) <= r.prediction <= max(labels) for r in got)
+
+
+@pytest.mark.parametrize("weeks", [0, 4, 5])
+def test_next_week_forecast_needs_five_weeks(spark, weeks):
+    rows = [(area, dt.date(2020, 1, 6) + dt.timedelta(weeks=w), 3, 1) for area in (1, 2) for w in range(weeks)]
+    counts = spark.createDataFrame(rows, "area int, week_start date, incidents long, violent long")
+    assert fc.next_week_forecast(counts, trees=2).count() == (2 if weeks == 5 else 0)
+
+
+def test_groups_weigh_the_same_in_the_reweighted_audit(spark, sf001):
+    table = fc.fairness_feature_table(spark, sf001).persist()
+    got = {r.group: r for r in fc.reweighted_error_gap(table, trees=5).collect()}
+    assert sum(r.rows for r in got.values()) == table.count()
+    assert got["high"].rows * got["high"].weight == pytest.approx(got["low"].rows * got["low"].weight)
+    plain = {r.group: r.mae for r in fc.error_by_group(fc.fairness_scores(table, trees=5), "violent", "prediction").collect()}
+    assert {g: r.mae_plain for g, r in got.items()} == pytest.approx(plain)
+    assert all(r.mae_weighted != r.mae_plain for r in got.values())

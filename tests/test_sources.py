@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from quarry.plans import mail
-from quarry.sources.tables import read_csv_table, read_text_lines, read_whole_files, split_lines
+from quarry.sources.file_tree import read_file_tree
+from quarry.sources.tables import read_csv_table, read_text_lines, split_lines
 
 # Invented messages, made up for the test.
 TREE = {
@@ -21,7 +24,7 @@ def test_mail_tree_ingest(spark, scratch):
         os.makedirs(f"{scratch}/{folder}", exist_ok=True)
         with open(f"{scratch}/{folder}/{name}", "w", encoding="utf-8") as fh:
             fh.write(text)
-    files = read_whole_files(spark, f"{scratch}/*/*")
+    files = read_file_tree(spark, scratch)
     assert sorted(r.path for r in files.collect()) == sorted(TREE)
     msgs = {r.row_key: r for r in mail.message_table(files).collect()}
     assert set(msgs) == {"box-a/1.", "box-a/10."}
@@ -30,6 +33,35 @@ def test_mail_tree_ingest(spark, scratch):
     assert [r.reason for r in mail.rejects(files).collect()] == ["no_to"]
 
 
+def write_files(root: str, files: dict[str, bytes]) -> None:
+    for path, content in files.items():
+        os.makedirs(os.path.dirname(f"{root}/{path}"), exist_ok=True)
+        with open(f"{root}/{path}", "wb") as file:
+            file.write(content)
+
+
+@pytest.mark.parametrize("scheme", ["", "file://"])
+def test_every_file_of_a_tree_is_read(spark, scratch, scheme):
+    names = ["_a", ".b", "c", "SUCCESS", "_SUCCESS", "é ü%20+.", "x=1"]
+    files = {f"{folder}/{name}": f"{name}\r\nend\n".encode() for folder in ["_box", ".box", "box", "k=v"] for name in names}
+    files |= {"box/empty": b"", "box/long": b"0123456789" * 1_000_000}
+    write_files(scratch, files | {"beside": b"x", "box/inner/deeper": b"x"})
+    got = {r.path: r.content.encode() for r in read_file_tree(spark, f"{scheme}{scratch}").collect()}
+    assert got == files
+
+
+def test_loading_a_folder_again_replaces_files(spark, scratch):
+    tree, table = f"{scratch}/tree", f"{scratch}/table"
+    write_files(tree, {"a/_1": b"old", "a/.2": b"same"})
+    os.utime(f"{tree}/a/_1", (1_000_000_000, 1_000_000_000))
+    mail.load_folder(spark, tree, table, 1)
+    write_files(tree, {"a/_1": b"new", "b/3": b"added"})
+    for batch in (2, 2, 3):
+        mail.load_folder(spark, tree, table, batch)
+        assert sorted((r.path, r.content) for r in mail.read_raw_mail(spark, table).collect()) == [
+            ("a/.2", "same"), ("a/_1", "new"), ("b/3", "added")]
+
+
 def test_csv_keeps_codes_as_text(spark, scratch):
     with open(f"{scratch}/t.csv", "w") as fh:
         fh.write('ID,IUCR,Block\n1,0110,"001XX N A, ST"\n2,031A,002XX S B AVE\n')
