@@ -2,8 +2,9 @@
 
 Documents are sets of word shingles; two are linked when the Jaccard similarity of their sets
 reaches a threshold. Documents are first compared with a few leaders. Those that leaders do not
-connect are partitioned into small groups of similar ones; a document is compared with the members
-of a group only if its overlap with the union of their tokens allows a link.
+connect are partitioned into small groups of similar ones, each stored with the union of its tokens.
+Groups meet in pairs; one is opened, and its members compared, only if the tokens that a document of
+the other shares with its union allow a link.
 
 Which groups a document must be held against follows from signatures. A set is cut into parts by
 a hash of its tokens. Linked sets differ in few tokens, so of more parts than that at least one is
@@ -22,7 +23,6 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,8 +31,6 @@ from quarry.sources.tables import read_table
 
 #: Tokens of all documents in a group of the matrix, about.
 GROUP_TOKENS = 32_000
-#: Documents held against a group in one task, about.
-QUERIES = 1000
 #: Sizes of the sets in a group differ by this factor at most.
 SIZE_STEP = 1.1
 #: Parts are shared among sets up to the same size limit; limits grow by this factor.
@@ -180,9 +178,11 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Dat
         "signatures": _arrays([signatures(s, percent) if len(s) else s for s in sets])}),
         "doc_id long, n_shingles long, digest binary, signatures array<long>"), "signatures")
 
-    firsts = signed.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    members = written(signed.select("doc_id", "n_shingles", "digest").join(firsts, "digest", "left").drop("digest"),
-                      "sets")
+    repeated = written(signed.where("digest is not null").groupBy("digest")
+                       .agg(F.min("doc_id").alias("least_id"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "repeated-sets")
+    first_id = F.when(F.col("digest").isNotNull(), F.coalesce("least_id", "doc_id")).alias("first_id")
+    members = written(signed.select("doc_id", "n_shingles", "digest").join(sized(repeated), "digest", "left")
+                      .select("doc_id", "n_shingles", first_id), "sets")
     copies = written(members.where("doc_id != first_id").select("doc_id").distinct(), "equal-sets")
     parts = (signed.join(sized(copies), "doc_id", "left_anti").where("n_shingles > 0")
              .select("doc_id", F.explode("signatures").alias("part")))
@@ -208,10 +208,10 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Dat
 def _unsettled_links(shared: DataFrame, sets: DataFrame, led: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) between documents that share a part and that no leaders connect.
 
-    Groups hold documents with a common leader and similar set sizes. A document is held against
-    a group if their groups share a part and hold several components, sizes allow a link, and so
-    does its overlap with the group's tokens. ``b`` stands for its whole component, so a document
-    has at most one link to each.
+    Groups hold documents with a common leader and similar set sizes. Two groups are held against
+    each other if they share a part and hold several components, sizes allow a link, and so does
+    the overlap of a document of one with the tokens of the other. ``b`` stands for its whole
+    component, and links that connect nothing new between two groups are left out.
     """
     steps = math.ceil(math.log(100 / percent) / math.log(SIZE_STEP))
     home = shared.groupBy("doc_id").agg(F.min_by("leader", F.xxhash64("leader")).alias("home"))
@@ -232,45 +232,92 @@ def _unsettled_links(shared: DataFrame, sets: DataFrame, led: DataFrame, percent
              .where(~settled & (F.col("group") <= F.col("other_group"))
                     & (F.abs(F.col("step") - F.col("other_step")) <= steps))
              .select("group", "other_group").distinct())
-    queries = written(placed.join(pairs, "group").select("doc_id", "label", F.col("other_group").alias("group")), "queries")
+    pairs = written(pairs, "group-pairs")
+    member = F.struct("doc_id", "label", "tokens")
+    groups = written(placed.join(sets, "doc_id").groupBy("group").agg(F.collect_list(member).alias("members"))
+                     .withColumn("union", F.array_distinct(F.flatten("members.tokens"))), "token-groups")
+    queries = groups.select("group", F.col("members.doc_id").alias("doc_ids"), F.col("members.label").alias("labels"),
+                            F.col("members.tokens").alias("tokens"))
+    unions = groups.select(F.col("group").alias("other_group"), "union")
+    near = written(pairs.join(queries.select("group", "tokens"), "group").join(unions, "other_group")
+                   .select("group", "other_group", "tokens", "union").mapInArrow(_overlapping(percent), "group long, other_group long"),
+                   "near-groups")
+    others = queries.select(F.col("group").alias("other_group"), F.col("labels").alias("other_labels"),
+                            F.col("tokens").alias("other_tokens"))
+    return near.join(queries, "group").join(others, "other_group").mapInArrow(_compared(percent), "a long, b long")
+
+
+def _token_sets(column: pa.Array) -> list[list[np.ndarray]]:
+    """The token sets of each row's documents."""
+    return [[tokens.values.to_numpy() for tokens in row] for row in column]
+
+
+def _overlapping(percent: int):
+    """Pairs of groups of which a document of the first may be linked with one of the other: enough of
+    its tokens are in the other's union."""
 
-    rounds = queries.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / QUERIES).cast("int").alias("rounds"))
-    asked = (queries.join(rounds, "group").join(sets, "doc_id").select(
-        F.col("group").alias("asked_group"), F.pmod(F.hash("doc_id"), "rounds").alias("asked_round"), "doc_id",
-        F.col("label").alias("asked_label"), F.col("tokens").alias("asked_tokens")))
-    matrix = (placed.join(rounds, "group").join(sets, "doc_id").select(
-        "group", F.explode(F.sequence(F.lit(0), F.col("rounds") - 1)).alias("round"), "label", "tokens"))
-    return matrix.groupBy("group", "round").cogroup(asked.groupBy("asked_group", "asked_round")).applyInArrow(
-        _compared(percent), "a long, b long")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for sets, union in zip(_token_sets(batch["tokens"]), batch["union"]):
+                held = np.isin(np.concatenate(sets), union.values.to_numpy())
+                sizes = np.array([len(s) for s in sets])
+                common = np.add.reduceat(held, np.cumsum(sizes) - sizes, dtype=np.int64)
+                keep.append(bool((100 * common >= percent * sizes).any()))
+            yield batch.select(["group", "other_group"]).filter(pa.array(keep, pa.bool_()))
+
+    return run
 
 
 def _compared(percent: int):
-    """Links between the documents held against a group and the components of its members."""
-
-    def run(members: pa.Table, queries: pa.Table) -> pa.Table:
-        sizes = pc.list_value_length(members["tokens"]).to_numpy()
-        labels = members["label"].to_numpy()
-        tokens = pc.list_flatten(members["tokens"]).to_numpy()
-        order = np.argsort(tokens)
-        tokens, owners = tokens[order], np.repeat(np.arange(len(sizes)), sizes)[order]
-        found = []
-        for doc_id, label, query in zip(queries["doc_id"].to_pylist(), queries["asked_label"].to_pylist(),
-                                        queries["asked_tokens"]):
-            query = query.values.to_numpy()
-            first, last = (np.searchsorted(tokens, query, side) for side in ("left", "right"))
-            if 100 * np.count_nonzero(last > first) < percent * len(query):
-                continue
-            count = last - first
-            at = np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
-            common = np.bincount(owners[at], minlength=len(sizes))
-            near = 100 * common >= percent * (sizes + len(query) - common)
-            found += [(doc_id, other) for other in np.unique(labels[near]).tolist() if other != label]
-        a, b = zip(*found) if found else ((), ())
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+    """Links between the documents of a group and the components of another's members."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for doc_ids, labels, queries, other_labels, members in zip(
+                    batch["doc_ids"].to_pylist(), batch["labels"].to_pylist(), _token_sets(batch["tokens"]),
+                    batch["other_labels"], _token_sets(batch["other_tokens"])):
+                found += _links(doc_ids, labels, queries, other_labels.values.to_numpy(), members, percent)
+            a, b = zip(*found) if found else ((), ())
+            yield pa.RecordBatch.from_pydict({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
     return run
 
 
+def _links(doc_ids: list[int], labels: list[int], queries: list[np.ndarray], other_labels: np.ndarray,
+           members: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Enough links between two groups to connect all components that any of their links connect."""
+    joined: dict[int, int] = {}
+
+    def component(label: int) -> int:
+        while label in joined:
+            label = joined[label]
+        return label
+
+    sizes = np.array([len(m) for m in members])
+    tokens = np.concatenate(members)
+    order = np.argsort(tokens)
+    tokens, owners = tokens[order], np.repeat(np.arange(len(sizes)), sizes)[order]
+    found = []
+    for doc_id, label, query in zip(doc_ids, labels, queries):
+        if (other_labels == label).all():
+            continue
+        first, last = (np.searchsorted(tokens, query, side) for side in ("left", "right"))
+        count = last - first
+        if 100 * np.count_nonzero(count) < percent * len(query):
+            continue
+        at = np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
+        common = np.bincount(owners[at], minlength=len(sizes))
+        near = 100 * common >= percent * (sizes + len(query) - common)
+        for other in np.unique(other_labels[near]).tolist():
+            a, b = component(label), component(other)
+            if a != b:
+                joined[a] = b
+                found.append((doc_id, other))
+    return found
+
+
 def keep_one_of_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with only the document of smallest id from each linked group."""
     dropped = written(similar_documents(docs, words, percent).where("doc_id != component_id").select("doc_id"),

@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 from array import array
 
+import numpy as np
 import pytest
 
-from quarry.llm import html_text, secret_scan, source_mix
+from quarry.llm import html_text, secret_scan, similarity_join, source_mix
 from quarry.llm.packing import WordTokenizer
 
 
@@ -45,3 +46,27 @@ def test_very_long_white_space_is_tokenized(text):
 
 def test_blocks_of_equal_length():
     assert html_text.main_text("<p>aaaaa</p>" * 3) == "\n\n".join(["aaaaa"] * 3)
+
+
+def test_near_copies_of_one_text_stay_cheap(spark, monkeypatch):
+    """Few pairs of such texts are linked, so leaders leave most of the work to the groups."""
+    random = np.random.default_rng(3)
+    base = [f"w{k}" for k in random.integers(0, 5000, 200)]
+    made = {}
+    keep = similarity_join.written
+
+    def counted(df, name):
+        table = keep(df, name)
+        made[name] = table.count()
+        return table
+
+    monkeypatch.setattr(similarity_join, "written", counted)
+    rows = []
+    for doc_id in range(1500):
+        text = list(base)
+        for at in random.integers(0, 200, 3):
+            text[at] = f"new{random.integers(0, 10 ** 9)}"
+        rows.append((doc_id, " ".join(text)))
+    got = similarity_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), 5, 80)
+    assert got.select("component_id").distinct().count() == 1
+    assert made["group-pairs"] < 100 and made["compared"] < 2 * len(rows)
