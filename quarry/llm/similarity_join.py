@@ -2,7 +2,7 @@
 
 Documents are sets of word shingles; two are linked when the Jaccard similarity of their sets
 reaches a threshold. Documents are first compared with a few leaders. Those that leaders do not
-connect are partitioned into small groups of similar ones, each stored with the union of its tokens.
+connect are partitioned into small groups of similar ones, each with the union of its tokens.
 Groups meet in pairs; one is opened, and its members compared, only if the tokens that a document of
 the other shares with its union allow a link.
 
@@ -233,12 +233,14 @@ def _unsettled_links(shared: DataFrame, sets: DataFrame, led: DataFrame, percent
                     & (F.abs(F.col("step") - F.col("other_step")) <= steps))
              .select("group", "other_group").distinct())
     pairs = written(pairs, "group-pairs")
+    open_groups = written(pairs.select("group").union(pairs.select("other_group")).distinct(), "open-groups")
     member = F.struct("doc_id", "label", "tokens")
-    groups = written(placed.join(sets, "doc_id").groupBy("group").agg(F.collect_list(member).alias("members"))
-                     .withColumn("union", F.array_distinct(F.flatten("members.tokens"))), "token-groups")
+    # Not stored: the token sets already are, and a second copy of them would take as much room again.
+    groups = (placed.join(sized(open_groups), "group", "left_semi").join(sets, "doc_id")
+              .groupBy("group").agg(F.collect_list(member).alias("members")))
     queries = groups.select("group", F.col("members.doc_id").alias("doc_ids"), F.col("members.label").alias("labels"),
                             F.col("members.tokens").alias("tokens"))
-    unions = groups.select(F.col("group").alias("other_group"), "union")
+    unions = groups.select(F.col("group").alias("other_group"), F.array_distinct(F.flatten("members.tokens")).alias("union"))
     near = written(pairs.join(queries.select("group", "tokens"), "group").join(unions, "other_group")
                    .select("group", "other_group", "tokens", "union").mapInArrow(_overlapping(percent), "group long, other_group long"),
                    "near-groups")
