@@ -146,18 +146,18 @@ def furniture(named: list[Named]) -> list[bool]:
     Comments always are. Others are unless they hold an article, or half of the text outside links and comments
     of an article or of a page without one.
     """
-    comments = [n.comments for n in named]
+    for element in named[:0:-1]:
+        named[element.around].article |= element.article
+    left_out = [False] * len(named)
     for at, element in enumerate(named):
-        comments[at] = element.comments or comments[element.around]
-        if comments[at]:
-            element.text = 0
+        beside = named[0].article and not element.inside and not element.article
+        left_out[at] = left_out[element.around] or element.comments or beside
+        element.text *= not left_out[at]
     for element in named[:0:-1]:
         named[element.around].text += element.text
-        named[element.around].article |= element.article
-    left_out = comments
-    for at, element in enumerate(named[1:], 1):
-        part = 2 * element.text < named[0].text or named[0].article and not element.inside
-        left_out[at] = left_out[at] or left_out[element.around] or part and not element.article
+    for at, element in enumerate(named):
+        small = not element.article and 2 * element.text < named[0].text
+        left_out[at] = left_out[at] or left_out[element.around] or small
     return left_out
 
 
