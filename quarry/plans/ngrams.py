@@ -67,6 +67,37 @@ def substring_average_by_words(hits: DataFrame) -> DataFrame:
             .withColumn("average", F.col("total") / F.col("words")))
 
 
+#: Chi-squared value with one degree of freedom at a significance of 0.05.
+SIGNIFICANT = 3.841
+
+
+def pair_association(records: DataFrame, least: float = SIGNIFICANT) -> DataFrame:
+    """Word pairs that occur more often than their words' frequencies explain, by log-likelihood ratio.
+
+    ``word1, word2, occurrences, expected, score``, for scores of at least ``least``. All years count
+    together; only the totals of pairs and words meet, never two pairs.
+    """
+    pairs = (records.where((F.size("words") == 2) & (F.col("occurrences") > 0))
+             .groupBy(F.get("words", F.lit(0)).alias("word1"), F.get("words", F.lit(1)).alias("word2"))
+             .agg(F.sum("occurrences").alias("occurrences")))
+    of_word = lambda word: pairs.groupBy(word).agg(F.sum("occurrences").alias(f"of_{word}"))
+    totals = (pairs.join(of_word("word1"), "word1").join(of_word("word2"), "word2")
+              .withColumn("n", pairs.select(F.sum("occurrences")).scalar()))
+    both, first, second, n = (F.col(c) for c in ("occurrences", "of_word1", "of_word2", "n"))
+    expected = first.cast("double") * second / n
+    # The four counts differ from what is expected by the same amount, so large counts lose no digits.
+    more = both - F.col("expected")
+
+    def share(count, row, column, difference):
+        return F.when(count > 0, count * F.log1p(difference / (row.cast("double") * column / n))).otherwise(0.0)
+
+    score = 2 * (share(both, first, second, more) + share(first - both, first, n - second, -more)
+                 + share(second - both, n - first, second, -more)
+                 + share(n - first - second + both, n - first, n - second, more))
+    return (totals.withColumn("expected", expected).where(both > F.col("expected"))
+            .select("word1", "word2", "occurrences", "expected", score.alias("score")).where(F.col("score") >= least))
+
+
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_ngrams(read_table(spark, data_dir, "ngram_lines"))
 
@@ -87,6 +118,11 @@ def ngram_substring_average_by_words(spark: SparkSession, data_dir: str) -> Data
     return substring_average_by_words(substring_hits(_records(spark, data_dir)))
 
 
+def word_pair_association(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fixed phrases of the corpus: pairs of words that stand together more often than chance allows."""
+    return pair_association(_records(spark, data_dir))
+
+
 _WS = r"\t\n\x0b\f\r\x1c-\x1f\x85\p{Z}"
 
 PARSED_NGRAMS_SQL = f"""
@@ -118,3 +154,14 @@ NGRAM_SUBSTRING_AVERAGE_BY_WORDS_SQL = f"""
 SELECT year, substring, CAST(sum(hits) AS BIGINT) AS words, CAST(sum(value) AS BIGINT) AS total,
        sum(value) / sum(hits) AS average FROM ({_HITS_SQL}) GROUP BY 1, 2
 """
+
+WORD_PAIR_ASSOCIATION_SQL = f"""
+WITH p AS (SELECT words[1] AS word1, words[2] AS word2, sum(occurrences)::DOUBLE AS a FROM ({NGRAM_PARSE_SQL})
+           WHERE len(words) = 2 AND occurrences > 0 GROUP BY 1, 2),
+t AS (SELECT *, sum(a) OVER (PARTITION BY word1) AS r, sum(a) OVER (PARTITION BY word2) AS c, sum(a) OVER () AS n FROM p),
+cell AS (SELECT word1, word2, a::BIGINT AS occurrences, r * c / n AS expected,
+                unnest([{{'k': a, 'e': r * c / n}}, {{'k': r - a, 'e': r * (n - c) / n}}, {{'k': c - a, 'e': (n - r) * c / n}},
+                        {{'k': n - r - c + a, 'e': (n - r) * (n - c) / n}}]) AS f FROM t)
+SELECT word1, word2, occurrences, expected, 2 * sum(CASE WHEN f.k > 0 THEN f.k * ln(f.k / f.e) ELSE 0 END) AS score
+FROM cell WHERE occurrences > expected GROUP BY ALL HAVING score >= {SIGNIFICANT}
+"""

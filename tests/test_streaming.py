@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import keyed_table
-from quarry.plans import incident_intake, incidents, mail, trades
+from quarry.plans import bursts, incident_intake, incidents, mail, trades
 from quarry.streaming import common
 from quarry.streaming import incidents as si
 from quarry.streaming import others as so
@@ -72,6 +72,28 @@ def test_weekly_area_counts_stream(spark, odd, scratch):
                      rows_of_spark(incidents.weekly_counts_by_area(spark, odd)))
 
 
+def test_burst_stream(spark, odd, scratch):
+    folder = run_in_two_sittings(spark, odd, "incidents", scratch, si.start_bursts)
+    # Wider gaps than usual, as the small table has few incidents in an area.
+    rule = {"gap_hours": 24 * 60, "least": 2}
+    want = rows_of_spark(bursts.find_bursts(incidents.load_current(spark, odd), **rule))
+    assert len(want) > 100
+    assert_same_rows(rows_of_spark(si.read_final_bursts(spark, folder, **rule)), want)
+    assert si.read_late_incidents(spark, folder).count() > 0
+
+
+def test_late_incident_joins_two_bursts(spark, scratch):
+    schema = "id long, updated_on string, date string, beat string"
+    row = lambda i, day, hour: (i, "01/01/2022 01:00:00 AM", f"{day} {hour:02d}:00:00 AM", "0101")
+    early = [row(1, "01/05/2020", 1), row(2, "01/05/2020", 2), row(3, "01/05/2020", 9), row(4, "01/05/2020", 10), row(5, "06/05/2020", 1)]
+    for batch_id, rows in [(0, early), (1, [row(6, "01/05/2020", 5)]), (1, [row(6, "01/05/2020", 5)])]:
+        si.append_by_lateness(spark.createDataFrame(rows, schema), scratch, batch_id)
+    count = lambda found: sorted(r.incidents for r in found.collect())
+    assert count(si.read_running_bursts(spark, scratch, least=2)) == [2, 2]
+    assert count(si.read_final_bursts(spark, scratch, least=2)) == [5]
+    assert [r.id for r in si.read_late_incidents(spark, scratch).collect()] == [6]
+
+
 def test_mail_stream(spark, odd, scratch):
     folder = run_in_two_sittings(spark, odd, "mail_files", scratch, so.start_mail_ingest)
     assert_same_rows(rows_of_spark(so.read_mail_messages(spark, folder)),

@@ -111,3 +111,13 @@ def test_ingest_writes_month_partitions(spark, odd, scratch):
     assert stored.count() == mail.mail_ingest(spark, odd).count()
     plan = stored.where("month = '2002-02'")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(month" in plan
+
+
+def test_word_pairs_that_belong_together(spark, odd, sf001):
+    for data_dir in (odd, sf001):
+        check_against_sql(ngrams.word_pair_association(spark, data_dir), data_dir, ngrams.WORD_PAIR_ASSOCIATION_SQL)
+    lines = ["New York\t2000\t900\t1", "new york\t2001\t100\t1", "new car\t2000\t50\t1", "old car\t2000\t500\t1", "old york\t2000\t5\t1",
+             "no use\t2000\t0\t1"]
+    found = ngrams.pair_association(ngrams.parse_ngrams(spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")))
+    assert {(r.word1, r.word2): r.occurrences for r in found.collect()} == {("new", "york"): 1000, ("old", "car"): 500}
+    assert ngrams.pair_association(ngrams.parse_ngrams(spark.createDataFrame([], "line_id long, line string"))).count() == 0
