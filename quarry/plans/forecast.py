@@ -8,6 +8,8 @@ range, with no cross join), the frequency index of areas, the lags and the model
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.datetime import iso_week, iso_year, week_start
 from quarry.plans.incidents import CURRENT_INCIDENTS_SQL, index_areas_by_frequency, load_current
+from quarry.sources.sinks import stored
 from quarry.sources.tables import read_table
 
 # Offence codes counted as violent (text, leading zeros kept).
@@ -187,6 +190,26 @@ def weekly_violent_forecast_metrics(spark: SparkSession, data_dir: str) -> DataF
     return regression_metrics(weekly_violent_forecast(spark, data_dir))
 
 
+def compare_features(data: DataFrame, sets: dict[str, list[str]], trees: int = 20) -> DataFrame:
+    """``features, test_rows, mae, r2``: the forest's test error for each named set of columns.
+
+    All are scored on the same test rows, as is ``last_week``, which takes last week's count as the forecast.
+    """
+    test = hash_split(data, ["area", "week_start"], 0.3, 42).where(F.col("side") == "test")
+    scored = {name: forecast_predictions(data, trees, columns) for name, columns in sets.items()}
+    scored["last_week"] = test.withColumn("prediction", F.col("lag1"))
+    rows = [regression_metrics(found).select(F.lit(name).alias("features"), F.col("rows").alias("test_rows"), "mae", "r2")
+            for name, found in scored.items()]
+    return reduce(DataFrame.unionByName, rows)
+
+
+def forecast_feature_comparison(spark: SparkSession, data_dir: str, codes: tuple[str, ...] = VIOLENT_CODES,
+                                sets: dict[str, list[str]] | None = None) -> DataFrame:
+    """Whether the weekly forecast gains from calendar features, and from a model at all."""
+    sets = sets or {"short": ["lag1", "lag4", "area_index"], "full": FORECAST_FEATURES}
+    return compare_features(stored(model_input(spark, data_dir, codes), "forecast-input"), sets)
+
+
 def next_week_forecast(counts: DataFrame, trees: int = 20) -> DataFrame:
     """Every area's violent incidents in the week after the panel ends: ``area, week_start, lag1, lag4,
     prediction``.

@@ -132,3 +132,14 @@ def test_groups_weigh_the_same_in_the_reweighted_audit(spark, sf001):
     plain = {r.group: r.mae for r in fc.error_by_group(fc.fairness_scores(table, trees=5), "violent", "prediction").collect()}
     assert {g: r.mae_plain for g, r in got.items()} == pytest.approx(plain)
     assert all(r.mae_weighted != r.mae_plain for r in got.values())
+
+
+def test_feature_sets_are_scored_on_the_same_rows(spark, sf001):
+    got = {r.features: r for r in fc.forecast_feature_comparison(spark, sf001).collect()}
+    assert set(got) == {"short", "full", "last_week"}
+    split = fc.incident_panel_split(spark, sf001).where("side = 'test'")
+    assert {r.test_rows for r in got.values()} == {split.count()}
+    whole = fc.weekly_violent_forecast_metrics(spark, sf001).first()
+    assert got["full"].mae == pytest.approx(whole.mae, rel=0.02)
+    naive = fc.lagged_panel(spark, sf001).join(split, ["area", "week_start"]).agg(F.avg(F.abs(F.col("violent") - F.col("lag1")))).first()[0]
+    assert got["last_week"].mae == pytest.approx(naive)
