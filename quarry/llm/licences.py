@@ -36,8 +36,15 @@ VERSIONED_NAMES = {
     "MulanPSL-2.0": ("mulan permissive software licen[sc]e", "2.0"), "PHP-3.01": ("php licen[sc]e", "3.01"),
 }
 GPL = (r"(?:gnu general public licen[sc]e|(?:gnu )?gpl) ?(?:as published by the free software foundation )?"
-       r"(?:version |v ?)?{}(?: 0)?\b")
+       r"(?:version |v ?)?{}(?: 0)?+\b")
 LATER = r"(?{} (?:of the licen[sc]e )?or (?:at your option )?(?:any )?later)"
+#: Relatives of the GPL: their name's own word, short name and version.
+GNU_RELATIVES = {
+    "LGPL-2.0": ("(?:lesser|library)", "lgpl", "2(?! 1)(?: 0)?+"), "LGPL-2.1": ("(?:lesser|library)", "lgpl", "2 1"),
+    "LGPL-3.0": ("(?:lesser|library)", "lgpl", "3(?: 0)?+"), "AGPL-3.0": ("affero", "agpl", "3(?: 0)?+"),
+}
+GNU_RELATIVE = (r"(?:(?:gnu )?{} general public licen[sc]e|(?:gnu )?{}) ?(?:as published by the free software foundation )?"
+                r"(?:either )?(?:version |v ?)?{}\b")
 #: What stands before a name that does not apply.
 NEGATED = re.compile(r"\b(?:not|never)(?: be)?(?: (?:released|licensed|distributed|available|published))?(?: under)?(?: the)?(?: terms of the)? $")
 #: Known sentences: identifier and pattern over normalised text (lower case, words and numbers only).
@@ -56,6 +63,8 @@ SENTENCES = {
     "bsd-source": r"redistributions of source code must retain the above copyright notice",
     "bsd-binary": r"redistributions in binary form must reproduce the above copyright notice",
     "bsd-endorse": r"be used to endorse or promote products derived from this software",
+    "named:BSD-3-Clause": r"(?:bsd 3 clause|(?:3|three) clause bsd|(?:new|modified|revised) bsd licen[sc]e)",
+    "named:BSD-2-Clause": r"(?:bsd 2 clause|(?:2|two) clause bsd|simplified bsd licen[sc]e)",
     "gpl-3-named": GPL.format(3) + LATER.format("!"),
     "gpl-2-named": GPL.format(2) + LATER.format("!"),
     "gpl-3-later": GPL.format(3) + LATER.format("="),
@@ -66,6 +75,8 @@ SENTENCES = {
     "gpl-either-2": r"either version 2 of the licen[sc]e or at your option any later version",
     "lgpl-named": r"gnu (?:lesser|library) general public licen[sc]e",
     "agpl-named": r"gnu affero general public licen[sc]e",
+    **{f"named:{name}-only": GNU_RELATIVE.format(*words) + LATER.format("!") for name, words in GNU_RELATIVES.items()},
+    **{f"named:{name}-or-later": GNU_RELATIVE.format(*words) + LATER.format("=") for name, words in GNU_RELATIVES.items()},
     "unlicense": r"this is free and unencumbered software released into the public domain",
     "cc0": r"(?:cc0 1 0|creative commons zero)",
     "cc": r"(?:cc|creative commons) (?P<cc>by(?: (?:nc|nd|sa))*|attribution(?: (?:non ?commercial|share ?alike|"
@@ -142,7 +153,10 @@ def sentence_ids(text: str) -> list[str]:
 
 
 def licences(ids: list[str]) -> list[str]:
-    """Licences whose rules the identifiers satisfy, in the order of their first identifier."""
+    """Licences whose rules the identifiers satisfy, in the order of their first identifier.
+
+    A family's name without a version, such as BSD, is left out beside a version of it.
+    """
     places: dict[str, list[int]] = {}
     for at, name in enumerate(ids):
         places.setdefault(name, []).append(at)
@@ -153,7 +167,8 @@ def licences(ids: list[str]) -> list[str]:
         for want, taken in zip(needed, map(set, zip(*used))):
             places[want] = [at for at in places[want] if at not in taken]
     found += [(own[0], name.partition(":")[2]) for name, own in places.items() if ":" in name]
-    return list(dict.fromkeys(name for _, name in sorted(found)))
+    names = list(dict.fromkeys(name for _, name in sorted(found)))
+    return [name for name in names if not any(other.startswith(f"{name}-") for other in names)]
 
 
 def _sequences(places: list[list[int]]) -> list[list[int]]:

@@ -18,6 +18,10 @@ def found(text: str) -> list[str]:
     ("Licensed under the GNU General Public License, version 2, or (at your option) any later version.", ["GPL-2.0-or-later"]),
     ("License: GPLv3", ["GPL-3.0-only"]), ("License: Apache 2.0", ["Apache-2.0"]), ("MIT License", ["MIT"]), ("License: MIT", ["MIT"]),
     ("This is not released under the MIT license.", []), ("It is not a toy. It has the MIT license.", ["MIT"]),
+    ("License: BSD-2-Clause", ["BSD-2-Clause"]), ("Under the new BSD license.", ["BSD-3-Clause"]),
+    ("Released under the BSD license.", ["BSD"]), ("Lesser General Public License v2.1", ["LGPL-2.1-only"]),
+    ("License: LGPLv3 or later", ["LGPL-3.0-or-later"]), ("GNU Library General Public License version 2", ["LGPL-2.0-only"]),
+    ("License: AGPL-3.0", ["AGPL-3.0-only"]), ("GNU GPL version 3.0 or later, a free license", ["GPL-3.0-or-later"]),
     ("Boost Software License - Version 1.0", ["BSL-1.0"]), ("Eclipse Public License - v 2.0", ["EPL-2.0"]),
     ("Apache HTTP server 2.0 needs no permission.", []), ("Submit the license.", [])])
 def test_names(text, names):
