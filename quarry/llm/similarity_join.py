@@ -217,12 +217,15 @@ def _unsettled_links(shared: DataFrame, sets: DataFrame, led: DataFrame, percent
     home = shared.groupBy("doc_id").agg(F.min_by("leader", F.xxhash64("leader")).alias("home"))
     sized_home = home.join(sets.select("doc_id", F.size("tokens").alias("n")), "doc_id").withColumn(
         "step", F.floor(F.log("n") / math.log(SIZE_STEP)))
-    shares = sized_home.groupBy("home", "step").agg(F.ceil(F.sum("n") / GROUP_TOKENS).alias("shares"))
+    # Only large groups are cut; few, they can be sent to all tasks, so that no task gathers such a group.
+    cut = written(sized_home.groupBy("home", "step").agg(F.ceil(F.sum("n") / GROUP_TOKENS).alias("shares"))
+                  .where("shares > 1"), "cut-groups")
+    share = F.pmod(F.xxhash64("doc_id"), F.coalesce("shares", F.lit(1)))
     label = components(led).withColumnRenamed("component", "label")
     placed = written(
-        sized_home.join(shares, ["home", "step"]).join(label, "doc_id", "left").select(
+        sized_home.join(sized(cut), ["home", "step"], "left").join(label, "doc_id", "left").select(
             "doc_id", "step", F.coalesce("label", "doc_id").alias("label"),
-            F.xxhash64("home", "step", F.pmod(F.xxhash64("doc_id"), "shares")).alias("group")), "groups")
+            F.xxhash64("home", "step", share).alias("group")), "groups")
 
     ends = written(shared.select("doc_id", "part").join(placed, "doc_id").groupBy("part", "group", "step")
                    .agg(F.min("label").alias("low"), F.max("label").alias("high")), "group-parts")
