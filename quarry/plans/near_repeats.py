@@ -1,6 +1,6 @@
 """Near repeats: incidents followed by another of the same offence close by and soon after.
 
-Incidents meet in cells of space and time as large as the distance and the time looked for, so a
+Incidents meet in cells twice as wide as the distance and as long as the time looked for, so a
 follower lies in the same cell or one next to it. A busy street corner is thus split over the
 years, and a frequent offence over the city; no task holds more than one cell's pairs at a time,
 and pairs are counted where they are found, before anything is shuffled again.
@@ -33,16 +33,17 @@ def near_repeats(incidents: DataFrame, feet: int = NEAR_FEET, days: int = SOON_D
         "id", "iucr", "occurred", F.col("x_coordinate").cast("long").alias("x"), F.col("y_coordinate").cast("long").alias("y"),
         F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("occurred")).alias("at")) \
         .where("x is not null and y is not null and iucr is not null")
-    first = placed.withColumns({"cell_x": _cell(F.col("x"), feet), "cell_y": _cell(F.col("y"), feet),
+    first = placed.withColumns({"cell_x": _cell(F.col("x"), 2 * feet), "cell_y": _cell(F.col("y"), 2 * feet),
                                 "cell_t": _cell(F.col("at"), span)})
     # A follower is copied to every cell in which an incident that it follows may lie.
-    around = lambda c: F.explode(F.sequence(_cell(F.col(c) - feet, feet), _cell(F.col(c) + feet, feet)))
+    around = lambda c: F.explode(F.sequence(_cell(F.col(c) - feet, 2 * feet), _cell(F.col(c) + feet, 2 * feet)))
     later = (placed.select("iucr", F.col("x").alias("next_x"), F.col("y").alias("next_y"), F.col("at").alias("next_at"),
                            F.col("occurred").alias("next_occurred"))
              .withColumn("cell_x", around("next_x")).withColumn("cell_y", around("next_y"))
              .withColumn("cell_t", F.explode(F.sequence(_cell(F.col("next_at") - span, span), _cell(F.col("next_at"), span)))))
     across, up = F.col("next_x") - F.col("x"), F.col("next_y") - F.col("y")
-    return (first.join(later, ["iucr", "cell_x", "cell_y", "cell_t"])
+    # Spark's size estimate leaves out the copies and would send them all through the driver to every task.
+    return (first.join(later.hint("merge"), ["iucr", "cell_x", "cell_y", "cell_t"])
             .where((F.col("next_at") > F.col("at")) & (F.col("next_at") <= F.col("at") + span)
                    & (across * across + up * up <= feet * feet))
             .groupBy("id", "iucr", "occurred")

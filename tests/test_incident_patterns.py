@@ -45,6 +45,12 @@ def test_near_repeats_at_the_limits_of_distance_and_time(spark):
     assert got == want and len(want) > 100
 
 
+def test_copies_of_followers_are_not_gathered_on_the_driver(spark, sf001, capsys):
+    near_repeats.near_repeat_incidents(spark, sf001).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_neighbours_share_an_edge_however_their_rings_are_written(spark):
     square = lambda x, y: [(x, y), (x + 1, y), (x + 1, y + 1), (x, y + 1)]
     borders = {1: square(0, 0), 2: square(1, 0), 3: square(1, 1), 4: square(5, 5), 5: None, 6: [*square(2, 0), None],
