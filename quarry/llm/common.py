@@ -13,16 +13,30 @@ from quarry.session import scratch_path
 BLANKS = r"\x20\x09-\x0D"
 WORD = f"[^{BLANKS}]+"
 
+#: Spark's setting that removes a query's shuffle files when it ends, not when the driver next collects garbage.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 #: Ids up to this number (16 bytes each in a broadcast) may be sent to every executor.
 BROADCAST_IDS = 1_000_000
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` as a Parquet table in the shared checkpoint folder, so that later steps read the
-    very same rows whatever executors are lost, and nothing before it runs twice."""
+    very same rows whatever executors are lost, and nothing before it runs twice.
+
+    Once the table is stored, nobody needs the shuffle files behind it; they are removed at once.
+    """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.option("compression", "zstd").parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
