@@ -90,6 +90,7 @@ def signatures(tokens: np.ndarray, percent: int) -> np.ndarray:
     A linked set of n tokens differs from its partner in at most d = n * (1 - t) / t tokens. Of
     k parts, at least k - d are equal in both. Each set leaves out its k - d - 1 smallest parts
     (by size, then hash); as this order is the same for both, an equal part remains in both.
+    Hashes have 48 bits, as most of the room they take is theirs.
     """
     n = len(tokens)
     differ = n * (100 - percent) // percent
@@ -105,7 +106,7 @@ def signatures(tokens: np.ndarray, percent: int) -> np.ndarray:
         high, low = (np.bincount(part, v.astype(np.float64), parts).astype(np.uint64)
                      for v in (values >> np.uint64(32), values & np.uint64(0xFFFFFFFF)))
         content = mixed(mixed(high) * BASE + low + np.arange(parts, dtype=np.uint64) * np.uint64(1 << 20)
-                        + np.uint64(level))
+                        + np.uint64(level)) >> np.uint64(16)
         found.append(content[np.lexsort((content, sizes))[parts - differ - 1:]])
         if n * 100 // percent <= limit:
             break
@@ -184,8 +185,9 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Dat
     members = written(signed.select("doc_id", "n_shingles", "digest").join(sized(repeated), "digest", "left")
                       .select("doc_id", "n_shingles", first_id), "sets")
     copies = written(members.where("doc_id != first_id").select("doc_id").distinct(), "equal-sets")
+    # Dealt by part once, for both the leaders and the join with them.
     parts = (signed.join(sized(copies), "doc_id", "left_anti").where("n_shingles > 0")
-             .select("doc_id", F.explode("signatures").alias("part")))
+             .select("doc_id", F.explode("signatures").alias("part")).repartition("part"))
     rank = F.xxhash64("doc_id")
     leaders = (parts.groupBy("part").agg(F.min_by("doc_id", rank).alias("leader"), F.max_by("doc_id", rank).alias("second"))
                .where("leader != second"))
@@ -195,8 +197,8 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Dat
     sets = written(texts.join(sized(near), "doc_id", "left_semi").mapInArrow(
         _shingled(words, lambda sets: {"tokens": _arrays(sets)}), "doc_id long, tokens array<long>")
         .dropDuplicates(["doc_id"]), "near-sets")
-    stars = (shared.select(F.col("doc_id").alias("a"), F.explode(F.array("leader", "second")).alias("b"))
-             .where("a != b").distinct())
+    stars = (shared.select("doc_id", F.explode(F.array("leader", "second")).alias("other")).where("doc_id != other")
+             .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct())
     led = written(linked(stars, sets, percent), "led")
     compared = written(_unsettled_links(shared, sets, led, percent), "compared")
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 import time
 from pathlib import Path
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from quarry.llm.common import SHUFFLE_CLEANUP, written
+from quarry.llm.similarity_join import signatures
 
 
 def test_no_shuffle_files_remain_behind_a_stored_table(spark):
@@ -22,3 +24,13 @@ def test_no_shuffle_files_remain_behind_a_stored_table(spark):
     assert files() <= before
     assert spark.conf.get(SHUFFLE_CLEANUP, None) == setting
     assert table.count() == 1000 and table.agg(F.sum("count")).first()[0] == 10_000
+
+
+def test_signatures_have_48_bits_and_linked_sets_share_one():
+    rng = np.random.default_rng(3)
+    for size in (5, 40, 300, 2000):
+        tokens = np.unique(rng.integers(0, 2 ** 64, size, np.uint64))
+        changed = np.unique(np.append(tokens[size // 10:], rng.integers(0, 2 ** 64, size // 20, np.uint64)))
+        found, other = signatures(tokens, 80), signatures(changed, 80)
+        assert max(found.max(), other.max()) < 2 ** 48
+        assert np.intersect1d(found, other).size
