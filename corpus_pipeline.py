@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.llm import exact_dedup, packing, quality, similarity_join, source_mix
-from quarry.llm.common import written
+from quarry.llm.common import discard, written
 from quarry.sources.tables import read_table
 
 
@@ -43,8 +43,10 @@ STAGES = [("quality", good_quality), ("exact copies", without_copies), ("near co
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stages over the documents; each result is stored and read again by the next."""
+    """All stages over the documents; each result is stored until the next has read it."""
     docs = read_table(spark, data_dir, "documents")
     for name, stage in STAGES:
-        docs = written(stage(spark, docs, data_dir), name.replace(" ", "-"))
+        stored = written(stage(spark, docs, data_dir), name.replace(" ", "-"))
+        discard(docs)
+        docs = stored
     return docs

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import sized, written
+from quarry.llm.common import discard, sized, written
 from quarry.sources.tables import read_table
 
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -191,9 +191,12 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     contents = collapsed.where("content is not null").select(
         "group", "content", "digest", "best_id", "best_chars", "copies")
     resolved = contents.repartition("digest").mapInArrow(_resolve(table_bytes), RESOLVED)
-    return (collapsed.where("content is null").select("doc_id", "group").join(resolved, "group")
-            .select("doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"),
-                    F.lower(F.hex("digest")).alias("text_sha256")))
+    copies = written(
+        collapsed.where("content is null").select("doc_id", "group").join(resolved, "group")
+        .select("doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"),
+                F.lower(F.hex("digest")).alias("text_sha256")), "copies")
+    discard(collapsed)  # it holds every distinct text
+    return copies
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:

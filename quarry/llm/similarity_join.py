@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import sized, written
+from quarry.llm.common import discard, sized, written
 from quarry.sources.tables import read_table
 
 #: Tokens of all documents in a group of the matrix, about.
@@ -192,6 +192,7 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Dat
     leaders = (parts.groupBy("part").agg(F.min_by("doc_id", rank).alias("leader"), F.max_by("doc_id", rank).alias("second"))
                .where("leader != second"))
     shared = written(parts.join(leaders, "part"), "shared-parts")
+    discard(signed)
 
     near = written(shared.select("doc_id").distinct(), "near-ids")
     sets = written(texts.join(sized(near), "doc_id", "left_semi").mapInArrow(
@@ -201,6 +202,7 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Dat
              .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct())
     led = written(linked(stars, sets, percent), "led")
     compared = written(_unsettled_links(shared, sets, led, percent), "compared")
+    discard(shared, sets)
 
     reached = components(led.unionByName(compared)).withColumnRenamed("doc_id", "first_id")
     return members.join(reached, "first_id", "left").select(
@@ -239,9 +241,10 @@ def _unsettled_links(shared: DataFrame, sets: DataFrame, led: DataFrame, percent
              .select("group", "other_group").distinct())
     pairs = written(pairs, "group-pairs")
     open_groups = written(pairs.select("group").union(pairs.select("other_group")).distinct(), "open-groups")
+    opened = written(placed.join(sized(open_groups), "group", "left_semi"), "open-members")
     member = F.struct("doc_id", "label", "tokens")
     # Not stored: the token sets already are, and a second copy of them would take as much room again.
-    groups = (placed.join(sized(open_groups), "group", "left_semi").join(sets, "doc_id")
+    groups = (sets.join(sized(opened), "doc_id")
               .groupBy("group").agg(F.collect_list(member).alias("members")))
     queries = groups.select("group", F.col("members.doc_id").alias("doc_ids"), F.col("members.label").alias("labels"),
                             F.col("members.tokens").alias("tokens"))

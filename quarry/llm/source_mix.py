@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.common import BLANKS, WORD, running_total, written
+from quarry.llm.common import BLANKS, WORD, running_total, sized, written
 from quarry.sources.tables import read_table
 
 #: Weights of the sources in code-point order, repeating.
@@ -92,14 +92,14 @@ def curriculum(docs: DataFrame, weights: tuple = WEIGHTS, slopes: tuple = SLOPES
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """``docs`` as the curriculum uses them: repeated, cut at the end of a source's target, and
     sorted by training position."""
-    uses = curriculum(docs).select("doc_id", "size", F.explode("passes").alias("use"))
+    uses = written(curriculum(docs).select("doc_id", "size", F.explode("passes").alias("use")), "uses")
     # In a column of its own, a document's columns can't clash with those of its uses.
     whole = docs.select("doc_id", F.struct("*").alias("row"))
     words = F.regexp_extract_all("row.text", F.lit(f"[{BLANKS}]*{WORD}"), F.lit(0))
     cut = F.array_join(F.slice(words, F.lit(1), F.col("use.words").cast("int")), "")
     text = F.when(F.col("use.words") == F.col("size"), F.col("row.text")).otherwise(cut)
     columns = {"text": text, "n_chars": F.length(text).cast("long")}
-    return (whole.join(uses, "doc_id").orderBy("use.position", "doc_id")
+    return (whole.join(sized(uses), "doc_id").orderBy("use.position", "doc_id")
             .select(*[columns.get(c, F.col("row")[c]).alias(c) for c in docs.columns]))
 
 

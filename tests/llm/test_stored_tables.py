@@ -8,8 +8,10 @@ from pathlib import Path
 import numpy as np
 from pyspark.sql import functions as F
 
-from quarry.llm.common import SHUFFLE_CLEANUP, written
-from quarry.llm.similarity_join import signatures
+from quarry.llm.common import SHUFFLE_CLEANUP, discard, written
+from quarry.llm.exact_dedup import drop_exact_duplicates
+from quarry.llm.similarity_join import keep_one_of_similar, signatures
+from quarry.session import require_checkpoint_dir
 
 
 def test_no_shuffle_files_remain_behind_a_stored_table(spark):
@@ -34,3 +36,24 @@ def test_signatures_have_48_bits_and_linked_sets_share_one():
         found, other = signatures(tokens, 80), signatures(changed, 80)
         assert max(found.max(), other.max()) < 2 ** 48
         assert np.intersect1d(found, other).size
+
+
+def test_stored_texts_and_token_sets_go_when_no_later_step_reads_them(spark):
+    folder = Path(require_checkpoint_dir(spark).removeprefix("file:"))
+    texts = [" ".join(f"w{(k * (n % 20 + 1)) % 997}" for k in range(200)) + " end" * (n // 20) for n in range(60)]
+    docs = written(spark.createDataFrame([(n, t) for n, t in enumerate(texts + texts[:5])], "doc_id long, text string"), "documents")
+    before = set(folder.iterdir())
+    single = drop_exact_duplicates(docs)
+    assert single.count() == 60 and keep_one_of_similar(single).count() == 20
+    left = {path.name.rpartition("-")[0] for path in set(folder.iterdir()) - before}
+    assert "near-copies" in left and not left & {"collapsed", "signatures", "shared-parts", "near-sets"}
+    assert docs.count() == 65
+
+
+def test_only_tables_that_were_stored_are_discarded(spark, scratch):
+    spark.range(3).write.parquet(f"{scratch}/input")
+    given = spark.read.parquet(f"{scratch}/input")
+    stored = written(given, "copy")
+    path = Path(stored.inputFiles()[0].removeprefix("file://")).parent
+    discard(given, stored)
+    assert not path.exists() and given.count() == 3
