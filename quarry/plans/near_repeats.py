@@ -1,9 +1,11 @@
 """Near repeats: incidents followed by another of the same offence close by and soon after.
 
-Incidents meet in cells twice as wide as the distance and as long as the time looked for, so a
-follower lies in the same cell or one next to it. A busy street corner is thus split over the
-years, and a frequent offence over the city; no task holds more than one cell's pairs at a time,
-and pairs are counted where they are found, before anything is shuffled again.
+Incidents meet in cells four times as wide as the distance and as long as the time looked for, so
+a follower lies in the same cell or one next to it. The earlier incident is copied to the cells
+that it reaches from west to east, the follower from south to north and in time, so neither is
+copied to every cell around it. A busy street corner is split over the years, and a frequent
+offence over the city; no task holds more than one cell's pairs at a time, and pairs are counted
+where they are found, before anything is shuffled again.
 """
 
 from __future__ import annotations
@@ -21,6 +23,21 @@ def _cell(value: Column, width: int) -> Column:
     return F.floor(value / F.lit(width))
 
 
+def _earlier_and_later(placed: DataFrame, feet: int, days: int) -> tuple[DataFrame, DataFrame]:
+    """``placed`` as the earlier incident and as its follower, in the cells where such a pair meets, once each."""
+    width, day = 4 * feet, F.unix_date(F.col("occurred").cast("date"))
+    own = lambda c: _cell(F.col(c), width)
+    reached = lambda low, high, size: F.explode(F.sequence(_cell(low, size), _cell(high, size)))
+    around = lambda c: reached(F.col(c) - feet, F.col(c) + feet, width)
+    # Adding days to a time is slow, so it is done once per incident and not for every pair.
+    earlier = placed.select("*", (F.col("occurred") + F.make_dt_interval(F.lit(days))).alias("until"),
+                            around("x").alias("cell_x"), own("y").alias("cell_y"), _cell(day, days).alias("cell_t"))
+    later = placed.select("*", own("x").alias("cell_x"), around("y").alias("cell_y")).select(
+        "iucr", F.col("x").alias("next_x"), F.col("y").alias("next_y"), F.col("occurred").alias("next_occurred"),
+        "cell_x", "cell_y", reached(day - days, day, days).alias("cell_t"))
+    return earlier, later
+
+
 def near_repeats(incidents: DataFrame, feet: int = NEAR_FEET, days: int = SOON_DAYS) -> DataFrame:
     """Incidents with a near repeat: ``id, iucr, occurred, near_repeats, next_repeat``.
 
@@ -28,23 +45,13 @@ def near_repeats(incidents: DataFrame, feet: int = NEAR_FEET, days: int = SOON_D
     occurred later, by at most ``days`` times 24 hours. Incidents without a time, a code or both
     coordinates have none and are none. ``id`` must be unique.
     """
-    span = days * 86_400
-    placed = incidents.where("occurred is not null").select(
-        "id", "iucr", "occurred", F.col("x_coordinate").cast("long").alias("x"), F.col("y_coordinate").cast("long").alias("y"),
-        F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("occurred")).alias("at")) \
-        .where("x is not null and y is not null and iucr is not null")
-    first = placed.withColumns({"cell_x": _cell(F.col("x"), 2 * feet), "cell_y": _cell(F.col("y"), 2 * feet),
-                                "cell_t": _cell(F.col("at"), span)})
-    # A follower is copied to every cell in which an incident that it follows may lie.
-    around = lambda c: F.explode(F.sequence(_cell(F.col(c) - feet, 2 * feet), _cell(F.col(c) + feet, 2 * feet)))
-    later = (placed.select("iucr", F.col("x").alias("next_x"), F.col("y").alias("next_y"), F.col("at").alias("next_at"),
-                           F.col("occurred").alias("next_occurred"))
-             .withColumn("cell_x", around("next_x")).withColumn("cell_y", around("next_y"))
-             .withColumn("cell_t", F.explode(F.sequence(_cell(F.col("next_at") - span, span), _cell(F.col("next_at"), span)))))
+    placed = incidents.select("id", "iucr", "occurred", F.col("x_coordinate").cast("long").alias("x"),
+                              F.col("y_coordinate").cast("long").alias("y")).dropna(subset=["iucr", "occurred", "x", "y"])
+    earlier, later = _earlier_and_later(placed, feet, days)
     across, up = F.col("next_x") - F.col("x"), F.col("next_y") - F.col("y")
     # Spark's size estimate leaves out the copies and would send them all through the driver to every task.
-    return (first.join(later.hint("merge"), ["iucr", "cell_x", "cell_y", "cell_t"])
-            .where((F.col("next_at") > F.col("at")) & (F.col("next_at") <= F.col("at") + span)
+    return (earlier.join(later.hint("merge"), ["iucr", "cell_x", "cell_y", "cell_t"])
+            .where((F.col("next_occurred") > F.col("occurred")) & (F.col("next_occurred") <= F.col("until"))
                    & (across * across + up * up <= feet * feet))
             .groupBy("id", "iucr", "occurred")
             .agg(F.count(F.lit(1)).alias("near_repeats"), F.min("next_occurred").alias("next_repeat")))

@@ -45,6 +45,27 @@ def test_near_repeats_at_the_limits_of_distance_and_time(spark):
     assert got == want and len(want) > 100
 
 
+def test_near_repeats_meet_with_few_copies(spark):
+    """Incidents spread evenly over one cell and two spans of time; a copy for each neighbouring cell would make nine rows each."""
+    spread = spark.range(8 * 8 * 28).selectExpr(
+        "id", "'0110' iucr", "timestamp_ntz'2020-01-01 12:00:00' + make_dt_interval(int(id div 64)) occurred",
+        "id % 8 * 500 + 250 x", "id div 8 % 8 * 500 + 250 y")
+    earlier, later = near_repeats._earlier_and_later(spread, 1000, 14)
+    assert earlier.count() + later.count() <= 4.5 * spread.count()
+
+
+def test_near_repeats_go_by_the_clock_on_the_wall(spark):
+    """The clocks change between these incidents; the second follows fourteen days and half an hour later."""
+    table = spark.sql("""SELECT id, '0110' iucr, occurred, 0 x_coordinate, 0 y_coordinate FROM VALUES
+                         (1, timestamp_ntz'2020-03-01 12:00:00'), (2, timestamp_ntz'2020-03-15 12:30:00') t(id, occurred)""")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+        assert near_repeats.near_repeats(table).isEmpty()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_copies_of_followers_are_not_gathered_on_the_driver(spark, sf001, capsys):
     near_repeats.near_repeat_incidents(spark, sf001).explain()
     plan = capsys.readouterr().out
