mail_search_index: send the counts of frequent words to their rows

Symptom: The query shuffled 104 MB for 0.01 GB of mail; every row of the index was shuffled twice, and every text was taken apart twice.
Evidence: The rows were shuffled by word to meet the number of messages (34 MB) and again to be stored by folder (53 MB). Most of them belong to few words.
Fix: The words found are stored once. Words with at least one in 100,000 rows get their counts by a broadcast, which never holds more than 100,000 words; only the rows of other words are shuffled to be joined.
Effect: at 1 GB of input CPU 493 -> 494 s, shuffle 1.17 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.40 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 605 -> 605 MB; at 6 GB of input CPU 2191 -> 1749 s, shuffle 6.89 -> 3.90 GB, spill 8.88 -> 4.94 GB, read 1.77 -> 3.77 GB, longest task 62 -> 73 s, peak JVM execution memory of a task 2418 -> 2569 MB; with hot keys, at 1 GB of input CPU 497 -> 505 s, shuffle 1.17 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.40 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 605 -> 605 MB.

@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 
 from quarry.plans.mail import message_table, run_ingest, stored_messages
 from quarry.session import scratch_path
-from quarry.sources.sinks import write_table
+from quarry.sources.sinks import stored, write_table
 from quarry.sources.tables import read_table
 
 #: A word is a run of letters and decimal digits of any script.
 WORD = r"[\p{L}\p{Nd}]+"
 #: Folders of the index; more mail makes larger files, not more folders.
 FOLDERS = 64
+#: A frequent word has at least one in so many rows of the index; so there are never more than that, however much mail there is.
+MOST_FREQUENT = 100_000
 INDEX = "term string, row_key string, sender string, month string, occurrences long, messages long, folder int"
 
 
@@ -30,13 +32,17 @@ def word_index(messages: DataFrame) -> DataFrame:
     """One row per word and message: ``term, row_key, sender, month, occurrences, messages``.
 
     Words are in lower case; ``messages`` counts the messages that hold the word. No word is left
-    out, however frequent or short. ``row_key`` must be unique; a null body has no words.
+    out, however frequent or short. ``row_key`` must be unique; a null body has no words. The words
+    found are stored first, so that every text is read once.
     """
     words = messages.select("row_key", "sender", "month", F.explode(F.regexp_extract_all("body", F.lit(WORD), F.lit(0))).alias("word"))
-    found = words.groupBy(F.lower("word").alias("term"), "row_key", "sender", "month").agg(F.count(F.lit(1)).alias("occurrences"))
-    # A frequent word meets its count in a join, which splits large keys, not in a window.
+    found = stored(words.groupBy(F.lower("word").alias("term"), "row_key", "sender", "month")
+                   .agg(F.count(F.lit(1)).alias("occurrences")), "mail-terms")
     spread = found.groupBy("term").agg(F.count(F.lit(1)).alias("messages"))
-    return found.join(spread, "term")
+    # Frequent words make most rows. Their counts are sent to the rows; only the rows of other words are shuffled to meet theirs.
+    frequent = F.broadcast(spread.where(F.col("messages") * MOST_FREQUENT >= found.count()))
+    seldom = found.join(frequent, "term", "left_anti").join(spread, "term")
+    return found.join(frequent, "term").unionByName(seldom)
 
 
 def write_index(messages: DataFrame, path: str) -> None:

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from quarry.plans import mail, mail_people, mail_search
 
@@ -16,7 +17,10 @@ ROWS = [
     ("c/2", " b@x ,c@x,,b@x", "a@x", "2001-02", "bar bar_BAR"), ("c/3", "A@x,a@x", "c@x", "2001-02", "2nd café")]
 
 
-def test_words_of_every_message(spark):
+@pytest.mark.parametrize("most", [100_000, 4, 1])
+def test_words_of_every_message(spark, monkeypatch, most):
+    """With every word frequent, some of them and none."""
+    monkeypatch.setattr(mail_search, "MOST_FREQUENT", most)
     got = {(r.term, r.row_key): (r.sender, r.month, r.occurrences, r.messages)
            for r in mail_search.word_index(spark.createDataFrame(ROWS, SCHEMA)).collect()}
     words = {(r[0]): Counter(w.lower() for w in re.findall(r"[^\W_]+", r[4] or "")) for r in ROWS}
@@ -26,6 +30,16 @@ def test_words_of_every_message(spark):
     assert got[("bar", "a/1")][2] == 2
 
 
+def test_rows_of_frequent_words_are_not_shuffled_to_be_counted(spark):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+        plan = mail_search.word_index(spark.createDataFrame(ROWS, SCHEMA))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin [term" in plan and plan.count("SortMergeJoin [term") == 1
+
+
 def test_search_reads_only_stored_tables(spark, sf001, scratch):
     mail_search.run_mail_index(spark, sf001, scratch)
     messages = [r for r in mail.mail_ingest(spark, sf001).collect()]
