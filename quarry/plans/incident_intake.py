weekly_counts_as_known: shuffle the revisions once, with area and week instead of texts

Symptom: The query shuffled 53 MB for 0.04 GB of incidents.
Evidence: All revisions were shuffled by id and time to drop copies (23 MB) and again by id to find their spans (23 MB), with date and beat as texts.
Fix: Copies are found in the order by time that the spans need anyway, so one shuffle by id does both. Area and week are worked out before it.
Effect: at 1 GB of input CPU 273 -> 218 s, shuffle 0.52 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 126 -> 92 MB; at 6 GB of input CPU 855 -> 571 s, shuffle 2.96 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.82 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 285 -> 352 MB; with hot keys, at 1 GB of input CPU 326 -> 229 s, shuffle 0.51 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 126 -> 92 MB.

@@ -114,27 +114,40 @@ HISTORY_SCHEMA = ("id long, valid_from timestamp_ntz, date string, iucr string,
 def _history_rows(raw: DataFrame) -> DataFrame:
     return (raw.select("id", parse_us_timestamp("updated_on").alias("valid_from"), "date", "iucr",
                        "primary_type", "beat", "arrest")
-            .where(F.col("valid_from").isNotNull()).dropDuplicates(["id", "valid_from"]))
+            .where(F.col("valid_from").isNotNull()))
 
 
 def _with_spans(rows: DataFrame) -> DataFrame:
+    """Adds ``valid_to`` and leaves one of each set of copies.
+
+    Copies stand side by side in the order of their times, and all but the last end when they
+    start, so one shuffle by id finds both.
+    """
     following = F.lead("valid_from").over(Window.partitionBy("id").orderBy("valid_from"))
-    return rows.select("id", "valid_from", following.alias("valid_to"), "date", "iucr", "primary_type",
-                       "beat", "arrest")
+    others = [c for c in rows.columns if c not in ("id", "valid_from")]
+    return (rows.select("id", "valid_from", following.alias("valid_to"), *others)
+            .where("valid_to is null or valid_to > valid_from"))
+
+
+def _with_place(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"area": area_of("beat"), "week_start": week_start(parse_us_timestamp("date"))})
 
 
-def revision_history(raw: DataFrame) -> DataFrame:
+def revision_history(raw: DataFrame, placed: bool = False) -> DataFrame:
     """Every revision with the span in which it was current; ``valid_to`` is null for the latest.
 
     The state as of a moment is the rows with ``valid_from`` at or before it and ``valid_to`` null
-    or after it. Rows whose update time does not parse are left out; copies count once.
+    or after it. Rows whose update time does not parse are left out; copies count once. With
+    ``placed``, each revision also has its ``area`` and ``week_start``; they are found before the
+    rows are shuffled, so a query that needs only these does not shuffle the texts behind them.
     """
-    return _with_spans(_history_rows(raw))
+    rows = _history_rows(raw)
+    return _with_spans(_with_place(rows) if placed else rows)
 
 
 def apply_history_batch(batch: DataFrame, table_path: str, batch_id: int) -> None:
     """Append one batch of raw rows to the stored history; a replay changes nothing."""
-    keyed_table.write_batch(_history_rows(batch), table_path, batch_id)
+    keyed_table.write_batch(_history_rows(batch).dropDuplicates(["id", "valid_from"]), table_path, batch_id)
 
 
 def read_history(spark: SparkSession, table_path: str) -> DataFrame:
@@ -142,8 +155,7 @@ def read_history(spark: SparkSession, table_path: str) -> DataFrame:
 
     Spans are found on reading, so a revision that arrives late splits the span it falls into.
     """
-    rows = keyed_table.read_batches(spark, table_path, HISTORY_SCHEMA)
-    return _with_spans(rows.dropDuplicates(["id", "valid_from"]))
+    return _with_spans(keyed_table.read_batches(spark, table_path, HISTORY_SCHEMA).drop(keyed_table.BATCH))
 
 
 # What was known at the time
@@ -153,13 +165,12 @@ def weekly_counts_as_known(history: DataFrame, later_weeks: int = 52) -> DataFra
     """Incidents per area and Monday-start week as known when the week ended, ``later_weeks``
     after that, and now.
 
-    ``history`` is that of ``revision_history``. A revision counts for the area and week that it
+    ``history`` is that of ``revision_history``, placed or not. A revision counts for the area and week that it
     names itself, at every moment after it was made and up to the next one; so the moments at
     which it counts follow from its own row, and a corrected date or beat moves an incident only
     from then on. Revisions without a usable date or beat count nowhere.
     """
-    placed = history.select("valid_from", "valid_to", area_of("beat").alias("area"),
-                            week_start(parse_us_timestamp("date")).alias("week_start")).where(
+    placed = (history if "week_start" in history.columns else _with_place(history)).where(
         F.col("area").isNotNull() & F.col("week_start").isNotNull())
 
     def known(weeks: int) -> Column:
@@ -178,7 +189,7 @@ def weekly_counts_as_known(history: DataFrame, later_weeks: int = 52) -> DataFra
 
 def weekly_counts_as_known_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly counts per area that a forecast made back then could have seen, beside today's."""
-    return weekly_counts_as_known(revision_history(read_table(spark, data_dir, "incidents")))
+    return weekly_counts_as_known(revision_history(read_table(spark, data_dir, "incidents"), placed=True))
 
 
 def incident_intake(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,8 +103,9 @@ def test_a_correction_moves_an_incident_only_from_then_on(spark):
             (1, day(later), day(dt.date(2022, 9, 1)), "0102"), (2, None, day(monday), "0101"), (3, day(monday), day(monday), None)]
     raw = spark.createDataFrame([(*r, "0110", "X", True) for r in rows],
                                 "id long, date string, updated_on string, beat string, iucr string, primary_type string, arrest boolean")
-    got = incident_intake.weekly_counts_as_known(incident_intake.revision_history(raw)).collect()
-    assert sorted(map(tuple, got)) == [(101, monday, 1, 0, 0), (101, later, 0, 1, 0), (102, later, 0, 0, 1)]
+    for placed in (False, True):
+        got = incident_intake.weekly_counts_as_known(incident_intake.revision_history(raw, placed)).collect()
+        assert sorted(map(tuple, got)) == [(101, monday, 1, 0, 0), (101, later, 0, 1, 0), (102, later, 0, 0, 1)]
 
 
 def test_totals_of_no_incidents(spark):
